@@ -15,12 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+def _one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def months_between_inclusive(lo: Column, hi: Column) -> Column:
     """Array of month starts from ``lo`` to ``hi``, both included; empty when lo > hi."""
-    return F.when(lo <= hi, F.sequence(lo, hi, ONE_MONTH)).otherwise(
+    return F.when(lo <= hi, F.sequence(lo, hi, _one_month())).otherwise(
         F.array().cast("array<date>"))
 
 
