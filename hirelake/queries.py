@@ -263,3 +263,50 @@ def candidate_id_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intake_duplicate_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.intake_duplicate_signups(_models(spark, tables_dir)["candidate_intake"])
+
+
+# Jobs that store results -----------------------------------------------------
+
+def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.sources.schema_check import source_schema_check as check
+    return check(spark, tables_dir)
+
+
+def raw_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.warehouse import raw_warehouse_load as job
+    return job(spark, tables_dir)
+
+
+def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.warehouse import staging_refresh as job
+    return job(spark, tables_dir)
+
+
+def hiring_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.warehouse import hiring_mart_refresh as job
+    return job(spark, tables_dir)
+
+
+def layer_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.warehouse import layer_views_publish as job
+    return job(spark, tables_dir)
+
+
+def warehouse_full_run(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    from hirelake.jobs.warehouse import warehouse_full_run as job
+    return job(spark, tables_dir, as_of)
+
+
+def application_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.changes import application_changes_merge as job
+    return job(spark, tables_dir)
+
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.changes import incremental_mart_refresh as job
+    return job(spark, tables_dir)
+
+
+def candidate_intake_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.jobs.intake import candidate_intake_append as job
+    return job(spark, tables_dir)

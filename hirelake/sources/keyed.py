@@ -1,0 +1,91 @@
+"""Keyed tables that take upserts without being rewritten whole.
+
+Rows are stored as Parquet partitioned by a hash bucket of the key. An
+upsert computes the new contents of the buckets it touches and replaces
+only those partitions (dynamic partition overwrite); other buckets are not
+read or written. The new contents are checkpointed before the write so the
+write never reads the partitions it replaces.
+
+Upserts are idempotent when the merge rule is (latest change wins is), so a
+batch that is applied again after a stop leaves the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelake.session import checkpoint_root
+
+BUCKET = "bucket"
+MARKER = "is_marker"
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    col = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """A Parquet table partitioned by ``bucket = pmod(xxhash64(key), buckets)``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).schema
+            return True
+        except AnalysisException:
+            return False
+
+    def read_with_buckets(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.read_with_buckets().where(~F.col(MARKER)).drop(BUCKET, MARKER)
+
+    def _with_markers(self, rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Add one marker row per bucket, so a bucket left empty is still replaced."""
+        rows = rows.withColumn(MARKER, F.lit(False))
+        markers = buckets.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+              if f.name not in (BUCKET, MARKER)],
+            F.col(BUCKET), F.lit(True).alias(MARKER))
+        return rows.unionByName(markers)
+
+    def replace_all(self, df: DataFrame) -> None:
+        """Write the whole table (every bucket), replacing earlier contents."""
+        checkpoint_root(self.spark)
+        all_buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
+        out = self._with_markers(self.with_bucket(df), all_buckets).checkpoint(eager=True)
+        (out.repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(self.path))
+
+    def touched(self, keys: DataFrame) -> DataFrame:
+        """Distinct buckets of the given keys (a column named like the key)."""
+        return self.with_bucket(keys.select(self.key)).select(BUCKET).distinct()
+
+    def rows_in(self, buckets: DataFrame) -> DataFrame:
+        """Stored rows (with ``bucket``) of the given buckets; the semi-join prunes
+        other partitions."""
+        return (self.read_with_buckets().join(buckets, BUCKET, "left_semi")
+                .where(~F.col(MARKER)).drop(MARKER))
+
+    def replace_buckets(self, contents: DataFrame, buckets: DataFrame) -> None:
+        """Replace every bucket in ``buckets`` by its rows in ``contents``.
+
+        ``contents`` carries the ``bucket`` column; a listed bucket without
+        rows in ``contents`` becomes empty.
+        """
+        checkpoint_root(self.spark)
+        out = self._with_markers(contents, buckets).checkpoint(eager=True)
+        (out.repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))

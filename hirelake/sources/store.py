@@ -1,0 +1,157 @@
+"""Stored tables with all-or-nothing refreshes and appends.
+
+Every write goes to a new version folder. Only after Spark has committed
+the data does the store append one commit record file naming the new
+folders; readers see committed versions only. A replaced table shows its
+latest committed version; an appended table is the union of all of its
+committed versions. Several tables written by one job are committed by one
+record file, so they become visible together.
+
+A run stopped at any point therefore leaves no partial table visible, and
+a rerun commits newer versions with the same contents. Superseded version
+folders are kept; removing them is left to the warehouse's retention
+policy. Stored tables can also be published in the session catalog, one
+database per layer, as external Parquet tables.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelake.session import dataset_slug, warehouse_root
+
+COMMIT_SCHEMA = "layer string, name string, version string, path string, row_count bigint"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet committed table version."""
+
+    layer: str
+    name: str
+    version: str
+    path: str
+    row_count: int
+
+
+class TableStore:
+    """Versioned Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def for_dataset(cls, spark: SparkSession, tables_dir: str) -> TableStore:
+        """The store holding the derived tables of one landed dataset."""
+        return cls(spark, f"{warehouse_root(spark)}/{dataset_slug(tables_dir)}")
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def folder(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
+
+    def stage(self, df: DataFrame, layer: str, name: str, version: str | None = None) -> Staged:
+        """Write ``df`` to a fresh version folder without making it visible."""
+        version = version or new_version()
+        path = f"{self.folder(layer, name)}/v{version}"
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        return Staged(layer, name, version, path, rows)
+
+    def commit(self, staged: list[Staged]) -> None:
+        """Make staged versions visible, all at once."""
+        if not staged:
+            return
+        records = [(s.layer, s.name, s.version, s.path, s.row_count) for s in staged]
+        (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self._commits))
+
+    def write(self, df: DataFrame, layer: str, name: str) -> Staged:
+        staged = self.stage(df, layer, name)
+        self.commit([staged])
+        return staged
+
+    def write_group(self, tables: dict[tuple[str, str], DataFrame]) -> list[Staged]:
+        """Write several tables and commit them together."""
+        version = new_version()
+        staged = [self.stage(df, layer, name, version) for (layer, name), df in tables.items()]
+        self.commit(staged)
+        return staged
+
+    def _records(self, layer: str, name: str) -> DataFrame | None:
+        try:
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
+        except AnalysisException:
+            return None
+        return commits.where((F.col("layer") == layer) & (F.col("name") == name))
+
+    def current(self, layer: str, name: str) -> Staged | None:
+        """The latest committed version of a replaced table, or None."""
+        recs = self._records(layer, name)
+        if recs is None:
+            return None
+        row = recs.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None
+        r = row[0]
+        return Staged(r["layer"], r["name"], r["version"], r["path"], r["row_count"])
+
+    def versions(self, layer: str, name: str) -> list[Staged]:
+        """Every committed version of an appended table, oldest first."""
+        recs = self._records(layer, name)
+        if recs is None:
+            return []
+        rows = recs.dropDuplicates(["path"]).orderBy("version").collect()
+        return [Staged(r["layer"], r["name"], r["version"], r["path"], r["row_count"]) for r in rows]
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        cur = self.current(layer, name)
+        if cur is None:
+            raise LookupError(f"no committed version of {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(cur.path)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> Staged:
+        """Add ``df`` as a new committed part of an appended table."""
+        return self.write(df, layer, name)
+
+    def read_appended(self, layer: str, name: str, schema: str) -> DataFrame:
+        """The union of all committed parts of an appended table (empty if none)."""
+        paths = [v.path for v in self.versions(layer, name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish(self, layer: str, name: str) -> None:
+        """Point the catalog table ``layer.name`` at the latest committed version."""
+        cur = self.current(layer, name)
+        if cur is None:
+            raise LookupError(f"no committed version of {layer}.{name}")
+        publish_table(self.spark, layer, name, cur.path)
+
+
+def new_version() -> str:
+    """A version label that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Register (or re-point) an external Parquet table; a view of that name is replaced."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ident = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW":
+            spark.sql(f"DROP VIEW {ident}")
+        else:
+            spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {ident}")
+            return
+    spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")
