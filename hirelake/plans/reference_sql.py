@@ -453,6 +453,13 @@ def _not_null() -> str:
 NOT_NULL_VIOLATIONS = _not_null()
 
 
+INTERVIEWS_STREAM_DEDUP = STG_INTERVIEWS
+
+INTERVIEW_ALERTS_STREAM = INTERVIEW_BEFORE_APPLICATION
+
+APPLICATION_CHANGES_STREAM_MERGE = APPLICATION_CHANGES_MERGE
+
+
 def statements() -> dict[str, str]:
     """Query name -> reference statement."""
     names = {
@@ -472,7 +479,8 @@ def statements() -> dict[str, str]:
         "monthly_active_after_changes", "cumulative_hires_after_changes",
         "incremental_mart_refresh", "hiring_mart_refresh", "candidate_intake_conform",
         "candidate_id_assignment", "candidate_intake_append", "unique_key_violations",
-        "not_null_violations",
+        "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
+        "application_changes_stream_merge",
     }
     g = globals()
     return {n: g[n.upper()] for n in sorted(names)}

@@ -310,3 +310,25 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_intake_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hirelake.jobs.intake import candidate_intake_append as job
     return job(spark, tables_dir)
+
+
+# Streaming jobs --------------------------------------------------------------
+
+def interviews_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.streaming.jobs import interviews_stream_dedup as job
+    return job(spark, tables_dir)
+
+
+def interview_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.streaming.jobs import interview_alerts_stream as job
+    return job(spark, tables_dir)
+
+
+def application_changes_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.streaming.jobs import application_changes_stream_merge as job
+    return job(spark, tables_dir)
+
+
+def candidate_intake_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.streaming.jobs import candidate_intake_stream_append as job
+    return job(spark, tables_dir)

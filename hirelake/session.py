@@ -6,7 +6,11 @@ import os
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_SUBDIR = "hirelake"
+from hirelake import __version__
+
+# Stored state is kept per library version, so a new release never resumes
+# from state written under different rules.
+WAREHOUSE_SUBDIR = f"hirelake-{__version__}"
 
 
 def build_session(app_name: str = "hirelake", master: str | None = None,

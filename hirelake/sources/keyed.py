@@ -22,27 +22,31 @@ BUCKET = "bucket"
 MARKER = "is_marker"
 
 
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 class KeyedTable:
-    """A Parquet table partitioned by ``bucket = pmod(xxhash64(key), buckets)``."""
+    """A Parquet table partitioned by ``bucket = pmod(xxhash64(keys), buckets)``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.key = self.keys[0]
         self.buckets = buckets
 
+    @property
+    def _ready(self) -> str:
+        return self.path + "_ready"
+
     def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
 
     def exists(self) -> bool:
+        """True once a full write has completed (its ready record exists)."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
+            return self.spark.read.schema("ready boolean").parquet(self._ready).limit(1).count() > 0
         except AnalysisException:
             return False
 
@@ -68,10 +72,12 @@ class KeyedTable:
         out = self._with_markers(self.with_bucket(df), all_buckets).checkpoint(eager=True)
         (out.repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(self.path))
+        (self.spark.createDataFrame([(True,)], "ready boolean").coalesce(1)
+         .write.mode("append").parquet(self._ready))
 
     def touched(self, keys: DataFrame) -> DataFrame:
-        """Distinct buckets of the given keys (a column named like the key)."""
-        return self.with_bucket(keys.select(self.key)).select(BUCKET).distinct()
+        """Distinct buckets of the given keys (columns named like the keys)."""
+        return self.with_bucket(keys.select(*self.keys)).select(BUCKET).distinct()
 
     def rows_in(self, buckets: DataFrame) -> DataFrame:
         """Stored rows (with ``bucket``) of the given buckets; the semi-join prunes
