@@ -332,3 +332,11 @@ def application_changes_stream_merge(spark: SparkSession, tables_dir: str) -> Da
 def candidate_intake_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hirelake.streaming.jobs import candidate_intake_stream_append as job
     return job(spark, tables_dir)
+
+
+# Model -----------------------------------------------------------------------
+
+def hire_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hirelake.plans.model import hire_outcome_model as fit_and_score
+    m = _models(spark, tables_dir)
+    return fit_and_score(m[MART], m["stg_applications"], m["stg_interviews"])
