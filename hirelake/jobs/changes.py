@@ -19,6 +19,8 @@ from hirelake.plans import mart as mart_plans
 from hirelake.plans.models import Models
 from hirelake.schemas import APPLICATION_COLUMNS, CHANGE_IMAGE_COLUMNS
 from hirelake.sources.keyed import BUCKET, KeyedTable
+from hirelake.plans.models import RAW
+from hirelake.sources.schema_check import require_declared_schemas
 from hirelake.sources.store import TableStore
 
 APPLICATIONS_LAYER, APPLICATIONS_NAME = "staging", "applications_current"
@@ -34,6 +36,7 @@ def application_changes_merge(spark: SparkSession, tables_dir: str,
     The merge starts from the landed applications every time, so a rerun
     on the same feed stores the same rows.
     """
+    require_declared_schemas(spark, tables_dir, ["raw_applications", "application_changes"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     m = Models(spark, tables_dir)
     merged = change_plans.merge_changes(m["raw_applications"], m["application_changes"])
@@ -130,6 +133,7 @@ class IncrementalMart:
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str,
                              store: TableStore | None = None) -> DataFrame:
     """Bring the stored mart up to date with every change not yet applied."""
+    require_declared_schemas(spark, tables_dir, [*RAW, "application_changes"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     models = Models(spark, tables_dir)
     inc = IncrementalMart(spark, f"{store.root}/incremental_mart")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.timeline import attach_row
 from hirelake.plans import intake as intake_plans
 from hirelake.plans.models import Models
 from hirelake.sources.schema_check import require_declared_schemas
@@ -56,8 +55,8 @@ def candidate_intake_append(spark: SparkSession, tables_dir: str,
         existing_ids = m["raw_candidates"].select("candidate_id").unionByName(
             done.select("candidate_id"))
         base = intake_plans.max_candidate_id(existing_ids)
-        numbered = sequential_ids(attach_row(new, base), ["received_at", "intake_id"],
-                                  F.col("__base"), "candidate_id")
+        numbered = sequential_ids(new, ["received_at", "intake_id"], F.lit(base).cast("long"),
+                                  "candidate_id")
         store.append(numbered.select("intake_id", "candidate_id", "full_name", "source",
                                      "profile_created_date"), LAYER, "appended_candidates")
     rejected = (conformed.where(F.col("reject_reason").isNotNull()).dropDuplicates(["intake_id"])

@@ -63,3 +63,27 @@ def surplus_key_rows(df: DataFrame, column: str) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(
         F.when(F.col(column).isNull(), F.col("__n")).otherwise(F.col("__n") - 1)), F.lit(0))
         .cast("long").alias("violations"))
+
+
+def key_and_null_counts(df: DataFrame, unique: str | None, not_null: Sequence[str]) -> DataFrame:
+    """Failures of a relation's unique test and of its not-null tests, in one pass.
+
+    Rows are grouped by the unique column (partially, before the shuffle),
+    keeping per group its row count and the nulls of each not-null column;
+    a second aggregate over the groups gives one row with ``repeated`` (the
+    number of non-null values held by more than one row) and ``nulls_<col>``
+    per not-null column.
+    """
+    nulls = {c: F.count_if(F.col(c).isNull()).cast("long").alias(f"__z{i}")
+             for i, c in enumerate(not_null) if c != unique}
+    if unique is None:
+        return df.agg(*[e.alias(f"nulls_{c}") for c, e in nulls.items()])
+    per_key = df.groupBy(unique).agg(F.count(F.lit(1)).alias("__n"), *nulls.values())
+    out = [F.count_if(F.col(unique).isNotNull() & (F.col("__n") > 1)).cast("long").alias("repeated")]
+    for i, c in enumerate(not_null):
+        if c == unique:
+            out.append(F.coalesce(F.sum(F.when(F.col(unique).isNull(), F.col("__n"))), F.lit(0))
+                       .cast("long").alias(f"nulls_{c}"))
+        else:
+            out.append(F.coalesce(F.sum(f"__z{i}"), F.lit(0)).cast("long").alias(f"nulls_{c}"))
+    return per_key.agg(*out)

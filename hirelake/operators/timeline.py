@@ -73,17 +73,16 @@ def active_by_month(df: DataFrame, start: str, end: str, name: str = "report_mon
     ``start`` and ``end`` are month starts. The spine runs from the earliest
     start to the later of the latest end and the latest start, and is shared
     by all groups; each group value present in ``df`` (null included) gets
-    every month, zero-filled. The input is read by two aggregates (bounds
-    and deltas, plus the group keys); everything after them is sized by the
-    number of months times the number of groups.
+    every month, zero-filled. The input is read by two aggregates (per-group
+    bounds and deltas); everything after them is sized by the number of
+    months times the number of groups.
     """
     groups = list(groups)
-    bounds = df.agg(F.min(start).alias("__lo"),
-                    F.greatest(F.max(end), F.max(start)).alias("__hi"))
     deltas = month_deltas(df, start, end, groups).withColumnRenamed("month", name)
     if groups:
-        keys = df.select(*groups).distinct()
-        grid = month_spine(attach_row(keys, bounds), "__lo", "__hi", name)
+        per_group = df.groupBy(*groups).agg(F.min(start).alias("__lo"),
+                                            F.greatest(F.max(end), F.max(start)).alias("__hi"))
+        grid = month_spine(with_overall_bounds(per_group, "__lo", "__hi"), "__lo", "__hi", name)
         right = deltas.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)],
                               F.col(name).alias("__m"), F.col("delta").alias("__delta"))
         cond = ([grid[g].eqNullSafe(right[f"__g{i}"]) for i, g in enumerate(groups)]
@@ -92,6 +91,8 @@ def active_by_month(df: DataFrame, start: str, end: str, name: str = "report_mon
             *[grid[g] for g in groups], grid[name],
             F.coalesce(right["__delta"], F.lit(0)).alias("__d"))
     else:
+        bounds = df.agg(F.min(start).alias("__lo"),
+                        F.greatest(F.max(end), F.max(start)).alias("__hi"))
         spine = month_spine(bounds, "__lo", "__hi", name)
         joined = (spine.join(deltas, name, "left")
                   .select(name, F.coalesce(F.col("delta"), F.lit(0)).alias("__d")))
@@ -99,12 +100,12 @@ def active_by_month(df: DataFrame, start: str, end: str, name: str = "report_mon
     return out.select(*groups, name, count_name)
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row DataFrame (a global aggregate) to every row.
+def with_overall_bounds(per_group: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Replace per-group bounds by the bounds over all groups.
 
-    Joined on a constant key with the one-row side broadcast, so ``df`` is
-    neither shuffled nor paired with more than one row.
+    ``per_group`` is an aggregate with one row per group, so the
+    unpartitioned window runs over as many rows as there are groups.
     """
-    right = one_row.withColumn("__one", F.lit(1))
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(right), "__one").drop("__one"))
+    everything = Window.partitionBy()
+    return (per_group.withColumn(lo, F.min(lo).over(everything))
+            .withColumn(hi, F.max(hi).over(everything)))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_timestamp
 from hirelake.operators.latest import apply_latest, latest_per_key
+from hirelake.operators.ordered import with_next
 from hirelake.schemas import APPLICATION_COLUMNS, CHANGE_IMAGE_COLUMNS
 
 ORDER = ["changed_at", "change_id"]
@@ -55,17 +56,18 @@ def snapshot_as_of(applications: DataFrame, changes: DataFrame,
 def application_history(changes: DataFrame) -> DataFrame:
     """Versions of each application with validity intervals.
 
-    The window is per application and ordered by (changed_at, change_id);
-    its partitions are as large as one application's change history.
+    A version is valid from its changed_at to the changed_at of the next
+    change of the same application in (changed_at, change_id) order. The
+    next change is found without a per-application window, so an
+    application with a very long history is still split across tasks.
     """
     d = distinct_changes(changes)
-    w = Window.partitionBy("app_id").orderBy(*ORDER)
-    nxt = F.lead("change_id").over(w)
-    return d.select(
+    nxt = with_next(d, "app_id", ORDER, ["changed_at"])
+    return nxt.select(
         "change_id", "app_id", "op", *CHANGE_IMAGE_COLUMNS,
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
-        (nxt.isNull() & (F.col("op") != "delete")).alias("is_current"))
+        F.col("next_changed_at").alias("valid_to"),
+        (~F.col("has_next") & (F.col("op") != "delete")).alias("is_current"))
 
 
 def change_feed_faults(applications: DataFrame, changes: DataFrame) -> DataFrame:

@@ -128,22 +128,33 @@ def test_definitions() -> list[tuple[str, str, str]]:
 
 
 def data_test_suite(spark: SparkSession, models: Models) -> DataFrame:
-    """Grade every declared test: failures, and pass, warn or fail by severity."""
+    """Grade every declared test: failures, and pass, warn or fail by severity.
+
+    Per relation, the unique test and all not-null tests share one
+    aggregate (``key_and_null_counts``), so each relation is read once for
+    them; accepted values, relationships and the query tests add one
+    aggregate each.
+    """
+    unique = dict(UNIQUE_USES)
+    not_null: dict[str, list[str]] = {}
+    for rel, col in NOT_NULL_USES:
+        not_null.setdefault(rel, []).append(col)
     failing = []
-    uniq = unique_key_violations(models)
-    failing.append(uniq.groupBy(F.concat_ws(".", F.lit("unique"), "relation_name", "column_name")
-                                .alias("check_name")).agg(F.count(F.lit(1)).alias("failures")))
-    nn = not_null_violations(models)
-    failing.append(nn.select(F.concat_ws(".", F.lit("not_null"), "relation_name", "column_name")
-                             .alias("check_name"), F.col("null_rows").alias("failures")))
-    acc = accepted_values_violations(models)
-    failing.append(acc.groupBy(F.concat_ws(".", F.lit("accepted_values"), "relation_name",
-                                           "column_name").alias("check_name"))
-                   .agg(F.count(F.lit(1)).alias("failures")))
-    rel = relationship_violations(models)
-    failing.append(rel.groupBy(F.concat_ws(".", F.lit("relationships"), "relation_name",
-                                           "column_name").alias("check_name"))
-                   .agg(F.count(F.lit(1)).alias("failures")))
+    for rel in dict.fromkeys([r for r, _ in UNIQUE_USES] + list(not_null)):
+        u, cols = unique.get(rel), not_null.get(rel, [])
+        counts = quality.key_and_null_counts(models[rel], u, cols)
+        pairs = ([(f"unique.{rel}.{u}", "repeated")] if u else []) + [
+            (f"not_null.{rel}.{c}", f"nulls_{c}") for c in cols]
+        stacked = ", ".join(f"'{name}', `{col}`" for name, col in pairs)
+        failing.append(counts.selectExpr(f"stack({len(pairs)}, {stacked}) as (check_name, failures)"))
+    for rel, col, values in ACCEPTED_VALUES_USES:
+        failing.append(quality.rejected_values(models[rel], col, values)
+                       .agg(F.count(F.lit(1)).alias("failures"))
+                       .select(F.lit(f"accepted_values.{rel}.{col}").alias("check_name"), "failures"))
+    for child, col, parent, field in RELATIONSHIP_USES:
+        failing.append(quality.dangling_key_count(models[child], col, models[parent], field)
+                       .select(F.lit(f"relationships.{child}.{col}").alias("check_name"),
+                               F.col("violations").alias("failures")))
     stg_i, stg_a = models["stg_interviews"], models["stg_applications"]
     failing.append(alerts.interview_before_application(stg_i, stg_a)
                    .agg(F.count(F.lit(1)).alias("failures"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import parse_iso_date
 from hirelake.functions.text import name_key
 from hirelake.operators.ids import sequential_ids
-from hirelake.operators.timeline import attach_row
 from hirelake.schemas import FULL_NAME_MAX, SOURCE_MAX
 
 # Validation rules in the order they are checked; the first failing one is the reason.
@@ -39,16 +38,16 @@ def accepted_signups(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("reject_reason").isNull()).dropDuplicates(["intake_id"])
 
 
-def max_candidate_id(candidates: DataFrame, name: str = "__base") -> DataFrame:
-    """One-row DataFrame holding the largest candidate_id, 0 when there is none."""
-    return candidates.agg(F.coalesce(F.max("candidate_id"), F.lit(0).cast("long")).alias(name))
+def max_candidate_id(candidates: DataFrame) -> int:
+    """The largest candidate_id, 0 when there is none (one scalar from an aggregate)."""
+    return candidates.agg(F.coalesce(F.max("candidate_id"), F.lit(0).cast("long"))).first()[0]
 
 
 def assign_candidate_ids(accepted: DataFrame, candidates: DataFrame) -> DataFrame:
     """New candidate ids above every existing id, in order of (received_at, intake_id)."""
-    with_base = attach_row(accepted, max_candidate_id(candidates))
-    return sequential_ids(with_base, ["received_at", "intake_id"], F.col("__base"),
-                          "candidate_id").drop("__base")
+    base = max_candidate_id(candidates)
+    return sequential_ids(accepted, ["received_at", "intake_id"], F.lit(base).cast("long"),
+                          "candidate_id")
 
 
 def intake_duplicate_signups(intake: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_column, month_start, year_start
 from hirelake.operators.timeline import (
-    active_by_month, attach_row, month_spine, running_total,
+    active_by_month, month_spine, running_total, with_overall_bounds,
 )
 from hirelake.plans.mart import with_hire_flag
 from hirelake.schemas import NO_SHOW, OUTCOME_VALUES, PASSED, REJECTED
@@ -59,9 +59,9 @@ def cumulative_by_month(events: DataFrame, group: str, date_col: str,
     """
     counts = (events.select(group, month_start(date_col).alias("__m"))
               .groupBy(group, "__m").agg(F.count(F.lit(1)).alias("__n")))
-    bounds = counts.agg(year_start(F.min("__m")).alias("__lo"), F.max("__m").alias("__hi"))
-    keys = counts.select(group).distinct()
-    grid = month_spine(attach_row(keys, bounds), "__lo", "__hi", month_name)
+    per_group = counts.groupBy(group).agg(F.min("__m").alias("__lo"), F.max("__m").alias("__hi"))
+    keys = with_overall_bounds(per_group, "__lo", "__hi").withColumn("__lo", year_start("__lo"))
+    grid = month_spine(keys, "__lo", "__hi", month_name)
     right = counts.select(F.col(group).alias("__g"), F.col("__m").alias("__rm"),
                           F.col("__n").alias("__rn"))
     joined = grid.join(right, (grid[group] == right["__g"]) & (grid[month_name] == right["__rm"]),

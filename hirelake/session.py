@@ -49,11 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder under the warehouse, which is registered as the checkpoint dir.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        root = conf
-    else:
-        root = warehouse_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = conf or warehouse_root(spark) + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

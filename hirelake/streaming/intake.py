@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs.intake import APPENDED_SCHEMA, LAYER, REJECTED_SCHEMA
 from hirelake.operators.ids import sequential_ids
-from hirelake.operators.timeline import attach_row
 from hirelake.plans import intake as intake_plans
 from hirelake.sources.store import TableStore
 
@@ -44,8 +43,9 @@ class StreamedIntake:
                .join(done.select("intake_id"), "intake_id", "left_anti"))
         if new.limit(1).count() > 0:
             ids = self.candidates.select("candidate_id").unionByName(done.select("candidate_id"))
-            numbered = sequential_ids(attach_row(new, intake_plans.max_candidate_id(ids)),
-                                      ["received_at", "intake_id"], F.col("__base"), "candidate_id")
+            base = intake_plans.max_candidate_id(ids)
+            numbered = sequential_ids(new, ["received_at", "intake_id"], F.lit(base).cast("long"),
+                                      "candidate_id")
             self.store.append(numbered.select("intake_id", "candidate_id", "full_name", "source",
                                               "profile_created_date"), LAYER, STREAM_APPENDED)
         rejected = (conformed.where(F.col("reject_reason").isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans.models import Models
+from hirelake.sources.schema_check import require_declared_schemas
 from hirelake.sources.store import TableStore
 from hirelake.sources.streams import read_landed_stream
 from hirelake.streaming.changes import StreamedApplications
@@ -33,6 +34,7 @@ def stored_or_landed_applications(spark: SparkSession, tables_dir: str,
 
 def interviews_stream_dedup(spark: SparkSession, tables_dir: str,
                             store: TableStore | None = None) -> DataFrame:
+    require_declared_schemas(spark, tables_dir, ["raw_interviews"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     staging = InterviewStaging(spark, _root(store, "interviews_dedup"))
     run_available(read_landed_stream(spark, tables_dir, "raw_interviews"), staging.apply_batch,
@@ -42,6 +44,7 @@ def interviews_stream_dedup(spark: SparkSession, tables_dir: str,
 
 def interview_alerts_stream(spark: SparkSession, tables_dir: str,
                             store: TableStore | None = None) -> DataFrame:
+    require_declared_schemas(spark, tables_dir, ["raw_applications", "raw_interviews"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     apps = stored_or_landed_applications(spark, tables_dir, store)
     job = InterviewAlerts(spark, _root(store, "interview_alerts"), apps)
@@ -52,6 +55,7 @@ def interview_alerts_stream(spark: SparkSession, tables_dir: str,
 
 def application_changes_stream_merge(spark: SparkSession, tables_dir: str,
                                      store: TableStore | None = None) -> DataFrame:
+    require_declared_schemas(spark, tables_dir, ["raw_applications", "application_changes"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     job = StreamedApplications(spark, _root(store, "application_changes"))
     job.initialise(Models(spark, tables_dir)["raw_applications"])
@@ -62,6 +66,7 @@ def application_changes_stream_merge(spark: SparkSession, tables_dir: str,
 
 def candidate_intake_stream_append(spark: SparkSession, tables_dir: str,
                                    store: TableStore | None = None) -> DataFrame:
+    require_declared_schemas(spark, tables_dir, ["raw_candidates", "candidate_intake"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     job = StreamedIntake(spark, store, Models(spark, tables_dir)["raw_candidates"])
     run_available(read_landed_stream(spark, tables_dir, "candidate_intake"), job.apply_batch,

@@ -73,3 +73,18 @@ def test_sequential_ids_are_dense_and_ordered(spark, keys, base):
     out = sequential_ids(df, ["t", "k"], F.lit(base), "id", partitions=4).collect()
     ordered = sorted(out, key=lambda r: (r.t, r.k))
     assert [r.id for r in ordered] == list(range(base + 1, base + 1 + len(keys)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 40)), min_size=1, max_size=40,
+                unique=True))
+def test_with_next_equals_a_per_key_scan(spark, rows):
+    from hirelake.operators.ordered import with_next
+    df = spark.createDataFrame([(k, t, t * 10) for k, t in rows], "k bigint, t bigint, v bigint")
+    got = {(r.k, r.t): (r.next_v, r.has_next)
+           for r in with_next(df, "k", ["t"], ["v"], partitions=4).collect()}
+    want = {}
+    for k, t in rows:
+        later = sorted(u for kk, u in rows if kk == k and u > t)
+        want[(k, t)] = (later[0] * 10 if later else None, bool(later))
+    assert got == want
