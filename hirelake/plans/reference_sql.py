@@ -453,6 +453,24 @@ def _not_null() -> str:
 NOT_NULL_VIOLATIONS = _not_null()
 
 
+TIME_TO_FIRST_INTERVIEW_BY_SOURCE_ROLE = _WITH_MART + """
+SELECT source, role_level, count(*) AS interviewed, avg(d)::DOUBLE AS avg_days,
+       CAST(min(d) AS INTEGER) AS min_days, CAST(max(d) AS INTEGER) AS max_days
+FROM (SELECT dm.source, dm.role_level,
+             CAST((SELECT min(i.interview_date) FROM stg_interviews i WHERE i.app_id = dm.app_id)
+                  - dm.applied_date AS INTEGER) AS d
+      FROM dm) t
+WHERE d IS NOT NULL
+GROUP BY source, role_level"""
+
+INTERVIEW_OUTCOME_SHARES_BY_SOURCE = _WITH_MART + """
+SELECT s.source, count(*) AS interviews,
+       (count(*) FILTER (WHERE i.outcome = 'Passed'))::DOUBLE / count(*) AS passed_share,
+       (count(*) FILTER (WHERE i.outcome = 'Rejected'))::DOUBLE / count(*) AS rejected_share,
+       (count(*) FILTER (WHERE i.outcome = 'No Show'))::DOUBLE / count(*) AS no_show_share
+FROM (SELECT DISTINCT app_id, source FROM dm) s JOIN stg_interviews i ON i.app_id = s.app_id
+GROUP BY s.source"""
+
 INTERVIEWS_STREAM_DEDUP = STG_INTERVIEWS
 
 INTERVIEW_ALERTS_STREAM = INTERVIEW_BEFORE_APPLICATION
@@ -480,7 +498,8 @@ def statements() -> dict[str, str]:
         "incremental_mart_refresh", "hiring_mart_refresh", "candidate_intake_conform",
         "candidate_id_assignment", "candidate_intake_append", "unique_key_violations",
         "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
-        "application_changes_stream_merge",
+        "application_changes_stream_merge", "time_to_first_interview_by_source_role",
+        "interview_outcome_shares_by_source",
     }
     g = globals()
     return {n: g[n.upper()] for n in sorted(names)}

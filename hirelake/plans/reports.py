@@ -268,3 +268,42 @@ def duplicate_interview_rate_by_month(raw_interviews: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("staged_rows")))
     return (out.withColumn("removed_rows", F.col("raw_rows") - F.col("staged_rows"))
             .withColumn("removed_share", F.col("removed_rows") / F.col("raw_rows")))
+
+
+def time_to_first_interview_by_source_role(mart: DataFrame, stg_interviews: DataFrame) -> DataFrame:
+    """Days from applying to the first staged interview, per (source, role level).
+
+    Over mart rows that have at least one interview (repeated rows count each
+    time). Interviews recorded before the applied date give negative days.
+    """
+    first = (stg_interviews.where(F.col("app_id").isNotNull()).groupBy("app_id")
+             .agg(F.min("interview_date").alias("__first")))
+    days = (mart.join(first, "app_id")
+            .withColumn("__d", F.datediff("__first", "applied_date")))
+    return (days.groupBy("source", "role_level")
+            .agg(F.count(F.lit(1)).alias("interviewed"),
+                 F.avg("__d").cast("double").alias("avg_days"),
+                 F.min("__d").alias("min_days"), F.max("__d").alias("max_days")))
+
+
+def interview_outcome_shares_by_source(mart: DataFrame, stg_interviews: DataFrame) -> DataFrame:
+    """Share of staged interviews passed, rejected and missed, per recruiting source.
+
+    Each application counts once per source it is attributed to in the mart;
+    outcomes are compared exactly, so variants fall in none of the three.
+    """
+    per_app = (stg_interviews.where(F.col("app_id").isNotNull()).groupBy("app_id")
+               .agg(F.count(F.lit(1)).alias("__n"),
+                    F.count_if(F.col("outcome") == PASSED).alias("__p"),
+                    F.count_if(F.col("outcome") == REJECTED).alias("__r"),
+                    F.count_if(F.col("outcome") == NO_SHOW).alias("__s")))
+    apps = mart.select("app_id", "source").distinct()
+    per_source = (apps.join(per_app, "app_id").groupBy("source")
+                  .agg(F.sum("__n").cast("long").alias("interviews"),
+                       F.sum("__p").alias("__p"), F.sum("__r").alias("__r"),
+                       F.sum("__s").alias("__s")))
+    return per_source.select(
+        "source", "interviews",
+        (F.col("__p") / F.col("interviews")).alias("passed_share"),
+        (F.col("__r") / F.col("interviews")).alias("rejected_share"),
+        (F.col("__s") / F.col("interviews")).alias("no_show_share"))

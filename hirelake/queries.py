@@ -145,6 +145,16 @@ def interview_load_top_applications(spark: SparkSession, tables_dir: str) -> Dat
     return reports.interview_load_top_applications(_models(spark, tables_dir)["stg_interviews"])
 
 
+def time_to_first_interview_by_source_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.time_to_first_interview_by_source_role(m[MART], m["stg_interviews"])
+
+
+def interview_outcome_shares_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.interview_outcome_shares_by_source(m[MART], m["stg_interviews"])
+
+
 def duplicate_interview_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_interview_rate_by_month(_models(spark, tables_dir)["raw_interviews"])
 
