@@ -36,21 +36,67 @@ def month_spine(bounds: DataFrame, lo: str, hi: str, name: str) -> DataFrame:
 
 
 def month_deltas(df: DataFrame, start: str, end: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Per (groups, month) sum of +1 at each start month and -1 after each end month.
+    """Per (groups, month): the sweep delta and which bounds fall in that month.
 
-    Rows with a null bound or with ``start > end`` add nothing.
+    Every row emits its start month (+1) and the month after its end (-1);
+    rows with ``start > end`` emit both with weight 0, so they still count
+    for the bounds but are never active. ``has_start`` marks months holding
+    a start, ``has_end`` months following an end. One aggregate over the
+    input gives everything the spine, the grid and the counts need.
     """
     groups = list(groups)
-    valid = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()
-                     & (F.col(start) <= F.col(end)))
-    events = valid.select(
+    s, e = F.col(start), F.col(end)
+    weight = F.when(s <= e, 1).otherwise(0)
+    events = df.select(
         *groups,
         F.explode(F.array(
-            F.struct(F.col(start).alias("m"), F.lit(1).alias("d")),
-            F.struct(F.add_months(F.col(end), 1).alias("m"), F.lit(-1).alias("d")),
-        )).alias("e"))
-    return (events.groupBy(*groups, F.col("e.m").alias("month"))
-            .agg(F.sum("e.d").cast("long").alias("delta")))
+            F.struct(s.alias("m"), weight.alias("d"), F.lit(True).alias("st")),
+            F.struct(F.add_months(e, 1).alias("m"), (-weight).alias("d"), F.lit(False).alias("st")),
+        )).alias("ev")).where(F.col("ev.m").isNotNull())
+    return (events.groupBy(*groups, F.col("ev.m").alias("month"))
+            .agg(F.sum("ev.d").cast("long").alias("delta"),
+                 F.bool_or("ev.st").alias("has_start"),
+                 F.bool_or(~F.col("ev.st")).alias("has_end")))
+
+
+def fill_months(events: DataFrame, groups: Sequence[str], month: str, value: str,
+                lo: Column, hi: Column, name: str, point_name: str,
+                running_name: str) -> DataFrame:
+    """Dense months from sparse per-(group, month) values, without a join.
+
+    ``events`` holds one row per group and month with a value. ``lo`` and
+    ``hi`` are expressions over all event rows (windows over the whole,
+    small, input) giving the shared month range. Each event row expands to
+    the months up to the next event of its group, carrying the running sum
+    of ``value``; a group's first row also covers the months from ``lo`` up
+    to it with zeros. The output has one row per group and month of
+    ``[lo, hi]``: ``point_name`` is the value in its own month (0 elsewhere),
+    ``running_name`` the running sum.
+    """
+    groups = list(groups)
+    gw = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(month)
+    base = events.select(
+        *groups, F.col(month).alias("__m"), F.col(value).cast("long").alias("__v"),
+        F.sum(value).over(gw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast("long").alias("__run"),
+        F.lead(month).over(gw).alias("__next"),
+        (F.row_number().over(gw) == 1).alias("__first"),
+        lo.alias("__lo"), hi.alias("__hi"))
+    zero = F.lit(0).cast("long")
+    empty = F.array().cast("array<date>")
+    lead_in = F.when(F.col("__first"), months_between_inclusive(
+        F.col("__lo"), F.add_months(F.col("__m"), -1))).otherwise(empty)
+    span = months_between_inclusive(
+        F.col("__m"), F.coalesce(F.add_months(F.col("__next"), -1), F.col("__hi")))
+    cells = F.concat(
+        F.transform(lead_in, lambda m: F.struct(m.alias("m"), zero.alias("p"), zero.alias("r"))),
+        F.transform(span, lambda m: F.struct(
+            m.alias("m"), F.when(m == F.col("__m"), F.col("__v")).otherwise(zero).alias("p"),
+            F.col("__run").alias("r"))))
+    out = (base.select(*groups, F.explode(cells).alias("__x"), "__lo", "__hi")
+           .where(F.col("__x.m").between(F.col("__lo"), F.col("__hi"))))
+    return out.select(*groups, F.col("__x.m").alias(name), F.col("__x.p").alias(point_name),
+                      F.col("__x.r").alias(running_name))
 
 
 def running_total(df: DataFrame, partition_by: Sequence[str], order_by: str,
@@ -73,39 +119,16 @@ def active_by_month(df: DataFrame, start: str, end: str, name: str = "report_mon
     ``start`` and ``end`` are month starts. The spine runs from the earliest
     start to the later of the latest end and the latest start, and is shared
     by all groups; each group value present in ``df`` (null included) gets
-    every month, zero-filled. The input is read by two aggregates (per-group
-    bounds and deltas); everything after them is sized by the number of
-    months times the number of groups.
+    every month, zero-filled. The input is read once, by the delta
+    aggregate; bounds, gap filling and running sums work on its result,
+    whose size is the number of event months times the number of groups.
     """
     groups = list(groups)
-    deltas = month_deltas(df, start, end, groups).withColumnRenamed("month", name)
-    if groups:
-        per_group = df.groupBy(*groups).agg(F.min(start).alias("__lo"),
-                                            F.greatest(F.max(end), F.max(start)).alias("__hi"))
-        grid = month_spine(with_overall_bounds(per_group, "__lo", "__hi"), "__lo", "__hi", name)
-        right = deltas.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)],
-                              F.col(name).alias("__m"), F.col("delta").alias("__delta"))
-        cond = ([grid[g].eqNullSafe(right[f"__g{i}"]) for i, g in enumerate(groups)]
-                + [grid[name] == right["__m"]])
-        joined = grid.join(right, cond, "left").select(
-            *[grid[g] for g in groups], grid[name],
-            F.coalesce(right["__delta"], F.lit(0)).alias("__d"))
-    else:
-        bounds = df.agg(F.min(start).alias("__lo"),
-                        F.greatest(F.max(end), F.max(start)).alias("__hi"))
-        spine = month_spine(bounds, "__lo", "__hi", name)
-        joined = (spine.join(deltas, name, "left")
-                  .select(name, F.coalesce(F.col("delta"), F.lit(0)).alias("__d")))
-    out = running_total(joined, groups, name, "__d", count_name)
-    return out.select(*groups, name, count_name)
-
-
-def with_overall_bounds(per_group: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Replace per-group bounds by the bounds over all groups.
-
-    ``per_group`` is an aggregate with one row per group, so the
-    unpartitioned window runs over as many rows as there are groups.
-    """
+    deltas = month_deltas(df, start, end, groups)
     everything = Window.partitionBy()
-    return (per_group.withColumn(lo, F.min(lo).over(everything))
-            .withColumn(hi, F.max(hi).over(everything)))
+    starts = F.when(F.col("has_start"), F.col("month"))
+    ends = F.when(F.col("has_end"), F.add_months(F.col("month"), -1))
+    lo = F.min(starts).over(everything)
+    hi = F.greatest(F.max(ends).over(everything), F.max(starts).over(everything))
+    out = fill_months(deltas, groups, "month", "delta", lo, hi, name, "__delta", count_name)
+    return out.select(*groups, name, count_name)

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_column, month_start, year_start
-from hirelake.operators.timeline import (
-    active_by_month, month_spine, running_total, with_overall_bounds,
-)
+from hirelake.operators.timeline import active_by_month, fill_months, month_spine
 from hirelake.plans.mart import with_hire_flag
 from hirelake.schemas import NO_SHOW, OUTCOME_VALUES, PASSED, REJECTED
 
@@ -55,21 +53,17 @@ def cumulative_by_month(events: DataFrame, group: str, date_col: str,
     Months run from 1 January of the year of the earliest date through the
     month of the latest. Every group value present gets every month; a null
     group value never matches a count, so its counts are 0. Totals never
-    reset.
+    reset. The input is read once, by the per-(group, month) count.
     """
     counts = (events.select(group, month_start(date_col).alias("__m"))
-              .groupBy(group, "__m").agg(F.count(F.lit(1)).alias("__n")))
-    per_group = counts.groupBy(group).agg(F.min("__m").alias("__lo"), F.max("__m").alias("__hi"))
-    keys = with_overall_bounds(per_group, "__lo", "__hi").withColumn("__lo", year_start("__lo"))
-    grid = month_spine(keys, "__lo", "__hi", month_name)
-    right = counts.select(F.col(group).alias("__g"), F.col("__m").alias("__rm"),
-                          F.col("__n").alias("__rn"))
-    joined = grid.join(right, (grid[group] == right["__g"]) & (grid[month_name] == right["__rm"]),
-                       "left").select(grid[group], grid[month_name],
-                                      F.coalesce(right["__rn"], F.lit(0)).cast("long")
-                                      .alias("monthly_hires"))
-    out = running_total(joined, [group], month_name, "monthly_hires", "cumulative_hires")
-    return out.select(group, month_name, "monthly_hires", "cumulative_hires")
+              .groupBy(group, "__m")
+              .agg(F.count(F.lit(1)).alias("__all"))
+              .withColumn("__n", F.when(F.col(group).isNotNull(), F.col("__all")).otherwise(0)))
+    everything = Window.partitionBy()
+    lo = year_start(F.min("__m").over(everything))
+    hi = F.max("__m").over(everything)
+    return fill_months(counts, [group], "__m", "__n", lo, hi, month_name,
+                       "monthly_hires", "cumulative_hires")
 
 
 def cumulative_hires_by_source(hires: DataFrame) -> DataFrame:
