@@ -4,8 +4,8 @@ A permanent view is stored as SQL text and re-planned on every read, so
 these views always reflect the current contents of the raw tables they
 read. They state the same rules as the DataFrame plans: interviews keep
 the lowest id per (app_id, interview_date, outcome); active months are
-counted with a +1/-1 sweep; hires are decided mart rows with no 'Rejected'
-interview.
+counted with a +1/-1 sweep and gap-filled from the event months; hires are
+decided mart rows with no 'Rejected' interview.
 """
 
 from __future__ import annotations
@@ -35,20 +35,28 @@ WITH a AS (
   SELECT trunc(applied_date, 'MM') AS s,
          trunc(coalesce(decision_date, current_date()), 'MM') AS e
   FROM staging.stg_applications),
-b AS (SELECT min(s) AS lo, greatest(max(e), max(s)) AS hi FROM a),
-spine AS (SELECT explode(sequence(lo, hi, INTERVAL 1 MONTH)) AS report_month
-          FROM b WHERE lo IS NOT NULL),
-d AS (
-  SELECT m, sum(v) AS delta FROM (
-    SELECT s AS m, 1 AS v FROM a WHERE s <= e
-    UNION ALL
-    SELECT add_months(e, 1) AS m, -1 AS v FROM a WHERE s <= e) t
-  GROUP BY m)
-SELECT spine.report_month,
-       CAST(sum(coalesce(d.delta, 0)) OVER (ORDER BY spine.report_month
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
-         AS active_application_count
-FROM spine LEFT JOIN d ON d.m = spine.report_month"""),
+ev AS (
+  SELECT s AS m, IF(s <= e, 1, 0) AS d, true AS st FROM a WHERE s IS NOT NULL
+  UNION ALL
+  SELECT add_months(e, 1) AS m, IF(s <= e, -1, 0) AS d, false AS st FROM a WHERE e IS NOT NULL),
+d AS (SELECT m, sum(d) AS delta, bool_or(st) AS has_start, bool_or(NOT st) AS has_end
+      FROM ev GROUP BY m),
+w AS (
+  SELECT m, delta,
+         min(IF(has_start, m, NULL)) OVER () AS lo,
+         greatest(max(IF(has_end, add_months(m, -1), NULL)) OVER (),
+                  max(IF(has_start, m, NULL)) OVER ()) AS hi,
+         lead(m) OVER (ORDER BY m) AS nxt,
+         CAST(sum(delta) OVER (ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS BIGINT) AS run
+  FROM d),
+cells AS (
+  SELECT lo, hi, explode(transform(
+           sequence(m, greatest(m, coalesce(add_months(nxt, -1), hi)), INTERVAL 1 MONTH),
+           x -> named_struct('m', x, 'r', run))) AS c
+  FROM w)
+SELECT c.m AS report_month, c.r AS active_application_count
+FROM cells WHERE c.m BETWEEN lo AND hi"""),
     ("analytics", "cumulative_hires_by_source", """
 WITH hires AS (
   SELECT dm.source, trunc(dm.decision_date, 'MM') AS m
@@ -56,16 +64,21 @@ WITH hires AS (
   LEFT ANTI JOIN (SELECT DISTINCT app_id FROM staging.stg_interviews
                   WHERE outcome = 'Rejected') r ON r.app_id = dm.app_id
   WHERE dm.decision_date IS NOT NULL),
-counts AS (SELECT source, m, count(1) AS n FROM hires GROUP BY source, m),
-b AS (SELECT trunc(min(m), 'YEAR') AS lo, max(m) AS hi FROM counts),
-grid AS (
-  SELECT s.source, explode(sequence(b.lo, b.hi, INTERVAL 1 MONTH)) AS hire_month
-  FROM (SELECT DISTINCT source FROM counts) s JOIN b ON b.lo IS NOT NULL),
-monthly AS (
-  SELECT grid.source, grid.hire_month, coalesce(counts.n, 0L) AS monthly_hires
-  FROM grid LEFT JOIN counts ON counts.source = grid.source AND counts.m = grid.hire_month)
-SELECT source, hire_month, monthly_hires,
-       CAST(sum(monthly_hires) OVER (PARTITION BY source ORDER BY hire_month
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_hires
-FROM monthly"""),
+counts AS (
+  SELECT source, m, IF(source IS NULL, 0L, count(1)) AS n FROM hires GROUP BY source, m),
+w AS (
+  SELECT source, m, n,
+         trunc(min(m) OVER (), 'YEAR') AS lo, max(m) OVER () AS hi,
+         lead(m) OVER (PARTITION BY source ORDER BY m) AS nxt,
+         row_number() OVER (PARTITION BY source ORDER BY m) AS rn,
+         CAST(sum(n) OVER (PARTITION BY source ORDER BY m
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS run
+  FROM counts),
+cells AS (
+  SELECT source, explode(transform(
+           sequence(IF(rn = 1, least(lo, m), m), coalesce(add_months(nxt, -1), hi),
+                    INTERVAL 1 MONTH),
+           x -> named_struct('m', x, 'p', IF(x = m, n, 0L), 'r', IF(x < m, 0L, run)))) AS c
+  FROM w)
+SELECT source, c.m AS hire_month, c.p AS monthly_hires, c.r AS cumulative_hires FROM cells"""),
 ]
