@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.schemas import SCHEMAS
 
@@ -54,3 +55,29 @@ class Landing:
     @cached_property
     def intake(self) -> DataFrame:
         return self.read("candidate_intake")
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast delivered columns to the declared schema of table ``name``.
+
+    The casts are strict: under ANSI mode (Spark's default) a value that does
+    not fit, such as an unparseable date or a salary beyond decimal(12,2),
+    fails the job instead of becoming null. Text dates must be ISO
+    ``yyyy-MM-dd``. Columns come out in declared order; a missing column is
+    an error.
+    """
+    schema = SCHEMAS[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def cast_failures(df: DataFrame, name: str) -> DataFrame:
+    """Per declared column, the non-null delivered values that the strict cast would refuse.
+
+    One aggregate of ``try_cast`` checks; the result has one row per column.
+    """
+    schema = SCHEMAS[name]
+    checks = [F.count_if(F.col(f.name).isNotNull()
+                         & F.col(f.name).try_cast(f.dataType).isNull()).cast("long").alias(f.name)
+              for f in schema.fields]
+    pairs = ", ".join(f"'{f.name}', `{f.name}`" for f in schema.fields)
+    return df.agg(*checks).selectExpr(f"stack({len(schema.fields)}, {pairs}) as (column_name, failures)")
