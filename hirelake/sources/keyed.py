@@ -27,20 +27,29 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
 
 
 class KeyedTable:
-    """A Parquet table partitioned by ``bucket = pmod(xxhash64(keys), buckets)``."""
+    """A Parquet table partitioned by a bucket of its key.
 
-    def __init__(self, spark: SparkSession, path: str, key: str | list[str], buckets: int = 64):
+    By default ``bucket = pmod(xxhash64(keys), buckets)``. ``bucket_by`` may
+    instead give an integer expression of the key columns, such as a month
+    number, so that updates arriving together touch few partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], buckets: int = 64,
+                 bucket_by: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.key = self.keys[0]
         self.buckets = buckets
+        self.bucket_by = bucket_by
 
     @property
     def _ready(self) -> str:
         return self.path + "_ready"
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
+        if self.bucket_by is not None:
+            return df.withColumn(BUCKET, F.coalesce(self.bucket_by.cast("int"), F.lit(-1)))
         return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
 
     def exists(self) -> bool:
@@ -68,8 +77,13 @@ class KeyedTable:
     def replace_all(self, df: DataFrame) -> None:
         """Write the whole table (every bucket), replacing earlier contents."""
         checkpoint_root(self.spark)
-        all_buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
-        out = self._with_markers(self.with_bucket(df), all_buckets).checkpoint(eager=True)
+        rows = self.with_bucket(df)
+        if self.bucket_by is None:
+            buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET))
+        else:
+            buckets = rows.select(BUCKET).unionByName(
+                self.spark.range(1).select(F.lit(-1).alias(BUCKET))).distinct()
+        out = self._with_markers(rows, buckets).checkpoint(eager=True)
         (out.repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(self.path))
         (self.spark.createDataFrame([(True,)], "ready boolean").coalesce(1)

@@ -1,7 +1,9 @@
 """Streaming interview staging and interview-before-application alerts.
 
 Staged interviews are kept in a keyed table, one row per (app_id,
-interview_date, outcome) with the lowest interview_id seen. A batch is
+interview_date, outcome) with the lowest interview_id seen, partitioned by
+interview month: a repeat carries the date of the record it repeats, so a
+batch of new records rewrites only the months it touches. A batch is
 reduced to its own lowest id per key, combined with the stored rows of the
 buckets it touches and reduced again; taking a minimum twice changes
 nothing, so replaying a batch is harmless, and a later-recorded duplicate
@@ -14,7 +16,7 @@ alert raised for a record that staging later drops disappears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.dedup import keep_first
@@ -53,6 +55,11 @@ def _ensure(table: KeyedTable, schema: str) -> None:
         table.replace_all(table.spark.createDataFrame([], schema))
 
 
+def _interview_month() -> Column:
+    """Partition number of an interview: its year * 100 + month."""
+    return F.year("interview_date") * 100 + F.month("interview_date")
+
+
 STAGED_SCHEMA = "interview_id bigint, app_id bigint, interview_date date, outcome string"
 ALERT_SCHEMA = ("check_name string, interview_id bigint, app_id bigint, interview_date date, "
                 "applied_date date, outcome string")
@@ -63,7 +70,8 @@ class InterviewStaging:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.staged = KeyedTable(spark, f"{root.rstrip('/')}/stg_interviews", INTERVIEW_KEY, buckets)
+        self.staged = KeyedTable(spark, f"{root.rstrip('/')}/stg_interviews", INTERVIEW_KEY, buckets,
+                                 bucket_by=_interview_month())
         _ensure(self.staged, STAGED_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,8 +87,10 @@ class InterviewAlerts:
     def __init__(self, spark: SparkSession, root: str, applications: DataFrame, buckets: int = 64):
         self.spark = spark
         root = root.rstrip("/")
-        self.staged = KeyedTable(spark, f"{root}/stg_interviews", INTERVIEW_KEY, buckets)
-        self.alerts = KeyedTable(spark, f"{root}/alerts", INTERVIEW_KEY, buckets)
+        self.staged = KeyedTable(spark, f"{root}/stg_interviews", INTERVIEW_KEY, buckets,
+                                 bucket_by=_interview_month())
+        self.alerts = KeyedTable(spark, f"{root}/alerts", INTERVIEW_KEY, buckets,
+                                 bucket_by=_interview_month())
         self.applications = applications
         _ensure(self.staged, STAGED_SCHEMA)
         _ensure(self.alerts, ALERT_SCHEMA)
