@@ -482,7 +482,7 @@ def statements() -> dict[str, str]:
     """Query name -> reference statement."""
     names = {
         "stg_candidates", "stg_applications", "stg_interviews", "passed_interview_counts",
-        "hires", "monthly_active_applications", "active_month_spine", "cumulative_hires_by_source",
+        "hires", "dm_hiring_process", "monthly_active_applications", "active_month_spine", "cumulative_hires_by_source",
         "cumulative_hires_by_role_level", "monthly_active_by_source", "hire_rate_by_role_level",
         "salary_by_role_and_hire", "passed_interviews_distribution",
         "application_interview_summary", "time_to_decision_by_source_role",
