@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -87,3 +87,21 @@ def key_and_null_counts(df: DataFrame, unique: str | None, not_null: Sequence[st
         else:
             out.append(F.coalesce(F.sum(f"__z{i}"), F.lit(0)).cast("long").alias(f"nulls_{c}"))
     return per_key.agg(*out)
+
+
+def keyed_rule_counts(df: DataFrame, key: str, rules: dict[str, Column]) -> DataFrame:
+    """Primary-key surplus and per-row rule counts of a relation, in one pass.
+
+    One row: ``surplus``, the rows a primary key on ``key`` would refuse
+    (null keys plus every row beyond the first per key), and one count per
+    named row rule. Rows are grouped by the key first (partially, before the
+    shuffle) and the counts summed over the groups.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(F.coalesce(rule, F.lit(False))).alias(f"__r_{name}")
+          for name, rule in rules.items()])
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n")).otherwise(F.col("__n") - 1)),
+                   F.lit(0)).cast("long").alias("surplus"),
+        *[F.coalesce(F.sum(f"__r_{name}"), F.lit(0)).cast("long").alias(name) for name in rules])

@@ -27,26 +27,32 @@ def _row_rule(c: Constraint):
 
 
 def load_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared constraint with the number of rows it would refuse."""
+    """One row per declared constraint with the number of rows it would refuse.
+
+    Per table, the primary key and all not-null and length rules come from
+    one keyed aggregate; each foreign key adds one aggregate of the child's
+    keys and an anti-join with the parent's distinct keys.
+    """
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Constraint]]] = {}
     for i, c in enumerate(LOAD_CONSTRAINTS):
         by_table.setdefault(c.table, []).append((i, c))
     for table, cs in by_table.items():
         df = tables[table]
-        row_rules = [(i, c) for i, c in cs if c.kind in ("not_null", "max_length")]
-        if row_rules:
-            agg = df.agg(*[F.count_if(_row_rule(c)).cast("long").alias(f"c{i}") for i, c in row_rules])
-            pairs = ", ".join(f"{i}, c{i}" for i, _ in row_rules)
-            parts.append(agg.selectExpr(f"stack({len(row_rules)}, {pairs}) as (ord, violations)"))
+        pk = [(i, c) for i, c in cs if c.kind == "primary_key"]
+        rules = {f"c{i}": _row_rule(c) for i, c in cs if c.kind in ("not_null", "max_length")}
+        if pk:
+            counts = quality.keyed_rule_counts(df, pk[0][1].column, rules)
+            cols = [(pk[0][0], "surplus")] + [(int(n[1:]), n) for n in rules]
+        else:
+            counts = df.agg(*[F.count_if(r).cast("long").alias(n) for n, r in rules.items()])
+            cols = [(int(n[1:]), n) for n in rules]
+        pairs = ", ".join(f"{i}, `{n}`" for i, n in cols)
+        parts.append(counts.selectExpr(f"stack({len(cols)}, {pairs}) as (ord, violations)"))
         for i, c in cs:
-            if c.kind == "primary_key":
-                v = quality.surplus_key_rows(df, c.column)
-            elif c.kind == "foreign_key":
+            if c.kind == "foreign_key":
                 v = quality.dangling_key_count(df, c.column, tables[c.parent_table], c.parent_column)
-            else:
-                continue
-            parts.append(v.select(F.lit(i).alias("ord"), "violations"))
+                parts.append(v.select(F.lit(i).alias("ord"), "violations"))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
