@@ -19,7 +19,7 @@ from hirelake.plans.models import ACTIVE, CUMULATIVE, MART, RAW, STAGING, Models
 from hirelake.plans.views import VIEW_DEFINITIONS
 from hirelake.schemas import SCHEMAS
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore, publish_table
+from hirelake.sources.store import TableStore, clear_name, publish_table
 from hirelake.sources.tables import Landing, table_path
 
 AsOf = _dt.date | str | None
@@ -92,11 +92,8 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "r
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in RAW:
         ident = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW":
-                spark.sql(f"DROP VIEW {ident}")
-            else:
-                spark.sql(f"DROP TABLE {ident}")
+        if clear_name(spark, database, name, keep="EXTERNAL"):
+            spark.sql(f"DROP TABLE {ident}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
         spark.sql(f"CREATE TABLE {ident} ({cols}) USING parquet "
                   f"LOCATION '{table_path(tables_dir, name)}'")
@@ -107,9 +104,7 @@ def publish_views(spark: SparkSession, raw_database: str = "raw") -> list[tuple[
     published = []
     for layer, name, body in VIEW_DEFINITIONS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        if spark.catalog.tableExists(f"{layer}.{name}"):
-            if spark.catalog.getTable(f"{layer}.{name}").tableType != "VIEW":
-                spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+        clear_name(spark, layer, name, keep="VIEW")
         spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {body.format(raw=raw_database)}")
         published.append((layer, name))
     return published

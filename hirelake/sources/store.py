@@ -143,15 +143,39 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class CatalogConflict(Exception):
+    """A managed table already holds the name a published table or view needs."""
+
+
+def clear_name(spark: SparkSession, database: str, name: str, keep: str) -> bool:
+    """Make room for a view or external table called ``database.name``.
+
+    Drops an existing view, or an external table (which only removes its
+    catalog entry, never its files), unless it is already of kind ``keep``
+    ("VIEW" or "EXTERNAL"); returns True when an entry of that kind remains.
+    A managed table is never dropped, since dropping it would delete data.
+    """
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return False
+    kind = spark.catalog.getTable(f"{database}.{name}").tableType
+    if kind == keep:
+        return True
+    ident = f"`{database}`.`{name}`"
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {ident}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {ident}")
+    else:
+        raise CatalogConflict(f"{database}.{name} is a {kind.lower()} table; not replacing it")
+    return False
+
+
 def publish_table(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Register (or re-point) an external Parquet table; a view of that name is replaced."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     ident = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW":
-            spark.sql(f"DROP VIEW {ident}")
-        else:
-            spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {ident}")
-            return
-    spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")
+    if clear_name(spark, database, name, keep="EXTERNAL"):
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {ident}")
+    else:
+        spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")

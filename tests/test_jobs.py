@@ -154,3 +154,12 @@ def test_changes_merge_rerun_leaves_the_table_unchanged(spark, scratch):
     first = sorted(change_jobs.application_changes_merge(spark, landed, store).collect())
     second = sorted(change_jobs.application_changes_merge(spark, landed, store).collect())
     assert first == second and len(first) == 10
+
+
+def test_publishing_never_drops_a_managed_table(spark, scratch):
+    from hirelake.sources.store import CatalogConflict, publish_table
+    spark.sql("CREATE DATABASE IF NOT EXISTS owned")
+    spark.range(5).write.mode("overwrite").saveAsTable("owned.kept")
+    with pytest.raises(CatalogConflict):
+        publish_table(spark, "owned", "kept", f"{scratch}/nowhere")
+    assert spark.table("owned.kept").count() == 5
