@@ -57,14 +57,6 @@ def dangling_key_count(child: DataFrame, column: str, parent: DataFrame, field:
             .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("violations")))
 
 
-def surplus_key_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows a primary key would refuse: null keys plus every row beyond the first per key."""
-    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    return per_key.agg(F.coalesce(F.sum(
-        F.when(F.col(column).isNull(), F.col("__n")).otherwise(F.col("__n") - 1)), F.lit(0))
-        .cast("long").alias("violations"))
-
-
 def key_and_null_counts(df: DataFrame, unique: str | None, not_null: Sequence[str]) -> DataFrame:
     """Failures of a relation's unique test and of its not-null tests, in one pass.
 

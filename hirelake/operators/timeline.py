@@ -1,4 +1,4 @@
-"""Month spines, active-interval counts, gap filling and running totals.
+"""Month spines, active-interval counts and gap-filled running totals.
 
 All of these work on the first day of a month as a ``DateType`` value.
 Counting the intervals active in each month is done with a sweep: every
@@ -99,18 +99,6 @@ def fill_months(events: DataFrame, groups: Sequence[str], month: str, value: str
                       F.col("__x.r").alias(running_name))
 
 
-def running_total(df: DataFrame, partition_by: Sequence[str], order_by: str,
-                  value: str, name: str) -> DataFrame:
-    """Add the running sum of ``value`` per partition, ordered by ``order_by``.
-
-    The frame is ``ROWS UNBOUNDED PRECEDING .. CURRENT ROW``; callers pass a
-    unique ``order_by`` per partition so this equals the default range frame.
-    """
-    w = (Window.partitionBy(*partition_by) if partition_by else Window.partitionBy())
-    w = w.orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w).cast("long"))
-
-
 def active_by_month(df: DataFrame, start: str, end: str, name: str = "report_month",
                     count_name: str = "active_count",
                     groups: Sequence[str] = ()) -> DataFrame:
