@@ -3,14 +3,14 @@
 ``application_changes_merge`` replaces the stored applications table with
 the merged state. ``incremental_mart_refresh`` keeps a stored mart current
 by recomputing only the applications a new batch of changes touches: the
-application state and the mart are keyed tables partitioned by a hash
-bucket of app_id, and only the touched buckets are rewritten.
+application state and the mart are keyed tables partitioned by applied
+month, and only the touched months are rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.latest import latest_per_key
@@ -59,15 +59,39 @@ def state_rows_from_changes(changes: DataFrame) -> DataFrame:
         (F.col("op") == "delete").alias("deleted"), *CHANGE_IMAGE_COLUMNS)
 
 
+def applied_month() -> Column:
+    """Partition number of an application row: year * 100 + month applied."""
+    return F.year("applied_date") * 100 + F.month("applied_date")
+
+
+def application_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A keyed application table partitioned by applied month.
+
+    Changes mostly touch open and recent applications, so a batch of
+    changes rewrites few months.
+    """
+    return KeyedTable(spark, path, "app_id", bucket_by=applied_month())
+
+
 def merge_into_state(state: KeyedTable, changes: DataFrame) -> DataFrame:
     """Upsert changes into a keyed application state; returns the touched buckets.
 
+    A change goes to the bucket of its image; a delete, which has no image,
+    stays in the bucket its application is stored in. The touched buckets are
+    those of the changes and the current buckets of the changed
+    applications, so an application that moves is removed where it was.
     For every touched bucket the stored entries and the new changes are
     reduced to the latest entry per app_id (deletes are kept as tombstones,
     so a late, older change cannot bring an application back).
     """
-    updates = state.with_bucket(state_rows_from_changes(changes))
-    buckets = updates.select(BUCKET).distinct()
+    rows = state_rows_from_changes(changes)
+    old = (state.key_index().join(rows.select("app_id").distinct(), "app_id", "left_semi")
+           .select("app_id", F.col(BUCKET).alias("__old")))
+    updates = (rows.join(old, "app_id", "left")
+               .withColumn(BUCKET, F.coalesce(state.bucket_column(), F.col("__old"), F.lit(-1)))
+               .drop("__old"))
+    buckets = state.bucket_list(updates.select(BUCKET).unionByName(
+        old.select(F.col("__old").alias(BUCKET))))
     current = state.rows_in(buckets).select(*STATE_COLUMNS, BUCKET)
     combined = current.unionByName(updates.select(*STATE_COLUMNS, BUCKET))
     latest = latest_per_key(combined, "app_id", STATE_ORDER,
@@ -83,11 +107,11 @@ def visible_applications(state_rows: DataFrame) -> DataFrame:
 class IncrementalMart:
     """A stored mart kept current from the change feed."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = KeyedTable(spark, f"{self.root}/application_state", "app_id", buckets)
-        self.mart = KeyedTable(spark, f"{self.root}/mart", "app_id", buckets)
+        self.state = application_table(spark, f"{self.root}/application_state")
+        self.mart = application_table(spark, f"{self.root}/mart")
         self.progress_path = f"{self.root}/progress"
 
     def applied_through(self) -> int | None:

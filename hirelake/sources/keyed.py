@@ -47,10 +47,29 @@ class KeyedTable:
     def _ready(self) -> str:
         return self.path + "_ready"
 
-    def with_bucket(self, df: DataFrame) -> DataFrame:
+    def bucket_column(self) -> Column:
+        """The bucket of a row; null when ``bucket_by`` is null for it."""
         if self.bucket_by is not None:
-            return df.withColumn(BUCKET, F.coalesce(self.bucket_by.cast("int"), F.lit(-1)))
-        return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+            return self.bucket_by.cast("int")
+        return bucket_of(self.keys, self.buckets)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.coalesce(self.bucket_column(), F.lit(-1)))
+
+    def key_index(self) -> DataFrame:
+        """(keys..., bucket) of every stored row; reads only the key columns."""
+        return (self.read_with_buckets().where(~F.col(MARKER))
+                .select(*self.keys, BUCKET))
+
+    def bucket_list(self, buckets: DataFrame) -> DataFrame:
+        """Materialise a set of buckets as a small literal DataFrame.
+
+        A bucket set has at most one row per partition of the table, so it is
+        collected; later steps then neither depend on the table's contents
+        nor re-read it, and the partitions can be pruned statically.
+        """
+        values = sorted({r[0] for r in buckets.select(BUCKET).distinct().collect()})
+        return self.spark.createDataFrame([(v,) for v in values], f"{BUCKET} int")
 
     def exists(self) -> bool:
         """True once a full write has completed (its ready record exists)."""
@@ -96,7 +115,7 @@ class KeyedTable:
     def rows_in(self, buckets: DataFrame) -> DataFrame:
         """Stored rows (with ``bucket``) of the given buckets; the semi-join prunes
         other partitions."""
-        return (self.read_with_buckets().join(buckets, BUCKET, "left_semi")
+        return (self.read_with_buckets().join(F.broadcast(buckets), BUCKET, "left_semi")
                 .where(~F.col(MARKER)).drop(MARKER))
 
     def replace_buckets(self, contents: DataFrame, buckets: DataFrame) -> None:

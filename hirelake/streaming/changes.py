@@ -3,7 +3,8 @@
 The stored state holds, per app_id, the latest entry seen: the landed row
 (outranked by any change) or the latest change by (changed_at, change_id),
 deletes included as tombstones. A batch is merged into the buckets it
-touches with latest-wins, which is idempotent and order-independent: a
+touches (months of applied date) with latest-wins, which is idempotent and
+order-independent: a
 change arriving late, or delivered twice, never overrides a newer one, and
 there is no lateness limit beyond which records are dropped. The
 applications table is rewritten for the same buckets from the state.
@@ -15,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.jobs.changes import (
-    STATE_COLUMNS, merge_into_state, state_rows_from_applications, visible_applications,
+    STATE_COLUMNS, application_table, merge_into_state, state_rows_from_applications,
+    visible_applications,
 )
 from hirelake.schemas import APPLICATION_COLUMNS
-from hirelake.sources.keyed import BUCKET, KeyedTable
+from hirelake.sources.keyed import BUCKET
 
 
 class StreamedApplications:
     """The stored applications table, kept current from the change stream."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
         self.spark = spark
-        self.state = KeyedTable(spark, f"{root}/application_state", "app_id", buckets)
-        self.table = KeyedTable(spark, f"{root}/applications", "app_id", buckets)
+        self.state = application_table(spark, f"{root}/application_state")
+        self.table = application_table(spark, f"{root}/applications")
 
     def initialise(self, applications: DataFrame) -> None:
         """Start from the landed applications, once."""

@@ -163,3 +163,32 @@ def test_publishing_never_drops_a_managed_table(spark, scratch):
     with pytest.raises(CatalogConflict):
         publish_table(spark, "owned", "kept", f"{scratch}/nowhere")
     assert spark.table("owned.kept").count() == 5
+
+
+def _partition_files(path):
+    import os
+    out = {}
+    for name in sorted(os.listdir(path)):
+        if name.startswith("bucket="):
+            out[name] = sorted(os.listdir(os.path.join(path, name)))
+    return out
+
+
+def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
+    from hirelake.schemas import SCHEMAS
+    tables = _sample_tables()
+    tables["application_changes"] = _with_salary(CHANGES)
+    landed = land(spark, scratch, tables)
+    store = _store(spark, scratch)
+    change_jobs.incremental_mart_refresh(spark, landed, store)
+    mart_path = f"{store.root}/incremental_mart/mart"
+    before = _partition_files(mart_path)
+    late = _with_salary([(9, 9, "update", 6, "Senior", D(2024, 5, 10), D(2024, 8, 1), None,
+                          TS(2025, 8, 1), TS(2025, 8, 1))])
+    (spark.createDataFrame(late, SCHEMAS["application_changes"])
+     .write.mode("append").parquet(f"{landed}/application_changes.parquet"))
+    rows = {r.app_id: r for r in change_jobs.incremental_mart_refresh(spark, landed, store).collect()}
+    assert rows[9].decision_date == D(2024, 8, 1)
+    after = _partition_files(mart_path)
+    changed = {b for b in set(before) | set(after) if before.get(b) != after.get(b)}
+    assert changed == {"bucket=202405"}
