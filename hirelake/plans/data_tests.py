@@ -127,13 +127,40 @@ def test_definitions() -> list[tuple[str, str, str]]:
     return tests
 
 
+SUITE_SCHEMA = "check_name string, relation string, severity string, failures bigint, status string"
+
+# Derived relations several tests read; kept for the duration of one suite run.
+SHARED = ["stg_interviews", "dm_hiring_process"]
+
+
+def run_data_test_suite(spark: SparkSession, models: Models) -> DataFrame:
+    """Run the suite once, with the relations several tests share kept in storage.
+
+    The staged interviews and the mart are persisted (memory, spilling to
+    disk) while the 35 counts are computed, so their shuffles run once; the
+    35 result rows are collected and the storage released. A lost executor
+    only costs recomputing its cached partitions from lineage.
+    """
+    kept = []
+    for name in SHARED:
+        df = models[name].persist()
+        models.replace(name, df)
+        kept.append(df)
+    try:
+        rows = data_test_suite(spark, models).collect()
+    finally:
+        for df in kept:
+            df.unpersist()
+    return spark.createDataFrame(rows, SUITE_SCHEMA)
+
+
 def data_test_suite(spark: SparkSession, models: Models) -> DataFrame:
     """Grade every declared test: failures, and pass, warn or fail by severity.
 
     Per relation, the unique test and all not-null tests share one
     aggregate (``key_and_null_counts``), so each relation is read once for
     them; accepted values, relationships and the query tests add one
-    aggregate each.
+    aggregate each. Lazy: relations are read as ``models`` provides them.
     """
     unique = dict(UNIQUE_USES)
     not_null: dict[str, list[str]] = {}

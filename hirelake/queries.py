@@ -214,7 +214,7 @@ def relationship_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return data_tests.data_test_suite(spark, _models(spark, tables_dir, as_of))
+    return data_tests.run_data_test_suite(spark, _models(spark, tables_dir, as_of))
 
 
 def load_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.session import checkpoint_root, dataset_slug
+from hirelake.session import WAREHOUSE_SUBDIR, checkpoint_root, dataset_slug
 
 
 def checkpoint_location(spark: SparkSession, scope: str, job: str) -> str:
-    """Per-job checkpoint folder under the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/streams/{scope}/{job}"
+    """Per-job checkpoint folder under the session's shared checkpoint folder.
+
+    It is versioned like the stored state, so source progress and the
+    tables it was applied to always belong together.
+    """
+    return f"{checkpoint_root(spark)}/streams/{WAREHOUSE_SUBDIR}/{scope}/{job}"
 
 
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None],

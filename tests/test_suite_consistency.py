@@ -34,3 +34,12 @@ def test_suite_failures_equal_violation_rows(spark, data_root, dataset):
         expected = "pass" if row.failures == 0 else ("warn" if row.severity == "warn" else "fail")
         assert row.status == expected
     assert suite["interview_not_before_application"].severity == "warn"
+
+
+def test_persisted_run_equals_the_lazy_suite(spark, data_root):
+    m = Models(spark, f"{data_root}/odd", "2026-01-01")
+    lazy = sorted(tuple(r) for r in data_tests.data_test_suite(spark, m).collect())
+    eager = sorted(tuple(r) for r in data_tests.run_data_test_suite(
+        spark, Models(spark, f"{data_root}/odd", "2026-01-01")).collect())
+    assert eager == lazy
+    assert not spark.sparkContext._jsc.getPersistentRDDs().values()
