@@ -62,14 +62,43 @@ def _conform(df: DataFrame) -> DataFrame:
 
 def quality_alerts(stg_candidates: DataFrame, stg_applications: DataFrame,
                    stg_interviews: DataFrame) -> DataFrame:
-    """All four alerts in one result; columns an alert does not set are null."""
-    parts = [
-        interview_before_application(stg_interviews, stg_applications),
-        decision_before_application(stg_applications),
-        orphan_interviews(stg_interviews, stg_applications),
-        orphan_applications(stg_applications, stg_candidates),
-    ]
-    out = _conform(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(_conform(p))
-    return out
+    """All four alerts in one result; columns an alert does not set are null.
+
+    Two joins produce all four: interviews left-joined to applications give
+    the early-interview alerts (matched rows) and the orphan interviews
+    (unmatched rows); applications left-joined to the distinct candidate ids
+    give the orphan applications and, from the same rows, the decisions
+    before applying. Each table is read once and the interviews are
+    shuffled once.
+    """
+    apps = (stg_applications.where(F.col("app_id").isNotNull())
+            .select("app_id", "applied_date", F.lit(True).alias("__matched")))
+    ints = stg_interviews.select("interview_id", "app_id", "interview_date").join(
+        apps, "app_id", "left")
+    interview_alerts = ints.where(F.col("__matched").isNull() | (
+        F.col("interview_date") < F.col("applied_date"))).select(
+        F.when(F.col("__matched"), F.lit(INTERVIEW_BEFORE_APPLICATION))
+        .otherwise(F.lit(ORPHAN_INTERVIEW)).alias("check_name"),
+        "interview_id", "app_id", F.lit(None).cast("bigint").alias("candidate_id"),
+        F.when(F.col("__matched"), F.col("interview_date")).alias("interview_date"),
+        F.when(F.col("__matched"), F.col("applied_date")).alias("applied_date"),
+        F.lit(None).cast("date").alias("decision_date"))
+    cands = (stg_candidates.select("candidate_id").where(F.col("candidate_id").isNotNull())
+             .distinct().withColumn("__known", F.lit(True)))
+    app_rows = stg_applications.select("app_id", "candidate_id", "applied_date",
+                                       "decision_date").join(cands, "candidate_id", "left")
+    flagged = app_rows.select(
+        "app_id", "candidate_id", "applied_date", "decision_date",
+        F.explode(F.array_compact(F.array(
+            F.when(F.col("decision_date") < F.col("applied_date"),
+                   F.lit(DECISION_BEFORE_APPLICATION)),
+            F.when(F.col("__known").isNull(), F.lit(ORPHAN_APPLICATION))))).alias("check_name"))
+    application_alerts = flagged.select(
+        "check_name", F.lit(None).cast("bigint").alias("interview_id"), "app_id",
+        F.when(F.col("check_name") == ORPHAN_APPLICATION, F.col("candidate_id")).alias("candidate_id"),
+        F.lit(None).cast("date").alias("interview_date"),
+        F.when(F.col("check_name") == DECISION_BEFORE_APPLICATION, F.col("applied_date"))
+        .alias("applied_date"),
+        F.when(F.col("check_name") == DECISION_BEFORE_APPLICATION, F.col("decision_date"))
+        .alias("decision_date"))
+    return _conform(interview_alerts).unionByName(_conform(application_alerts))

@@ -27,7 +27,7 @@ SKEW_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-NAMES = ["stg_interviews", "dm_hiring_process", "hires", "interview_before_application",
+NAMES = ["stg_interviews", "dm_hiring_process", "hires", "interview_before_application", "quality_alerts",
          "orphan_interviews", "orphan_applications", "application_interview_summary",
          "cumulative_hires_by_source", "monthly_active_by_source", "candidate_history",
          "relationship_violations", "application_history", "application_changes_merge"]
