@@ -145,8 +145,14 @@ class IncrementalMart:
         interviews = models["stg_interviews"].join(touched_apps, "app_id", "left_semi")
         fresh = self.mart.with_bucket(
             mart_plans.dm_hiring_process(apps, models["stg_candidates"], interviews))
-        kept = self.mart.rows_in(buckets).join(touched_apps, "app_id", "left_anti")
-        self.mart.replace_buckets(kept.unionByName(fresh.select(*kept.columns)), buckets)
+        # Months where the mart still holds a changed application: after a stop
+        # between the state and the mart writes, the state no longer says where
+        # a moved application used to be, but the mart does.
+        mart_buckets = self.mart.bucket_list(
+            self.mart.key_index().join(touched_apps, "app_id", "left_semi").select(BUCKET)
+            .unionByName(buckets))
+        kept = self.mart.rows_in(mart_buckets).join(touched_apps, "app_id", "left_anti")
+        self.mart.replace_buckets(kept.unionByName(fresh.select(*kept.columns)), mart_buckets)
         (self.spark.createDataFrame([(int(top),)], PROGRESS_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.progress_path))
 

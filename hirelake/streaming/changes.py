@@ -41,9 +41,15 @@ class StreamedApplications:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         buckets = merge_into_state(self.state, batch)
-        rows = self.state.rows_in(buckets).select(*STATE_COLUMNS, BUCKET)
+        changed = batch.select("app_id").distinct()
+        # Also the months where the table still holds a changed application, in
+        # case a replayed batch finds the state already moved.
+        table_buckets = self.table.bucket_list(
+            self.table.key_index().join(changed, "app_id", "left_semi").select(BUCKET)
+            .unionByName(buckets))
+        rows = self.state.rows_in(table_buckets).select(*STATE_COLUMNS, BUCKET)
         visible = rows.where(~F.col("deleted")).select(*APPLICATION_COLUMNS, BUCKET)
-        self.table.replace_buckets(visible, buckets)
+        self.table.replace_buckets(visible, table_buckets)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*APPLICATION_COLUMNS)

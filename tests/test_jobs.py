@@ -192,3 +192,22 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     after = _partition_files(mart_path)
     changed = {b for b in set(before) | set(after) if before.get(b) != after.get(b)}
     assert changed == {"bucket=202405"}
+
+
+def test_rerun_after_a_stop_between_state_and_mart_writes(spark, scratch):
+    from hirelake.jobs.changes import IncrementalMart, merge_into_state
+    from hirelake.plans import changes as change_plans
+    from hirelake.plans.models import Models
+    tables = _sample_tables()
+    moved = _with_salary([(1, 3, "update", 2, "Junior", D(2023, 12, 1), D(2024, 4, 10), None,
+                           TS(2025, 7, 1), TS(2025, 7, 1))])     # application 3 moves month
+    tables["application_changes"] = moved
+    landed = land(spark, scratch, tables)
+    store = _store(spark, scratch)
+    models = Models(spark, landed)
+    inc = IncrementalMart(spark, f"{store.root}/incremental_mart")
+    inc.initialise(models)
+    merge_into_state(inc.state, change_plans.distinct_changes(models["application_changes"]))
+    inc.apply(models, models["application_changes"])      # the run after the stop
+    rows = [r for r in inc.read().collect() if r.app_id == 3]
+    assert len(rows) == 1 and rows[0].applied_date == D(2023, 12, 1)
