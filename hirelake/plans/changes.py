@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_timestamp
@@ -71,21 +71,28 @@ def application_history(changes: DataFrame) -> DataFrame:
 
 
 def change_feed_faults(applications: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per (change_id, fault) for late, re-delivered, tied or unknown-target changes."""
-    d = distinct_changes(changes).select("change_id", "app_id", "op", "changed_at", "ingested_at")
+    """One row per (change_id, fault) for late, re-delivered, tied or unknown-target changes.
+
+    One aggregate per change_id gives the distinct changes and their copy
+    counts; ties come from a window per (app_id, changed_at), whose
+    partitions hold only the changes of one instant; the known applications
+    (landed or inserted by the feed) are joined once. Each change then
+    yields its list of faults.
+    """
+    per_change = (changes.groupBy("change_id")
+                  .agg(F.count(F.lit(1)).alias("__copies"),
+                       *[F.min(c).alias(c) for c in ("app_id", "op", "changed_at", "ingested_at")]))
     known = (applications.select("app_id")
              .unionByName(changes.where(F.col("op") == "insert").select("app_id"))
-             .where(F.col("app_id").isNotNull()).distinct())
-    unknown = (d.where(F.col("op").isin("update", "delete")).join(known, "app_id", "left_anti")
-               .select("change_id", "app_id", F.lit("unknown_app").alias("fault")))
-    ties = (d.groupBy("app_id", "changed_at").agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1).drop("__n"))
-    same = (d.join(ties, ["app_id", "changed_at"])
-            .select("change_id", "app_id", F.lit("same_instant").alias("fault")))
-    late = (d.where(F.col("ingested_at") > F.col("changed_at") + F.expr(LATE_AFTER))
-            .select("change_id", "app_id", F.lit("late").alias("fault")))
-    repeated = (changes.groupBy("change_id").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1).select("change_id"))
-    redelivered = (d.join(repeated, "change_id")
-                   .select("change_id", "app_id", F.lit("redelivered").alias("fault")))
-    return unknown.unionByName(same).unionByName(late).unionByName(redelivered)
+             .where(F.col("app_id").isNotNull()).distinct()
+             .withColumn("__known", F.lit(True)))
+    same_instant = Window.partitionBy("app_id", "changed_at")
+    flagged = (per_change.withColumn("__tied", F.count(F.lit(1)).over(same_instant) > 1)
+               .join(known, "app_id", "left"))
+    faults = F.array_compact(F.array(
+        F.when(F.col("op").isin("update", "delete") & F.col("__known").isNull(),
+               F.lit("unknown_app")),
+        F.when(F.col("__tied"), F.lit("same_instant")),
+        F.when(F.col("ingested_at") > F.col("changed_at") + F.expr(LATE_AFTER), F.lit("late")),
+        F.when(F.col("__copies") > 1, F.lit("redelivered"))))
+    return flagged.select("change_id", "app_id", F.explode(faults).alias("fault"))

@@ -30,7 +30,8 @@ SKEW_CONF = {
 NAMES = ["stg_interviews", "dm_hiring_process", "hires", "interview_before_application", "quality_alerts",
          "orphan_interviews", "orphan_applications", "application_interview_summary",
          "cumulative_hires_by_source", "monthly_active_by_source", "candidate_history",
-         "relationship_violations", "application_history", "application_changes_merge"]
+         "relationship_violations", "application_history", "application_changes_merge",
+         "change_feed_faults"]
 
 
 def _tables():
