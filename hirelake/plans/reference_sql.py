@@ -471,6 +471,16 @@ SELECT s.source, count(*) AS interviews,
 FROM (SELECT DISTINCT app_id, source FROM dm) s JOIN stg_interviews i ON i.app_id = s.app_id
 GROUP BY s.source"""
 
+COHORT_HIRE_RATES_BY_SOURCE = _WITH_MART + """
+SELECT source, CAST(date_trunc('month', applied_date) AS DATE) AS cohort_month,
+       count(*) AS applications,
+       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 30) AS hires_30d,
+       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 90) AS hires_90d,
+       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 180) AS hires_180d,
+       (count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 90))::DOUBLE
+         / count(*) AS hire_rate_90d
+FROM flagged GROUP BY 1, 2"""
+
 INTERVIEWS_STREAM_DEDUP = STG_INTERVIEWS
 
 INTERVIEW_ALERTS_STREAM = INTERVIEW_BEFORE_APPLICATION
@@ -499,7 +509,7 @@ def statements() -> dict[str, str]:
         "candidate_id_assignment", "candidate_intake_append", "unique_key_violations",
         "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
         "application_changes_stream_merge", "time_to_first_interview_by_source_role",
-        "interview_outcome_shares_by_source",
+        "interview_outcome_shares_by_source", "cohort_hire_rates_by_source",
     }
     g = globals()
     return {n: g[n.upper()] for n in sorted(names)}

@@ -301,3 +301,23 @@ def interview_outcome_shares_by_source(mart: DataFrame, stg_interviews: DataFram
         (F.col("__p") / F.col("interviews")).alias("passed_share"),
         (F.col("__r") / F.col("interviews")).alias("rejected_share"),
         (F.col("__s") / F.col("interviews")).alias("no_show_share"))
+
+
+COHORT_WINDOWS = [30, 90, 180]
+
+
+def cohort_hire_rates_by_source(mart: DataFrame, interviews: DataFrame) -> DataFrame:
+    """Per source and applied-month cohort: applications and hires decided within N days.
+
+    Over mart rows (repeated rows count each time). A hire counts for a
+    window when its days to decision lie between 0 and N; decisions dated
+    before applying count in none. ``hire_rate_90d`` is the 90-day hires
+    over the cohort's applications.
+    """
+    flagged = with_hire_flag(mart, interviews)
+    days = F.col("time_to_decision_days")
+    within = {n: F.count_if(F.col("is_hire") & days.between(0, n)).cast("long").alias(f"hires_{n}d")
+              for n in COHORT_WINDOWS}
+    out = (flagged.groupBy("source", month_start("applied_date").alias("cohort_month"))
+           .agg(F.count(F.lit(1)).alias("applications"), *within.values()))
+    return out.withColumn("hire_rate_90d", F.col("hires_90d") / F.col("applications"))

@@ -155,6 +155,11 @@ def interview_outcome_shares_by_source(spark: SparkSession, tables_dir: str) ->
     return reports.interview_outcome_shares_by_source(m[MART], m["stg_interviews"])
 
 
+def cohort_hire_rates_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.cohort_hire_rates_by_source(m[MART], m["stg_interviews"])
+
+
 def duplicate_interview_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_interview_rate_by_month(_models(spark, tables_dir)["raw_interviews"])
 
