@@ -96,3 +96,28 @@ def change_feed_faults(applications: DataFrame, changes: DataFrame) -> DataFrame
         F.when(F.col("ingested_at") > F.col("changed_at") + F.expr(LATE_AFTER), F.lit("late")),
         F.when(F.col("__copies") > 1, F.lit("redelivered"))))
     return flagged.select("change_id", "app_id", F.explode(faults).alias("fault"))
+
+
+def reopened_applications(applications: DataFrame, changes: DataFrame) -> DataFrame:
+    """Applications a change reopened: an update that set a decided application's
+    decision_date back to null.
+
+    Versions are the landed row (first) and then each distinct change in
+    (changed_at, change_id) order; a reopening is a version with a decision
+    followed by an 'update' without one. One row per reopening: the app_id,
+    the reopening change_id and instant, the decision it removed and the
+    whole days from that decision to the reopening (UTC date).
+    """
+    landed = distinct_applications(applications).select(
+        "app_id", F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("long").alias("change_id"), F.lit("landed").alias("op"), "decision_date")
+    versions = landed.unionByName(
+        distinct_changes(changes).select("app_id", "changed_at", "change_id", "op", "decision_date"))
+    nxt = with_next(versions, "app_id", ORDER, ["change_id", "changed_at", "op", "decision_date"])
+    reopened = nxt.where(F.col("decision_date").isNotNull() & F.col("has_next")
+                         & (F.col("next_op") == "update") & F.col("next_decision_date").isNull())
+    return reopened.select(
+        "app_id", F.col("next_change_id").alias("change_id"),
+        F.col("next_changed_at").alias("reopened_at"),
+        F.col("decision_date").alias("removed_decision_date"),
+        F.datediff(F.to_date(F.col("next_changed_at")), F.col("decision_date")).alias("days_decided"))

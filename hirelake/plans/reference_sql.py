@@ -481,6 +481,24 @@ SELECT source, CAST(date_trunc('month', applied_date) AS DATE) AS cohort_month,
          / count(*) AS hire_rate_90d
 FROM flagged GROUP BY 1, 2"""
 
+REOPENED_APPLICATIONS = """
+WITH v AS (
+  SELECT app_id, NULL::TIMESTAMPTZ AS changed_at, NULL::BIGINT AS change_id, 'landed' AS op,
+         decision_date, 0 AS k
+  FROM (SELECT DISTINCT * FROM raw_applications) a
+  UNION ALL
+  SELECT app_id, changed_at, change_id, op, decision_date, 1 AS k
+  FROM (SELECT DISTINCT * FROM application_changes) c),
+o AS (
+  SELECT *, lead(change_id) OVER w AS n_id, lead(changed_at) OVER w AS n_at,
+         lead(op) OVER w AS n_op, lead(decision_date) OVER w AS n_dec,
+         lead(k) OVER w AS n_k
+  FROM v WINDOW w AS (PARTITION BY app_id ORDER BY k, changed_at, change_id))
+SELECT app_id, n_id AS change_id, n_at AS reopened_at, decision_date AS removed_decision_date,
+       CAST(CAST(n_at AS DATE) - decision_date AS INTEGER) AS days_decided
+FROM o
+WHERE decision_date IS NOT NULL AND n_k IS NOT NULL AND n_op = 'update' AND n_dec IS NULL"""
+
 INTERVIEWS_STREAM_DEDUP = STG_INTERVIEWS
 
 INTERVIEW_ALERTS_STREAM = INTERVIEW_BEFORE_APPLICATION
@@ -510,6 +528,7 @@ def statements() -> dict[str, str]:
         "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
         "application_changes_stream_merge", "time_to_first_interview_by_source_role",
         "interview_outcome_shares_by_source", "cohort_hire_rates_by_source",
+        "reopened_applications",
     }
     g = globals()
     return {n: g[n.upper()] for n in sorted(names)}

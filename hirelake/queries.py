@@ -245,6 +245,11 @@ def application_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.application_history(_models(spark, tables_dir)["application_changes"])
 
 
+def reopened_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return changes.reopened_applications(m["raw_applications"], m["application_changes"])
+
+
 def change_feed_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _models(spark, tables_dir)
     return changes.change_feed_faults(m["raw_applications"], m["application_changes"])

@@ -22,7 +22,7 @@ LAZY = [
     "not_null_violations", "accepted_values_violations", "relationship_violations",
     "data_test_suite", "load_constraint_violations", "application_snapshot_as_of",
     "time_to_first_interview_by_source_role", "interview_outcome_shares_by_source",
-    "cohort_hire_rates_by_source",
+    "cohort_hire_rates_by_source", "reopened_applications",
     "application_history", "change_feed_faults", "monthly_active_after_changes",
     "cumulative_hires_after_changes", "candidate_intake_conform", "intake_duplicate_signups",
 ]
