@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     registry = _registry()
     if args.cmd == "list":
         for name in sorted(registry):
-            print(name)
+            doc = (registry[name].__doc__ or "").strip().splitlines()
+            print(f"{name:42s} {doc[0] if doc else ''}")
         return
     fn = registry[args.name]
     params = inspect.signature(fn).parameters
