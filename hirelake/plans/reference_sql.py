@@ -406,6 +406,11 @@ ids AS ({CANDIDATE_ID_ASSIGNMENT})
 SELECT ids.candidate_id, acc.full_name, acc.source, acc.profile_created_date
 FROM acc JOIN ids USING (intake_id)"""
 
+CANDIDATES_AFTER_INTAKE = f"""
+SELECT candidate_id, full_name, source, profile_created_date FROM raw_candidates
+UNION ALL
+SELECT * FROM ({CANDIDATE_INTAKE_APPEND}) appended"""
+
 _MONTHLY_ACTIVE_WITH = "monthly_active_applications AS (" + MONTHLY_ACTIVE_APPLICATIONS + ")"
 
 UNIQUE_KEY_VIOLATIONS = _WITH_MART + f""", {_MONTHLY_ACTIVE_WITH}
@@ -528,7 +533,7 @@ def statements() -> dict[str, str]:
         "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
         "application_changes_stream_merge", "time_to_first_interview_by_source_role",
         "interview_outcome_shares_by_source", "cohort_hire_rates_by_source",
-        "reopened_applications",
+        "reopened_applications", "candidates_after_intake",
     }
     g = globals()
     return {n: g[n.upper()] for n in sorted(names)}

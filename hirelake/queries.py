@@ -389,6 +389,13 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job(spark, tables_dir)
 
 
+def candidates_after_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidate table after the sign-up append: landed rows plus appended ones."""
+    from hirelake.jobs.intake import candidate_intake_append as append, candidate_table
+    append(spark, tables_dir)
+    return candidate_table(spark, tables_dir)
+
+
 def candidate_intake_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted sign-ups to the candidate table, once each."""
     from hirelake.jobs.intake import candidate_intake_append as job
