@@ -15,7 +15,7 @@ counts up. Three facts keep it small, and none of them loses a link:
   that those links have joined already, so a large group of near copies
   never becomes all of its pairs.
 
-The pairs left are decided on their whole sets.
+Bitmaps of the sets rule out most pairs left; the others are decided on their whole texts.
 """
 
 from __future__ import annotations
@@ -50,57 +50,93 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     last = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, text, grams, sizes in _sets(batches, words):
+        for batch, _, _ in text_bytes.slices(batches, "text"):
+            text, grams, sizes = _sets(batch.column("text"), words)
             order = np.lexsort((grams, _among(grams, last.value), text))
             rank = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             first = sizes - -(-sizes * percent // 100) + (sizes > 0)
             kept = grams[order][rank < np.repeat(first, sizes)]
-            yield _batch(id=batch.column("id"), node=_nodes(grams, sizes), n=pa.array(sizes), rare=_lists(kept, first))
+            rare = pa.ListArray.from_arrays(pa.array(_ends(first).astype(np.int32)), pa.array(kept.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "node": _nodes(grams, sizes), "n": pa.array(sizes), "rare": rare, "bits": _bitmaps(text, grams, sizes)})
 
-    incidence = stored(docs.mapInArrow(rows, f"id {kind}, node long, n long, rare array<long>"))
-    nodes = stored(incidence.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare")))
-    entries = nodes.select("node", "n", F.explode("rare").alias("gram"))
+    incidence = stored(docs.mapInArrow(rows, f"id {kind}, node long, n long, rare array<long>, bits binary"))
+    one = lambda *names: incidence.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in names))
+    nodes = stored(incidence.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n")))
+    entries = one("rare").select("node", F.explode("rare").alias("gram"))
     hubs = entries.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
     shared = stored(entries.join(hubs, "gram"))
 
-    sizes = nodes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub"))
-    stars = shared.where("node != hub").groupBy("hub", "node", "n").agg(F.count("*").alias("common")).join(sizes, "hub")
-    stars = stars.select(F.col("hub").alias("a"), F.col("n_hub").alias("n_a"), F.col("node").alias("b"), F.col("n").alias("n_b"), "common")
-    near = _confirmed(docs, nodes, stars, words, percent)
-
-    joined = shared.join(components(near, "a", "b"), "node", "left").select("gram", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed = joined.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    joined = stored(joined.join(mixed, "gram"))
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Of the pairs (a, b, common), those that are similar enough: by their counts, then by bitmaps, then by their whole sets."""
+        for side in "ab":
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("id").alias(f"id_{side}")), side)
+        rest = lambda n: F.ceil(percent * F.col(n) / 100 - 1e-6) - 1  # members outside the compared part
+        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        pairs = pairs.where((100 + percent) * (F.col("common") + F.greatest(rest("n_a"), rest("n_b"))) >= percent * (F.col("n_a") + F.col("n_b"))).drop("common")
+        bits = one("bits")
+        for side in "ab":
+            pairs = pairs.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")), side)
+        fields = f"a long, b long, id_a {kind}, id_b {kind}"
+        return _confirmed(docs, stored(pairs.mapInArrow(lambda batches: _possible(batches, percent), fields)), words, percent)
+
+    stars = shared.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("common"))
+    stars = stars.groupBy("node").agg(F.max(F.struct("common", "hub")).alias("best"))
+    near = similar(stars.select(F.col("best.hub").alias("a"), F.col("node").alias("b"), "best.common"))
+
+    joined = shared.drop("hub").join(components(near, "a", "b"), "node", "left").select("gram", "node", F.coalesce("root", "node").alias("root"))
+    apart = joined.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
+    joined = stored(joined.join(apart, "gram").join(nodes.select("node", "n"), "node"))
     left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "root"))) for side in "ab")
     product = left.join(right, "gram").where(f"node_a < node_b and root_a != root_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    pairs = product.groupBy(F.col("node_a").alias("a"), "n_a", F.col("node_b").alias("b"), "n_b").agg(F.count("*").alias("common"))
-    near = near.unionByName(_confirmed(docs, nodes, pairs, words, percent))
+    near = near.unionByName(similar(product.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("common"))))
 
     roots = components(near, "a", "b").join(nodes.select("node", "id"), "node")
     named = roots.join(roots.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     named = nodes.select("node", "id").join(named, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
-    out = incidence.join(named, "node", "left")
+    out = incidence.select("id", "node", "n").join(named, "node", "left")
     return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their whole sets."""
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-6)
-    rest = lambda n: F.ceil(percent * F.col(n) / 100 - 1e-6) - 1  # members outside the compared part
-    pairs = stored(pairs.where(F.col("common") + F.greatest(rest("n_a"), rest("n_b")) >= needed).select("a", "b"))
-    asked = stored(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct().join(nodes.select("node", "id"), "node"))
-    ids = bounded(asked.select(F.col("id").alias("asked_id")).distinct())
-    texts = docs.join(ids, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, grams, sizes in _sets(batches, words):
-            yield _batch(node=_nodes(grams, sizes), grams=_lists(grams, sizes))
-
-    sets = texts.mapInArrow(rows, "node long, grams array<long>").join(bounded(asked.select("node")), "node", "left_semi")
-    sets = stored(sets.groupBy("node").agg(F.first("grams").alias("grams")))
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
-    both = both.select("a", "b", (F.size("grams_a") + F.size("grams_b")).alias("total"), F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
-    return stored(both.where(f"100 * common >= {percent} * (total - common)").select("a", "b"))
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Leaves out pairs whose bitmaps prove too many members of one set to be missing in the other."""
+    for batch in batches:
+        keep = []
+        for n_a, n_b, *bits in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")), strict=True):
+            a, b = (np.frombuffer(x, np.uint8) for x in bits)
+            size = min(len(a), len(b))
+            a, b = (np.bitwise_or.reduce(x.reshape(-1, size)) for x in (a, b))
+            # A bit that is set on one side alone stands for at least one member that the other side lacks;
+            # folding can only merge such bits.
+            common = min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
+            keep.append((100 + percent) * common >= percent * (n_a + n_b))
+        yield batch.select(["a", "b", "id_a", "id_b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough on the whole sets of their texts."""
+    asked = stored(pairs.select(F.col("a").alias("node"), F.col("id_a").alias("asked")).unionByName(pairs.select(F.col("b").alias("node"), F.col("id_b").alias("asked"))).distinct())
+    texts = docs.join(bounded(asked.select("asked").distinct()), F.col("id").eqNullSafe(F.col("asked")), "left_semi").select("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in text_bytes.slices(batches, "text"):
+            _, grams, sizes = _sets(batch.column("text"), words)
+            yield pa.RecordBatch.from_pydict({"node": _nodes(grams, sizes), "text": batch.column("text")})
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in text_bytes.slices(batches, "text_a"):
+            (text_a, grams_a, n_a), (text_b, grams_b, n_b) = (_sets(batch.column(c), words) for c in ("text_a", "text_b"))
+            text, grams = np.concatenate([text_a, text_b]), np.concatenate([grams_a, grams_b])
+            order = np.lexsort((grams, text))
+            text, grams = text[order], grams[order]
+            common = np.bincount(text[1:][(grams[1:] == grams[:-1]) & (text[1:] == text[:-1])], minlength=batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * (n_a + n_b - common)))
+
+    # Another text may have the same id, and a row may be repeated: one text of each node asked for goes on.
+    texts = texts.mapInArrow(known, "node long, text string").join(bounded(asked.select("node").distinct()), "node", "left_semi")
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    for side in "ba":
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long"))
 
 
 def _frequent(docs: DataFrame, words: int, at_once: int = 4_000_000, least: int = 4) -> np.ndarray:
@@ -112,10 +148,10 @@ def _frequent(docs: DataFrame, words: int, at_once: int = 4_000_000, least: int
         def counted() -> pa.RecordBatch:
             grams, texts = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return _batch(gram=pa.array(grams[texts >= least].view(np.int64)), texts=pa.array(texts[texts >= least]))
+            return pa.RecordBatch.from_pydict({"gram": pa.array(grams[texts >= least].view(np.int64)), "texts": pa.array(texts[texts >= least])})
 
-        for _, _, grams, _ in _sets(batches, words):
-            held.append(grams)
+        for batch, _, _ in text_bytes.slices(batches, "text"):
+            held.append(_sets(batch.column("text"), words)[1])
             if sum(map(len, held)) > at_once:
                 yield counted()
         if held:
@@ -126,11 +162,10 @@ def _frequent(docs: DataFrame, words: int, at_once: int = 4_000_000, least: int
     return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Pieces of the batches with the texts' n-grams: the number of the text, the n-gram, and the size of each text's set."""
-    for batch, data, ends in text_bytes.slices(batches, "text"):
-        text, grams = text_bytes.shingles(data, ends, words)
-        yield batch, text, grams, np.bincount(text, minlength=batch.num_rows)
+def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' distinct n-grams as (number of the text, n-gram), and the size of each text's set."""
+    text, grams = text_bytes.shingles(*text_bytes.joined(texts), words)
+    return text, grams, np.bincount(text, minlength=len(texts))
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -139,16 +174,22 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+
+
 def _nodes(grams: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A number for each text's set of n-grams; null for the empty set."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text_bytes.mixed(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-    ends = np.cumsum(sizes)
-    return pa.array(text_bytes.mixed(sums[ends] - sums[ends - sizes]).view(np.int64), mask=sizes == 0)
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
-
-
-def _batch(**columns: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
+    ends = _ends(sizes)
+    return pa.array(text_bytes.mixed(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64), mask=sizes == 0)
+
+
+def _bitmaps(text: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap of each text's set: four to eight bits for each member, a power of two in all."""
+    width = np.left_shift(8, np.ceil(np.log2(np.maximum(sizes, 2) / 2)).astype(np.int64))
+    ends = _ends(width)
+    flags = np.zeros(ends[-1], bool)
+    flags[ends[text] + (grams.view(np.int64) & (width[text] - 1))] = True
+    # An n-gram's lowest bits are its place, so that halves of a bitmap can be laid over each other.
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(flags))])

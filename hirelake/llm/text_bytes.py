@@ -33,16 +33,23 @@ _CODE = mixed(_LOWER.astype(np.uint64) + np.uint64(1))
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 
 
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the texts' ends in them (after a first 0). A null counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The batches in pieces of at most ``most`` bytes of text, each with the texts' bytes and the ends of the texts in them (after a first 0)."""
+    """The batches in pieces of at most ``most`` bytes of text, each with the column's ``joined`` texts."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        data, ends = joined(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
-            yield batch.slice(start, stop - start), data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+            yield batch.slice(start, stop - start), data[ends[start] : ends[stop]], ends[start : stop + 1] - ends[start]
             start = stop
 
 
