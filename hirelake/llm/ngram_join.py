@@ -9,9 +9,9 @@ counts up. Three facts keep it small, and none of them loses a link:
 * Two sets of similarity ``p`` % share one of the first ``n - ceil(p n / 100) + 1``
   of their ``n`` members, in any fixed order. Only these enter the matrix, the
   most frequent n-grams of the corpus last in the order. The same reasoning
-  bounds the overlap that the rest can add, so most pairs fall by their count.
-* Groups only need their connections. First, every node is compared with one hub
-  for each n-gram that it has in common. The second product leaves out pairs
+  bounds by its sizes where a pair's first common n-gram can be.
+* Groups only need their connections. First, every node is compared with one hub,
+  the one with the largest overlap count. The second product leaves out pairs
   that those links have joined already, so a large group of near copies
   never becomes all of its pairs.
 
@@ -62,32 +62,35 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     incidence = stored(docs.mapInArrow(rows, f"id {kind}, node long, n long, rare array<long>, bits binary"))
     one = lambda *names: incidence.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in names))
     nodes = stored(incidence.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n")))
-    entries = one("rare").select("node", F.explode("rare").alias("gram"))
-    hubs = entries.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
-    shared = stored(entries.join(hubs, "gram"))
+    entries = one("n", "rare").select("node", F.col("n").cast("int").alias("n"), F.posexplode("rare").alias("at", "gram"))
+    lists = entries.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = stored(entries.join(lists, "gram"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, b, common), those that are similar enough: by their counts, then by bitmaps, then by their whole sets."""
+        """Of the pairs (a, b), those that are similar enough: first by bitmaps, then by their whole texts."""
         for side in "ab":
             pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("id").alias(f"id_{side}")), side)
-        rest = lambda n: F.ceil(percent * F.col(n) / 100 - 1e-6) - 1  # members outside the compared part
         pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        pairs = pairs.where((100 + percent) * (F.col("common") + F.greatest(rest("n_a"), rest("n_b"))) >= percent * (F.col("n_a") + F.col("n_b"))).drop("common")
         bits = one("bits")
         for side in "ab":
             pairs = pairs.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")), side)
         fields = f"a long, b long, id_a {kind}, id_b {kind}"
         return _confirmed(docs, stored(pairs.mapInArrow(lambda batches: _possible(batches, percent), fields)), words, percent)
 
-    stars = shared.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("common"))
-    stars = stars.groupBy("node").agg(F.max(F.struct("common", "hub")).alias("best"))
-    near = similar(stars.select(F.col("best.hub").alias("a"), F.col("node").alias("b"), "best.common"))
+    # The text that others were copied from has the fewest n-grams of its own, so it makes the best hub.
+    central = shared.groupBy("node").agg((F.sum("texts") / F.first("n")).alias("score"))
+    hubs = shared.select("gram", "node").join(central, "node").groupBy("gram").agg(F.max_by("node", "score").alias("hub"))
+    stars = shared.join(hubs, "gram").where("node != hub").groupBy("node", "n", "hub").agg(F.count("*").alias("common"))
+    stars = stars.groupBy("node", "n").agg(F.max(F.struct("common", "hub")).alias("best"))
+    near = similar(stars.select(F.col("best.hub").alias("a"), F.col("node").alias("b")))
 
-    joined = shared.drop("hub").join(components(near, "a", "b"), "node", "left").select("gram", "node", F.coalesce("root", "node").alias("root"))
+    joined = shared.select("gram", "node", "n", "at").join(components(near, "a", "b"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = joined.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    joined = stored(joined.join(apart, "gram").join(nodes.select("node", "n"), "node"))
-    left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "root"))) for side in "ab")
-    product = left.join(right, "gram").where(f"node_a < node_b and root_a != root_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    joined = stored(joined.join(apart, "gram"))
+    left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "root"))) for side in "ab")
+    # From a common n-gram on, both sets must still have as many members as the pair needs in common.
+    bound = f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
+    product = left.join(right, "gram").where(f"node_a < node_b and root_a != root_b and {bound}")
     near = near.unionByName(similar(product.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("common"))))
 
     roots = components(near, "a", "b").join(nodes.select("node", "id"), "node")
