@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelake.llm import ngram_join
+from hirelake.llm import language, mixing, ngram_join, packing, secrets
 from hirelake.llm.tables import read
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a mixture with evened-out sources takes, how often, and in which of its blocks."""
+    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs).select("doc_id", "source", "mix.*")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of those, and all spans."""
+    found = read(spark, folder, "documents").select("doc_id", secrets.spans("text").alias("spans"))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    by_pattern = F.filter("spans", lambda x: x["kind"].isin(*secrets.PATTERN_KINDS))
+    return found.select("doc_id", *map(count, secrets.PATTERN_KINDS), F.sha2(written(by_pattern), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.near_duplicate_groups(read(spark, folder, "documents"), words=4, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the others are held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.identified(model, spark, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in training sequences of at most 4096, with a checksum of each piece."""
+    rows = packing.pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
