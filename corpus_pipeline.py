@@ -17,7 +17,7 @@ from hirelake.llm import language, mixing, ngram_join, packing, secrets
 from hirelake.llm.tables import bounded, read, stored
 from hirelake.session import checkpoint_root
 
-#: A byte of a document may cost so many bits at most. Random letters cost more, prose in a learned language about half.
+#: A byte of a document may cost so many bits at most. Prose in a learned language costs 2 to 3, another script over 10.
 MOST_BITS = 6.0
 
 

@@ -40,9 +40,10 @@ class Model:
 
 
 def train(rows: DataFrame, text: str = "text", language: str = "lang", pieces: int = 96, piece_chars: int = 340, most_languages: int = 64) -> Model:
-    """A model from at most ``pieces`` pieces of text per language, each from another place of another row.
+    """A model from at most ``pieces`` pieces of text per language, each from another place of another text.
 
-    Rows without language or text teach nothing. Beyond ``most_languages``
+    As many pieces again give a first model. A piece is left out if that one
+    finds another language in it, so a few wrong labels do no harm. Rows without language or text teach nothing. Beyond ``most_languages``
     languages, those with the most rows are learned.
     """
     rows = rows.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).where("language is not null and length(trim(text)) > 0")
@@ -50,10 +51,17 @@ def train(rows: DataFrame, text: str = "text", language: str = "lang", pieces: i
     drawn = rows.join(F.broadcast(names), "language").withColumn("draw", F.xxhash64("text"))
     place = F.pmod(F.shiftright("draw", 8), F.greatest(F.lit(1), F.length("text") - piece_chars)).cast("int") + 1
     drawn = drawn.select("language", "draw", F.substring("text", place, F.lit(piece_chars)).alias("piece"))
-    drawn = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw", "piece"))).where(F.col("rank") <= pieces)
+    drawn = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw", "piece"))).where(F.col("rank") <= 2 * pieces)
     samples: dict[str, list[str]] = {}
     for row in drawn.orderBy("language", "rank").collect():
-        samples.setdefault(row["language"], []).append(row["piece"])
+        if row["piece"] not in samples.setdefault(row["language"], []):
+            samples[row["language"]].append(row["piece"])
+    first = built({name: found[::2] for name, found in samples.items()})
+    for k, (name, found) in enumerate(sorted(samples.items())):
+        tried = found[1::2]
+        data = [np.frombuffer(x.encode(), np.uint8) for x in tried]
+        cost = parsed(first, np.concatenate([np.zeros(0, np.uint8), *data]), np.cumsum([0, *map(len, data)])) * first.phrase_bits
+        samples[name] = [x for x, row in zip(tried, cost, strict=True) if row[k] == row.min()] or found
     return built(samples)
 
 
@@ -135,7 +143,8 @@ def parsed(model: Model, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def identified(model: Model, spark, text: str | Column) -> Column:
-    """A struct for each text: ``lang``, ``score`` (0 to 1: how far the runner-up is behind) and ``bits`` (cost of a byte).
+    """A struct for each text: ``lang``, ``score`` (0 to 1: how far the runner-up is behind) and ``bits`` (cost of a
+    byte, without the last phrase of each stretch).
 
     ``und`` with score 0 for a null, a text without letters, and where no
     language was learned. On a tie the first name in order wins.
@@ -153,13 +162,15 @@ def identified(model: Model, spark, text: str | Column) -> Column:
                 letters[i] = any(c.isalpha() for c in data[ends[i] : ends[i + 1]].tobytes().decode())
             if not m.names:
                 letters[:] = False
-            cost = parsed(m, data, ends) * m.phrase_bits / np.maximum(np.diff(ends), 1)[:, None]
+            sizes = np.maximum(np.diff(ends), 1)
+            cost = parsed(m, data, ends) * m.phrase_bits / sizes[:, None]
             ranked = np.sort(cost, 1)
             best = ranked[:, 0] if m.names else np.zeros(len(letters))
             second = ranked[:, 1] if len(m.names) > 1 else 2 * best
             names += [m.names[i] if known else UNKNOWN for i, known in zip(cost.argmin(1) if m.names else letters, letters, strict=True)]
             scores.append(np.where(letters, 1 - best / np.maximum(second, 1e-9), 0))
-            bits.append(np.where(letters, best, 0))
+            last = m.phrase_bits[cost.argmin(1)] * -(-sizes // STRETCH) / sizes if m.names else 0
+            bits.append(np.where(letters, best - last, 0))
         flat = lambda x: np.concatenate([np.zeros(0), *x])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(flat(scores)), pa.array(flat(bits))], ["lang", "score", "bits"])
 
