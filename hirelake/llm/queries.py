@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import language, mixing, ngram_join, packing, secrets
+from hirelake.llm import language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, url_filter, warc
 from hirelake.llm.tables import read
+from hirelake.session import checkpoint_root
+
+#: The crawl's rules for hosts and paths.
+URL_RULES = (
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +28,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(docs).select("doc_id", "source", "mix.*")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document, with the share of the notice's wording that is there."""
+    return read(spark, folder, "documents").select("doc_id", licenses.notices("text").alias("notices"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return read(spark, folder, "pages").select("page_id", url_filter.judged("url", URL_RULES).alias("found")).select("page_id", "found.*")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of those, and all spans."""
     found = read(spark, folder, "documents").select("doc_id", secrets.spans("text").alias("spans"))
@@ -26,6 +47,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, secrets.PATTERN_KINDS), F.sha2(written(by_pattern), 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, from archives written to the session's shared folder and read back."""
+    pages = read(spark, folder, "pages")
+    root = checkpoint_root(spark)
+    files = warc.write(pages, f"{root if ':' in root else f'file://{root}'}/archives-{uuid.uuid4()}")
+    kind = pages.schema["page_id"].dataType
+    return warc.read(files).select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.near_duplicate_groups(read(spark, folder, "documents"), words=4, percent=85)
@@ -44,3 +74,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 4096, with a checksum of each piece."""
     rows = packing.pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it is kept, by rules that its language and source set."""
+    return quality.judged(read(spark, folder, "documents").select("doc_id", "lang", "source", "text")).drop("lang", "source")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding by inner product."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), "vec_id % 20 = 0")
