@@ -142,7 +142,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     return stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long"))
 
 
-def _frequent(docs: DataFrame, words: int, at_once: int = 4_000_000, least: int = 4) -> np.ndarray:
+def _frequent(docs: DataFrame, words: int, at_once: int = 2_000_000, least: int = 4) -> np.ndarray:
     """The n-grams that are common in some stretch of the corpus, the most frequent ones if there are over FREQUENT; sorted."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

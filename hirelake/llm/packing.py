@@ -26,7 +26,7 @@ from hirelake.llm import text_bytes
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
 #: Tokens that wait for a window at most before they are packed, and distinct words that a worker remembers.
-POOL_TOKENS, WORDS = 1 << 20, 1_000_000
+POOL_TOKENS, WORDS = 1 << 19, 400_000
 
 
 class WordTokenizer:
@@ -37,28 +37,24 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(WORDS + 1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        first = len(self.known)
-        ends = self.ends[first] + np.cumsum([len(x) for x in found])
-        if first + len(words) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(len(words) + WORDS, np.int64)])
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(int(ends[-1]), np.uint32)])
-        self.ids[self.ends[first] : ends[-1]] = [i for x in found for i in x]
-        self.ends[first + 1 : first + 1 + len(words)] = ends
-        self.known.update(zip(words, range(first, first + len(words)), strict=True))
+        for start in range(0, len(words), 5000):
+            some, first = words[start : start + 5000], len(self.known)
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ends = self.ends[first] + np.cumsum([len(x) for x in found])
+            if first + len(some) >= len(self.ends):
+                self.ends = np.concatenate([self.ends, np.zeros(WORDS, np.int64)])
+            if ends[-1] > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(int(ends[-1]), np.uint32)])
+            self.ids[self.ends[first] : ends[-1]] = [i for x in found for i in x]
+            self.ends[first + 1 : first + 1 + len(some)] = ends
+            self.known.update(zip(some, range(first, first + len(some)), strict=True))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > WORDS:
-            self._forget()
         split = [_plain(x).replace("\n", " ").split(" ") for x in texts]
         words = [w for x in split for w in x]
         if new := list(dict.fromkeys(w for w in words if w not in self.known)):
@@ -67,6 +63,9 @@ class WordTokenizer:
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.ends[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        if len(self.known) > WORDS:  # full: the words of these texts are not kept
+            for word in new:
+                del self.known[word]
         cuts = np.concatenate([[0], ends])[np.cumsum([len(x) for x in split])[:-1]] if texts else []
         return np.split(ids, cuts)
 

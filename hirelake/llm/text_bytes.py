@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -67,7 +67,7 @@ def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, stops, np.searchsorted(starts, ends, "left")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash's base, and of its inverse."""
     both = np.full((2, count), [[_BASE], [_INVERSE]])
@@ -78,7 +78,7 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A hash of each word: a polynomial in its bytes, from running sums over all of them."""
-    power, back = _powers(1 << max(12, len(data).bit_length()))
+    power, back = (_powers if len(data) <= SLICE_BYTES else _powers.__wrapped__)(max(len(data), SLICE_BYTES) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[data] * power[: len(data)], dtype=np.uint64)])
     return mixed((sums[stops] - sums[starts]) * back[starts] + (stops - starts).astype(np.uint64))
 
