@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import language, mixing, ngram_join, packing, secrets
-from hirelake.llm.tables import bounded, read, stored
+from hirelake.llm.tables import bounded, read, stored, with_small_batches
 from hirelake.session import checkpoint_root
 
 #: A byte of a document may cost so many bits at most. Prose in a learned language costs 2 to 3, another script over 10.
@@ -23,6 +23,7 @@ MOST_BITS = 6.0
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rejects documents without letters and those that no learned language explains; writes the language found to ``lang``."""
+    with_small_batches(spark)
     model = language.train(docs)
     found = docs.withColumn("_found", language.identified(model, spark, "text"))
     found = found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.bits") <= MOST_BITS))
@@ -31,6 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    with_small_batches(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = stored(ngram_join.near_duplicate_groups(keyed, id_column="_key"))
     gone = stored(groups.where("_key != component_id").select("_key").distinct())
@@ -43,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Writes ``[secret]`` over the secrets in each text."""
+    with_small_batches(spark)
     clean = docs.withColumn("text", secrets.redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the tokens of all documents into sequences of at most 4096."""
+    with_small_batches(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -26,7 +26,7 @@ from hirelake.llm import text_bytes
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
 #: Tokens that wait for a window at most before they are packed, and distinct words that a worker remembers.
-POOL_TOKENS, WORDS = 1 << 19, 400_000
+POOL_TOKENS, WORDS = 1 << 19, 300_000
 
 
 class WordTokenizer:

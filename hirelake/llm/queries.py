@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, url_filter, warc
-from hirelake.llm.tables import read
+from hirelake.llm.tables import read, with_small_batches
 from hirelake.session import checkpoint_root
 
 #: The crawl's rules for hosts and paths.
@@ -24,23 +24,23 @@ URL_RULES = (
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a mixture with evened-out sources takes, how often, and in which of its blocks."""
-    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    docs = read(with_small_batches(spark), folder, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs).select("doc_id", "source", "mix.*")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices of every document, with the share of the notice's wording that is there."""
-    return read(spark, folder, "documents").select("doc_id", licenses.notices("text").alias("notices"))
+    return read(with_small_batches(spark), folder, "documents").select("doc_id", licenses.notices("text").alias("notices"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    return read(spark, folder, "pages").select("page_id", url_filter.judged("url", URL_RULES).alias("found")).select("page_id", "found.*")
+    return read(with_small_batches(spark), folder, "pages").select("page_id", url_filter.judged("url", URL_RULES).alias("found")).select("page_id", "found.*")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of those, and all spans."""
-    found = read(spark, folder, "documents").select("doc_id", secrets.spans("text").alias("spans"))
+    found = read(with_small_batches(spark), folder, "documents").select("doc_id", secrets.spans("text").alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     by_pattern = F.filter("spans", lambda x: x["kind"].isin(*secrets.PATTERN_KINDS))
@@ -49,7 +49,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, from archives written to the session's shared folder and read back."""
-    pages = read(spark, folder, "pages")
+    pages = read(with_small_batches(spark), folder, "pages")
     root = checkpoint_root(spark)
     files = warc.write(pages, f"{root if ':' in root else f'file://{root}'}/archives-{uuid.uuid4()}")
     kind = pages.schema["page_id"].dataType
@@ -58,12 +58,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return ngram_join.near_duplicate_groups(read(spark, folder, "documents"), words=4, percent=85)
+    return ngram_join.near_duplicate_groups(read(with_small_batches(spark), folder, "documents"), words=4, percent=85)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones; the others are held out."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = read(with_small_batches(spark), folder, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.identified(model, spark, "text").alias("found"))
@@ -72,13 +72,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 4096, with a checksum of each piece."""
-    rows = packing.pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = packing.pack(read(with_small_batches(spark), folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it is kept, by rules that its language and source set."""
-    return quality.judged(read(spark, folder, "documents").select("doc_id", "lang", "source", "text")).drop("lang", "source")
+    return quality.judged(read(with_small_batches(spark), folder, "documents").select("doc_id", "lang", "source", "text")).drop("lang", "source")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

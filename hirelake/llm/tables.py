@@ -11,6 +11,16 @@ from hirelake.session import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 
+#: Rows that Spark hands to Python at once. Texts can be long, and a worker holds a batch as a whole.
+BATCH_ROWS = 1000
+
+
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """The session, set to hand its Python workers batches of BATCH_ROWS rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return spark
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
