@@ -174,4 +174,4 @@ def identified(model: Model, spark, text: str | Column) -> Column:
         flat = lambda x: np.concatenate([np.zeros(0), *x])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(flat(scores)), pa.array(flat(bits))], ["lang", "score", "bits"])
 
-    return identify(text)
+    return identify.asNondeterministic()(text)  # so that Spark runs it once, however often its fields are used

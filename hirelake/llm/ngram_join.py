@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm import text_bytes
@@ -84,14 +84,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     stars = stars.groupBy("node", "n").agg(F.max(F.struct("common", "hub")).alias("best"))
     near = similar(stars.select(F.col("best.hub").alias("a"), F.col("node").alias("b")))
 
-    joined = shared.select("gram", "node", "n", "at").join(components(near, "a", "b"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hub_of = near.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    joined = shared.join(hub_of, "node", "left").select("gram", "node", "n", "at", F.coalesce("root", "node").alias("root"))
+    joined = joined.withColumn("before", F.lag("gram").over(Window.partitionBy("node").orderBy("at")))
     apart = joined.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     joined = stored(joined.join(apart, "gram"))
-    left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "root"))) for side in "ab")
+    left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "root", "before"))) for side in "ab")
     # From a common n-gram on, both sets must still have as many members as the pair needs in common.
     bound = f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
-    product = left.join(right, "gram").where(f"node_a < node_b and root_a != root_b and {bound}")
-    near = near.unionByName(similar(product.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("common"))))
+    # Two sets that also have the n-gram before in common have met there.
+    product = left.join(right, "gram").where(f"node_a < node_b and root_a != root_b and coalesce(before_a != before_b, true) and {bound}")
+    near = near.unionByName(similar(product.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()))
 
     roots = components(near, "a", "b").join(nodes.select("node", "id"), "node")
     named = roots.join(roots.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
