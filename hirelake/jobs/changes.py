@@ -2,14 +2,12 @@
 
 ``application_changes_merge`` replaces the stored applications table with
 the merged state. ``incremental_mart_refresh`` keeps a stored mart current
-by recomputing only the applications a new batch of changes touches: the
-application state and the mart are keyed tables partitioned by applied
-month, and only the touched months are rewritten.
+by writing only the months that differ from what the tables now give: the
+application state and the mart are keyed tables partitioned by applied month.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ from hirelake.sources.store import TableStore
 APPLICATIONS_LAYER, APPLICATIONS_NAME = "staging", "applications_current"
 STATE_ORDER = ["__is_change", "changed_at", "change_id"]
 STATE_COLUMNS = ["app_id", *STATE_ORDER, "deleted", *CHANGE_IMAGE_COLUMNS]
-PROGRESS_SCHEMA = "applied_through bigint"
 
 
 def application_changes_merge(spark: SparkSession, tables_dir: str,
@@ -73,7 +70,7 @@ def application_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "app_id", bucket_by=applied_month())
 
 
-def merge_into_state(state: KeyedTable, changes: DataFrame) -> DataFrame:
+def merge_into_state(state: KeyedTable, changes: DataFrame) -> list[int]:
     """Upsert changes into a keyed application state; returns the touched buckets.
 
     A change goes to the bucket of its image; a delete, which has no image,
@@ -112,15 +109,6 @@ class IncrementalMart:
         self.root = root.rstrip("/")
         self.state = application_table(spark, f"{self.root}/application_state")
         self.mart = application_table(spark, f"{self.root}/mart")
-        self.progress_path = f"{self.root}/progress"
-
-    def applied_through(self) -> int | None:
-        try:
-            row = (self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-                   .agg(F.max("applied_through").alias("m")).first())
-        except AnalysisException:
-            return None
-        return None if row is None else row["m"]
 
     def initialise(self, models: Models) -> None:
         """Full build from the landed tables, before any change is applied."""
@@ -130,31 +118,29 @@ class IncrementalMart:
             apps, models["stg_candidates"], models["stg_interviews"]))
 
     def apply(self, models: Models, changes: DataFrame) -> None:
-        """Apply the changes with change_id above the recorded progress."""
-        mark = self.applied_through()
-        new = change_plans.distinct_changes(changes)
-        if mark is not None:
-            new = new.where(F.col("change_id") > mark)
-        top = new.agg(F.max("change_id").alias("m")).first()["m"]
-        if top is None:
-            return
-        buckets = merge_into_state(self.state, new)
-        touched_apps = new.select("app_id").distinct()
-        apps = visible_applications(
-            self.state.rows_in(buckets).join(touched_apps, "app_id", "left_semi"))
-        interviews = models["stg_interviews"].join(touched_apps, "app_id", "left_semi")
-        fresh = self.mart.with_bucket(
-            mart_plans.dm_hiring_process(apps, models["stg_candidates"], interviews))
-        # Months where the mart still holds a changed application: after a stop
-        # between the state and the mart writes, the state no longer says where
-        # a moved application used to be, but the mart does.
-        mart_buckets = self.mart.bucket_list(
-            self.mart.key_index().join(touched_apps, "app_id", "left_semi").select(BUCKET)
-            .unionByName(buckets))
-        kept = self.mart.rows_in(mart_buckets).join(touched_apps, "app_id", "left_anti")
-        self.mart.replace_buckets(kept.unionByName(fresh.select(*kept.columns)), mart_buckets)
-        (self.spark.createDataFrame([(int(top),)], PROGRESS_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.progress_path))
+        """Bring state and mart up to date with the changes, interviews and candidates as they are now.
+
+        A change counts if it outranks what the state holds of its application,
+        whatever its change_id and whenever it arrived. The mart's rows are then
+        compared with what the tables give, and only months with a difference are
+        written. That also repairs a run that stopped between the two writes.
+        """
+        rank = lambda: F.struct("changed_at", "change_id")
+        held = self.state.read().where("__is_change = 1").select("app_id", rank().alias("__held"))
+        new = (change_plans.distinct_changes(changes).join(held, "app_id", "left")
+               .where(F.col("__held").isNull() | (rank() > F.col("__held"))).drop("__held"))
+        if not new.isEmpty():
+            merge_into_state(self.state, new)
+        fresh = mart_plans.dm_hiring_process(
+            visible_applications(self.state.read()), models["stg_candidates"], models["stg_interviews"])
+        fresh = self.mart.with_bucket(fresh)
+        stored = self.mart.read_rows().select(*fresh.columns)
+        count = lambda df, n: df.withColumn("__n", F.lit(n))
+        differing = (count(fresh, 1).unionByName(count(stored, -1)).groupBy(*fresh.columns)
+                     .agg(F.sum("__n").alias("__n")).where("__n != 0"))
+        months = self.mart.bucket_list(differing)
+        if months:
+            self.mart.replace_buckets(fresh.where(F.col(BUCKET).isin(months)), months)
 
     def read(self) -> DataFrame:
         return self.mart.read()

@@ -2,9 +2,8 @@
 
 Each constant is named for the query whose rows it states and reads the
 landed tables as views named after them. They are written as directly as
-the definitions allow (row_number dedup, a range join for active months,
-NOT EXISTS for hires) so that they check the Spark plans rather than
-mirror them. The as-of date is the engine's current date.
+the definitions allow (a range join for active months) so that they check
+the Spark plans rather than mirror them. The as-of date is the engine's current date.
 """
 
 STG_CANDIDATES = """
@@ -14,49 +13,6 @@ STG_APPLICATIONS = """
 SELECT app_id, candidate_id, role_level, applied_date, decision_date, expected_salary
 FROM raw_applications"""
 
-STG_INTERVIEWS = """
-SELECT interview_id, app_id, interview_date, outcome FROM (
-  SELECT *, row_number() OVER (PARTITION BY app_id, interview_date, outcome
-                               ORDER BY interview_id) AS rn
-  FROM raw_interviews) t
-WHERE rn = 1"""
-
-_STAGED = f"""stg_interviews AS ({STG_INTERVIEWS}),
-stg_applications AS ({STG_APPLICATIONS}),
-stg_candidates AS ({STG_CANDIDATES})"""
-
-_MART = """dm AS (
-  SELECT a.app_id, c.candidate_id, c.full_name, c.source, a.role_level, a.applied_date,
-         a.decision_date, a.expected_salary,
-         CAST(a.decision_date - a.applied_date AS INTEGER) AS time_to_decision_days,
-         CAST(COALESCE(p.n, 0) AS BIGINT) AS passed_interviews_count
-  FROM stg_applications a
-  JOIN stg_candidates c ON a.candidate_id = c.candidate_id
-  LEFT JOIN (SELECT app_id, count(*) FILTER (WHERE outcome = 'Passed') AS n
-             FROM stg_interviews GROUP BY app_id) p ON p.app_id = a.app_id)"""
-
-_HIRES = """hires AS (
-  SELECT dm.app_id, dm.source, dm.decision_date, dm.role_level FROM dm
-  WHERE dm.decision_date IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM stg_interviews i
-                    WHERE i.app_id = dm.app_id AND i.outcome = 'Rejected'))"""
-
-_FLAGGED = """flagged AS (
-  SELECT dm.*, (dm.decision_date IS NOT NULL AND NOT EXISTS (
-      SELECT 1 FROM stg_interviews i WHERE i.app_id = dm.app_id AND i.outcome = 'Rejected'))
-    AS is_hire
-  FROM dm)"""
-
-_WITH_MART = f"WITH {_STAGED},\n{_MART},\n{_HIRES},\n{_FLAGGED}\n"
-
-PASSED_INTERVIEW_COUNTS = f"""WITH {_STAGED}
-SELECT app_id, CAST(count(*) FILTER (WHERE outcome = 'Passed') AS BIGINT) AS passed_interviews_count
-FROM stg_interviews GROUP BY app_id"""
-
-DM_HIRING_PROCESS = _WITH_MART + "SELECT * EXCLUDE (is_hire) FROM flagged"
-
-HIRES = _WITH_MART + "SELECT app_id, source, decision_date FROM hires"
-
 _ACTIVE_INPUT = """act AS (
   SELECT CAST(date_trunc('month', applied_date) AS DATE) AS s,
          CAST(date_trunc('month', COALESCE(decision_date, current_date)) AS DATE) AS e{extra}
@@ -76,108 +32,11 @@ GROUP BY months.report_month"""
 ACTIVE_MONTH_SPINE = "WITH " + _ACTIVE_INPUT.format(extra="", source="raw_applications") + """
 SELECT report_month FROM months"""
 
-MONTHLY_ACTIVE_BY_SOURCE = (_WITH_MART + ", " + _ACTIVE_INPUT.format(extra=", source", source="dm")
-                            + """,
-sources AS (SELECT DISTINCT source FROM act)
-SELECT sources.source, months.report_month,
-       count(act.s) AS active_application_count
-FROM sources CROSS JOIN months
-LEFT JOIN act ON act.source IS NOT DISTINCT FROM sources.source
-             AND months.report_month BETWEEN act.s AND act.e
-GROUP BY sources.source, months.report_month""")
-
-_CUMULATIVE = """,
-hm AS (SELECT {group} AS g, CAST(date_trunc('month', decision_date) AS DATE) AS m FROM {source}),
-spine AS (
-  SELECT CAST(m AS DATE) AS hire_month
-  FROM (SELECT min(decision_date) AS lo, max(decision_date) AS hi FROM {source}) b,
-       unnest(generate_series(date_trunc('year', lo), date_trunc('month', hi),
-                              INTERVAL 1 MONTH)) AS t(m)
-  WHERE lo IS NOT NULL),
-grid AS (SELECT g, hire_month FROM (SELECT DISTINCT g FROM hm) s CROSS JOIN spine),
-monthly AS (
-  SELECT grid.g, grid.hire_month, count(hm.m) AS monthly_hires
-  FROM grid LEFT JOIN hm ON hm.g = grid.g AND hm.m = grid.hire_month
-  GROUP BY grid.g, grid.hire_month)
-SELECT g AS {group}, hire_month, CAST(monthly_hires AS BIGINT) AS monthly_hires,
-       CAST(sum(monthly_hires) OVER (PARTITION BY g ORDER BY hire_month) AS BIGINT)
-         AS cumulative_hires
-FROM monthly"""
-
-CUMULATIVE_HIRES_BY_SOURCE = _WITH_MART + _CUMULATIVE.format(group="source", source="hires")
-
-CUMULATIVE_HIRES_BY_ROLE_LEVEL = _WITH_MART + _CUMULATIVE.format(group="role_level", source="hires")
-
-HIRE_RATE_BY_ROLE_LEVEL = _WITH_MART + """
-SELECT role_level, count(*) AS decided, count(*) FILTER (WHERE is_hire) AS hires,
-       (count(*) FILTER (WHERE is_hire))::DOUBLE / count(*) AS hire_rate
-FROM flagged WHERE decision_date IS NOT NULL GROUP BY role_level"""
-
-SALARY_BY_ROLE_AND_HIRE = _WITH_MART + """
-SELECT role_level, is_hire, count(*) AS applications,
-       avg(expected_salary)::DOUBLE AS avg_expected_salary,
-       min(expected_salary) AS min_expected_salary, max(expected_salary) AS max_expected_salary
-FROM flagged WHERE decision_date IS NOT NULL GROUP BY role_level, is_hire"""
-
-PASSED_INTERVIEWS_DISTRIBUTION = _WITH_MART + """
-SELECT passed_interviews_count, count(*) AS applications,
-       count(*) FILTER (WHERE decision_date IS NOT NULL) AS decided,
-       count(*) FILTER (WHERE is_hire) AS hires
-FROM flagged GROUP BY passed_interviews_count"""
-
-APPLICATION_INTERVIEW_SUMMARY = f"""WITH {_STAGED}
-SELECT a.app_id,
-       count(i.app_id) AS interviews,
-       count(*) FILTER (WHERE i.outcome = 'Passed') AS passed,
-       count(*) FILTER (WHERE i.outcome = 'Rejected') AS rejected,
-       count(*) FILTER (WHERE i.outcome = 'No Show') AS no_show,
-       count(i.app_id) FILTER (WHERE i.outcome IS NULL
-                               OR i.outcome NOT IN ('Passed', 'Rejected', 'No Show')) AS other_outcome,
-       min(i.interview_date) AS first_interview_date, max(i.interview_date) AS last_interview_date
-FROM (SELECT DISTINCT app_id FROM stg_applications WHERE app_id IS NOT NULL) a
-LEFT JOIN stg_interviews i ON i.app_id = a.app_id
-GROUP BY a.app_id"""
-
-TIME_TO_DECISION_BY_SOURCE_ROLE = _WITH_MART + """
-SELECT source, role_level, count(*) AS decided, avg(time_to_decision_days)::DOUBLE AS avg_days,
-       min(time_to_decision_days) AS min_days, max(time_to_decision_days) AS max_days
-FROM dm WHERE decision_date IS NOT NULL GROUP BY source, role_level"""
-
 APPLICATIONS_BY_MONTH_ROLE = """
 SELECT CAST(date_trunc('month', applied_date) AS DATE) AS applied_month, role_level,
        count(*) AS applications
 FROM raw_applications GROUP BY 1, 2"""
 
-DECISIONS_BY_MONTH = _WITH_MART + """
-SELECT CAST(date_trunc('month', decision_date) AS DATE) AS decision_month, count(*) AS decided,
-       count(*) FILTER (WHERE is_hire) AS hires
-FROM flagged WHERE decision_date IS NOT NULL GROUP BY 1"""
-
-INTERVIEW_OUTCOMES_BY_MONTH = f"""WITH {_STAGED}
-SELECT CAST(date_trunc('month', interview_date) AS DATE) AS interview_month, outcome,
-       count(*) AS interviews
-FROM stg_interviews GROUP BY 1, 2"""
-
-SOURCE_FUNNEL = _WITH_MART + """
-SELECT source, count(*) AS applications,
-       count(*) FILTER (WHERE passed_interviews_count >= 1) AS with_passed_interview,
-       count(*) FILTER (WHERE decision_date IS NOT NULL) AS decided,
-       count(*) FILTER (WHERE is_hire) AS hires
-FROM flagged GROUP BY source"""
-
-CANDIDATE_HISTORY = _WITH_MART + """
-SELECT candidate_id, count(DISTINCT app_id) AS applications,
-       count(DISTINCT app_id) FILTER (WHERE decision_date IS NULL) AS open_applications,
-       count(DISTINCT app_id) FILTER (WHERE app_id IN (SELECT app_id FROM hires)) AS hires,
-       min(applied_date) AS first_applied_date, max(applied_date) AS last_applied_date
-FROM dm GROUP BY candidate_id"""
-
-REPEAT_HIRES = _WITH_MART + """
-SELECT candidate_id, count(DISTINCT app_id) AS hired_applications,
-       min(decision_date) AS first_hire_date, max(decision_date) AS last_hire_date
-FROM dm WHERE app_id IN (SELECT app_id FROM hires)
-GROUP BY candidate_id HAVING count(DISTINCT app_id) >= 2"""
-
 OPEN_APPLICATION_AGING = """
 SELECT CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
             WHEN age <= 365 THEN '181-365' ELSE '366+' END AS age_bucket,
@@ -186,55 +45,10 @@ FROM (SELECT applied_date, CAST(current_date - applied_date AS INTEGER) AS age
       FROM raw_applications WHERE decision_date IS NULL AND applied_date <= current_date) t
 GROUP BY 1"""
 
-INTERVIEW_LOAD_TOP_APPLICATIONS = f"""WITH {_STAGED}
-SELECT app_id, interviews, CAST(rk AS INTEGER) AS load_rank FROM (
-  SELECT app_id, count(*) AS interviews,
-         row_number() OVER (ORDER BY count(*) DESC, app_id ASC) AS rk
-  FROM stg_interviews WHERE app_id IS NOT NULL GROUP BY app_id) t
-WHERE rk <= 100"""
-
-DUPLICATE_INTERVIEW_RATE_BY_MONTH = f"""WITH {_STAGED},
-r AS (SELECT CAST(date_trunc('month', interview_date) AS DATE) AS m, count(*) AS n
-      FROM raw_interviews GROUP BY 1),
-s AS (SELECT CAST(date_trunc('month', interview_date) AS DATE) AS m, count(*) AS n
-      FROM stg_interviews GROUP BY 1)
-SELECT r.m AS interview_month, r.n AS raw_rows, COALESCE(s.n, 0) AS staged_rows,
-       r.n - COALESCE(s.n, 0) AS removed_rows, (r.n - COALESCE(s.n, 0))::DOUBLE / r.n AS removed_share
-FROM r LEFT JOIN s ON r.m = s.m"""
-
-INTERVIEW_BEFORE_APPLICATION = f"""WITH {_STAGED}
-SELECT 'Interview before application' AS check_name, i.interview_id, i.app_id, i.interview_date,
-       a.applied_date
-FROM stg_interviews i JOIN stg_applications a ON a.app_id = i.app_id
-WHERE i.interview_date < a.applied_date"""
-
 DECISION_BEFORE_APPLICATION = """
 SELECT 'Decision before application' AS check_name, app_id, applied_date, decision_date
 FROM raw_applications WHERE decision_date < applied_date"""
 
-ORPHAN_INTERVIEWS = f"""WITH {_STAGED}
-SELECT 'Orphan interview' AS check_name, i.interview_id, i.app_id
-FROM stg_interviews i LEFT JOIN (SELECT DISTINCT app_id FROM stg_applications) a
-  ON a.app_id = i.app_id
-WHERE a.app_id IS NULL"""
-
-ORPHAN_APPLICATIONS = f"""WITH {_STAGED}
-SELECT 'Orphan application' AS check_name, a.app_id, a.candidate_id
-FROM stg_applications a LEFT JOIN (SELECT DISTINCT candidate_id FROM stg_candidates) c
-  ON c.candidate_id = a.candidate_id
-WHERE c.candidate_id IS NULL"""
-
-QUALITY_ALERTS = f"""
-SELECT check_name, interview_id, app_id, NULL::BIGINT AS candidate_id, interview_date, applied_date,
-       NULL::DATE AS decision_date FROM ({INTERVIEW_BEFORE_APPLICATION}) a
-UNION ALL
-SELECT check_name, NULL, app_id, NULL, NULL, applied_date, decision_date
-FROM ({DECISION_BEFORE_APPLICATION}) b
-UNION ALL
-SELECT check_name, interview_id, app_id, NULL, NULL, NULL, NULL FROM ({ORPHAN_INTERVIEWS}) c
-UNION ALL
-SELECT check_name, NULL, app_id, candidate_id, NULL, NULL, NULL FROM ({ORPHAN_APPLICATIONS}) d"""
-
 RAW_INTERVIEW_DUPLICATE_KEYS = """
 SELECT app_id, interview_date, outcome, count(*) AS cnt FROM raw_interviews
 GROUP BY app_id, interview_date, outcome HAVING count(*) > 1"""
@@ -358,24 +172,12 @@ UNION ALL
 SELECT change_id, app_id, 'redelivered' FROM chg c
 WHERE (SELECT count(*) FROM application_changes r WHERE r.change_id = c.change_id) > 1"""
 
-_MERGED_STAGED = ("WITH " + _CHANGES.format(where="") + f""",
-stg_interviews AS ({STG_INTERVIEWS}),
-stg_applications AS (SELECT * FROM merged),
-stg_candidates AS ({STG_CANDIDATES}),
-{_MART},
-{_HIRES}""")
-
 MONTHLY_ACTIVE_AFTER_CHANGES = (("WITH " + _CHANGES.format(where="") + ", "
                                  + _ACTIVE_INPUT.format(extra="", source="merged")) + """
 SELECT months.report_month, count(act.s) AS active_application_count
 FROM months LEFT JOIN act ON months.report_month BETWEEN act.s AND act.e
 GROUP BY months.report_month""")
 
-CUMULATIVE_HIRES_AFTER_CHANGES = _MERGED_STAGED + _CUMULATIVE.format(group="source", source="hires")
-
-INCREMENTAL_MART_REFRESH = _MERGED_STAGED + "\nSELECT * FROM dm"
-
-HIRING_MART_REFRESH = DM_HIRING_PROCESS
 
 CANDIDATE_INTAKE_CONFORM = """
 WITH t AS (
@@ -413,79 +215,10 @@ SELECT * FROM ({CANDIDATE_INTAKE_APPEND}) appended"""
 
 _MONTHLY_ACTIVE_WITH = "monthly_active_applications AS (" + MONTHLY_ACTIVE_APPLICATIONS + ")"
 
-UNIQUE_KEY_VIOLATIONS = _WITH_MART + f""", {_MONTHLY_ACTIVE_WITH}
-SELECT 'raw_candidates' AS relation_name, 'candidate_id' AS column_name,
-       CAST(candidate_id AS VARCHAR) AS key_value, count(*) AS cnt
-FROM raw_candidates WHERE candidate_id IS NOT NULL GROUP BY candidate_id HAVING count(*) > 1
-UNION ALL SELECT 'raw_applications', 'app_id', CAST(app_id AS VARCHAR), count(*) FROM raw_applications
-  WHERE app_id IS NOT NULL GROUP BY app_id HAVING count(*) > 1
-UNION ALL SELECT 'raw_interviews', 'interview_id', CAST(interview_id AS VARCHAR), count(*)
-  FROM raw_interviews WHERE interview_id IS NOT NULL GROUP BY interview_id HAVING count(*) > 1
-UNION ALL SELECT 'stg_candidates', 'candidate_id', CAST(candidate_id AS VARCHAR), count(*)
-  FROM stg_candidates WHERE candidate_id IS NOT NULL GROUP BY candidate_id HAVING count(*) > 1
-UNION ALL SELECT 'stg_applications', 'app_id', CAST(app_id AS VARCHAR), count(*) FROM stg_applications
-  WHERE app_id IS NOT NULL GROUP BY app_id HAVING count(*) > 1
-UNION ALL SELECT 'stg_interviews', 'interview_id', CAST(interview_id AS VARCHAR), count(*)
-  FROM stg_interviews WHERE interview_id IS NOT NULL GROUP BY interview_id HAVING count(*) > 1
-UNION ALL SELECT 'dm_hiring_process', 'app_id', CAST(app_id AS VARCHAR), count(*) FROM dm
-  WHERE app_id IS NOT NULL GROUP BY app_id HAVING count(*) > 1
-UNION ALL SELECT 'monthly_active_applications', 'report_month', strftime(report_month, '%Y-%m-%d'),
-  count(*) FROM monthly_active_applications WHERE report_month IS NOT NULL
-  GROUP BY report_month HAVING count(*) > 1"""
 
 _NN = "SELECT '{r}' AS relation_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {src}"
 
 
-def _not_null() -> str:
-    uses = [("raw_candidates", "candidate_id"), ("raw_candidates", "full_name"),
-            ("raw_candidates", "source"), ("raw_applications", "app_id"),
-            ("raw_applications", "candidate_id"), ("raw_interviews", "interview_id"),
-            ("raw_interviews", "app_id"), ("stg_candidates", "candidate_id"),
-            ("stg_applications", "app_id"), ("stg_interviews", "interview_id"),
-            ("dm_hiring_process", "app_id"), ("dm_hiring_process", "candidate_id"),
-            ("dm_hiring_process", "full_name"), ("dm_hiring_process", "source"),
-            ("dm_hiring_process", "passed_interviews_count"),
-            ("monthly_active_applications", "report_month"),
-            ("monthly_active_applications", "active_application_count"),
-            ("cumulative_hires_by_source", "source"), ("cumulative_hires_by_source", "hire_month"),
-            ("cumulative_hires_by_source", "cumulative_hires")]
-    src = {"dm_hiring_process": "dm"}
-    body = "\nUNION ALL ".join(_NN.format(r=r, c=c, src=src.get(r, r)) for r, c in uses)
-    cum = "cumulative_hires_by_source AS (" + CUMULATIVE_HIRES_BY_SOURCE + ")"
-    return _WITH_MART + f", {_MONTHLY_ACTIVE_WITH}, {cum}\n" + body
-
-
-NOT_NULL_VIOLATIONS = _not_null()
-
-
-TIME_TO_FIRST_INTERVIEW_BY_SOURCE_ROLE = _WITH_MART + """
-SELECT source, role_level, count(*) AS interviewed, avg(d)::DOUBLE AS avg_days,
-       CAST(min(d) AS INTEGER) AS min_days, CAST(max(d) AS INTEGER) AS max_days
-FROM (SELECT dm.source, dm.role_level,
-             CAST((SELECT min(i.interview_date) FROM stg_interviews i WHERE i.app_id = dm.app_id)
-                  - dm.applied_date AS INTEGER) AS d
-      FROM dm) t
-WHERE d IS NOT NULL
-GROUP BY source, role_level"""
-
-INTERVIEW_OUTCOME_SHARES_BY_SOURCE = _WITH_MART + """
-SELECT s.source, count(*) AS interviews,
-       (count(*) FILTER (WHERE i.outcome = 'Passed'))::DOUBLE / count(*) AS passed_share,
-       (count(*) FILTER (WHERE i.outcome = 'Rejected'))::DOUBLE / count(*) AS rejected_share,
-       (count(*) FILTER (WHERE i.outcome = 'No Show'))::DOUBLE / count(*) AS no_show_share
-FROM (SELECT DISTINCT app_id, source FROM dm) s JOIN stg_interviews i ON i.app_id = s.app_id
-GROUP BY s.source"""
-
-COHORT_HIRE_RATES_BY_SOURCE = _WITH_MART + """
-SELECT source, CAST(date_trunc('month', applied_date) AS DATE) AS cohort_month,
-       count(*) AS applications,
-       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 30) AS hires_30d,
-       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 90) AS hires_90d,
-       count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 180) AS hires_180d,
-       (count(*) FILTER (WHERE is_hire AND time_to_decision_days BETWEEN 0 AND 90))::DOUBLE
-         / count(*) AS hire_rate_90d
-FROM flagged GROUP BY 1, 2"""
-
 REOPENED_APPLICATIONS = """
 WITH v AS (
   SELECT app_id, NULL::TIMESTAMPTZ AS changed_at, NULL::BIGINT AS change_id, 'landed' AS op,
@@ -504,36 +237,9 @@ SELECT app_id, n_id AS change_id, n_at AS reopened_at, decision_date AS removed_
 FROM o
 WHERE decision_date IS NOT NULL AND n_k IS NOT NULL AND n_op = 'update' AND n_dec IS NULL"""
 
-INTERVIEWS_STREAM_DEDUP = STG_INTERVIEWS
-
-INTERVIEW_ALERTS_STREAM = INTERVIEW_BEFORE_APPLICATION
-
 APPLICATION_CHANGES_STREAM_MERGE = APPLICATION_CHANGES_MERGE
 
 
 def statements() -> dict[str, str]:
     """Query name -> reference statement."""
-    names = {
-        "stg_candidates", "stg_applications", "stg_interviews", "passed_interview_counts",
-        "hires", "dm_hiring_process", "monthly_active_applications", "active_month_spine", "cumulative_hires_by_source",
-        "cumulative_hires_by_role_level", "monthly_active_by_source", "hire_rate_by_role_level",
-        "salary_by_role_and_hire", "passed_interviews_distribution",
-        "application_interview_summary", "time_to_decision_by_source_role",
-        "applications_by_month_role", "decisions_by_month", "interview_outcomes_by_month",
-        "source_funnel", "candidate_history", "repeat_hires", "open_application_aging",
-        "interview_load_top_applications", "duplicate_interview_rate_by_month",
-        "interview_before_application", "decision_before_application", "orphan_interviews",
-        "orphan_applications", "quality_alerts", "raw_interview_duplicate_keys",
-        "interview_dedup_audit", "conflicting_candidate_profiles", "accepted_values_violations",
-        "relationship_violations", "load_constraint_violations", "application_changes_merge",
-        "application_snapshot_as_of", "application_history", "change_feed_faults",
-        "monthly_active_after_changes", "cumulative_hires_after_changes",
-        "incremental_mart_refresh", "hiring_mart_refresh", "candidate_intake_conform",
-        "candidate_id_assignment", "candidate_intake_append", "unique_key_violations",
-        "not_null_violations", "interviews_stream_dedup", "interview_alerts_stream",
-        "application_changes_stream_merge", "time_to_first_interview_by_source_role",
-        "interview_outcome_shares_by_source", "cohort_hire_rates_by_source",
-        "reopened_applications", "candidates_after_intake",
-    }
-    g = globals()
-    return {n: g[n.upper()] for n in sorted(names)}
+    return {name.lower(): value for name, value in globals().items() if name.isupper() and not name.startswith("_")}

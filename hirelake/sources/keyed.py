@@ -61,15 +61,9 @@ class KeyedTable:
         return (self.read_with_buckets().where(~F.col(MARKER))
                 .select(*self.keys, BUCKET))
 
-    def bucket_list(self, buckets: DataFrame) -> DataFrame:
-        """Materialise a set of buckets as a small literal DataFrame.
-
-        A bucket set has at most one row per partition of the table, so it is
-        collected; later steps then neither depend on the table's contents
-        nor re-read it, and the partitions can be pruned statically.
-        """
-        values = sorted({r[0] for r in buckets.select(BUCKET).distinct().collect()})
-        return self.spark.createDataFrame([(v,) for v in values], f"{BUCKET} int")
+    def bucket_list(self, buckets: DataFrame) -> list[int]:
+        """The distinct buckets of the rows: at most one for each partition of the table."""
+        return sorted(r[0] for r in buckets.select(BUCKET).distinct().collect())
 
     def exists(self) -> bool:
         """True once a full write has completed (its ready record exists)."""
@@ -81,8 +75,12 @@ class KeyedTable:
     def read_with_buckets(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def read_rows(self) -> DataFrame:
+        """The stored rows with their buckets."""
+        return self.read_with_buckets().where(~F.col(MARKER)).drop(MARKER)
+
     def read(self) -> DataFrame:
-        return self.read_with_buckets().where(~F.col(MARKER)).drop(BUCKET, MARKER)
+        return self.read_rows().drop(BUCKET)
 
     def _with_markers(self, rows: DataFrame, buckets: DataFrame) -> DataFrame:
         """Add one marker row per bucket, so a bucket left empty is still replaced."""
@@ -103,7 +101,7 @@ class KeyedTable:
             buckets = rows.select(BUCKET).unionByName(
                 self.spark.range(1).select(F.lit(-1).alias(BUCKET))).distinct()
         out = self._with_markers(rows, buckets).checkpoint(eager=True)
-        (out.repartition(BUCKET).write.mode("overwrite")
+        (out.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(self.path))
         (self.spark.createDataFrame([(True,)], "ready boolean").coalesce(1)
          .write.mode("append").parquet(self._ready))
@@ -112,19 +110,18 @@ class KeyedTable:
         """Distinct buckets of the given keys (columns named like the keys)."""
         return self.with_bucket(keys.select(*self.keys)).select(BUCKET).distinct()
 
-    def rows_in(self, buckets: DataFrame) -> DataFrame:
-        """Stored rows (with ``bucket``) of the given buckets; the semi-join prunes
-        other partitions."""
-        return (self.read_with_buckets().join(F.broadcast(buckets), BUCKET, "left_semi")
-                .where(~F.col(MARKER)).drop(MARKER))
+    def rows_in(self, buckets: list[int]) -> DataFrame:
+        """Stored rows (with ``bucket``) of the given buckets; other partitions are not read."""
+        return self.read_rows().where(F.col(BUCKET).isin(buckets))
 
-    def replace_buckets(self, contents: DataFrame, buckets: DataFrame) -> None:
+    def replace_buckets(self, contents: DataFrame, buckets: list[int]) -> None:
         """Replace every bucket in ``buckets`` by its rows in ``contents``.
 
         ``contents`` carries the ``bucket`` column; a listed bucket without
         rows in ``contents`` becomes empty.
         """
         checkpoint_root(self.spark)
-        out = self._with_markers(contents, buckets).checkpoint(eager=True)
-        (out.repartition(BUCKET).write.mode("overwrite")
+        listed = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+        out = self._with_markers(contents, listed).checkpoint(eager=True)
+        (out.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))

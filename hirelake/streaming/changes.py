@@ -44,9 +44,8 @@ class StreamedApplications:
         changed = batch.select("app_id").distinct()
         # Also the months where the table still holds a changed application, in
         # case a replayed batch finds the state already moved.
-        table_buckets = self.table.bucket_list(
-            self.table.key_index().join(changed, "app_id", "left_semi").select(BUCKET)
-            .unionByName(buckets))
+        held = self.table.bucket_list(self.table.key_index().join(changed, "app_id", "left_semi"))
+        table_buckets = sorted({*held, *buckets})
         rows = self.state.rows_in(table_buckets).select(*STATE_COLUMNS, BUCKET)
         visible = rows.where(~F.col("deleted")).select(*APPLICATION_COLUMNS, BUCKET)
         self.table.replace_buckets(visible, table_buckets)

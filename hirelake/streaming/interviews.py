@@ -26,14 +26,14 @@ from hirelake.schemas import INTERVIEW_COLUMNS
 from hirelake.sources.keyed import BUCKET, KeyedTable
 
 
-def _merge_staged(staged: KeyedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _merge_staged(staged: KeyedTable, batch: DataFrame) -> tuple[list[int], DataFrame]:
     """Fold a batch of raw interviews into the staged table.
 
     Returns (touched buckets, staged rows of the touched keys after the merge).
     """
     reduced = staged.with_bucket(keep_first(batch.select(*INTERVIEW_COLUMNS), INTERVIEW_KEY,
                                             "interview_id"))
-    buckets = reduced.select(BUCKET).distinct()
+    buckets = staged.bucket_list(reduced)
     current = staged.rows_in(buckets).select(*INTERVIEW_COLUMNS, BUCKET)
     combined = keep_first(current.unionByName(reduced.select(*INTERVIEW_COLUMNS, BUCKET)),
                           INTERVIEW_KEY + [BUCKET], "interview_id")

@@ -17,7 +17,7 @@ from hirelake.sources.streams import read_landed_stream
 from hirelake.streaming.changes import StreamedApplications
 from hirelake.streaming.intake import StreamedIntake
 from hirelake.streaming.interviews import InterviewAlerts, InterviewStaging
-from hirelake.streaming.runner import checkpoint_location, run_available, scope_for
+from hirelake.streaming.runner import checkpoint_location, run_available
 
 
 def _root(store: TableStore, job: str) -> str:
@@ -38,7 +38,7 @@ def interviews_stream_dedup(spark: SparkSession, tables_dir: str,
     store = store or TableStore.for_dataset(spark, tables_dir)
     staging = InterviewStaging(spark, _root(store, "interviews_dedup"))
     run_available(read_landed_stream(spark, tables_dir, "raw_interviews"), staging.apply_batch,
-                  checkpoint_location(spark, scope_for(tables_dir), "interviews_dedup"))
+                  checkpoint_location(store.root, "interviews_dedup"))
     return staging.read()
 
 
@@ -49,7 +49,7 @@ def interview_alerts_stream(spark: SparkSession, tables_dir: str,
     apps = stored_or_landed_applications(spark, tables_dir, store)
     job = InterviewAlerts(spark, _root(store, "interview_alerts"), apps)
     run_available(read_landed_stream(spark, tables_dir, "raw_interviews"), job.apply_batch,
-                  checkpoint_location(spark, scope_for(tables_dir), "interview_alerts"))
+                  checkpoint_location(store.root, "interview_alerts"))
     return job.read()
 
 
@@ -60,7 +60,7 @@ def application_changes_stream_merge(spark: SparkSession, tables_dir: str,
     job = StreamedApplications(spark, _root(store, "application_changes"))
     job.initialise(Models(spark, tables_dir)["raw_applications"])
     run_available(read_landed_stream(spark, tables_dir, "application_changes"), job.apply_batch,
-                  checkpoint_location(spark, scope_for(tables_dir), "application_changes"))
+                  checkpoint_location(store.root, "application_changes"))
     return job.read()
 
 
@@ -70,5 +70,5 @@ def candidate_intake_stream_append(spark: SparkSession, tables_dir: str,
     store = store or TableStore.for_dataset(spark, tables_dir)
     job = StreamedIntake(spark, store, Models(spark, tables_dir)["raw_candidates"])
     run_available(read_landed_stream(spark, tables_dir, "candidate_intake"), job.apply_batch,
-                  checkpoint_location(spark, scope_for(tables_dir), "candidate_intake"))
+                  checkpoint_location(store.root, "candidate_intake"))
     return job.read()

@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from hirelake.session import WAREHOUSE_SUBDIR, checkpoint_root, dataset_slug
 
-
-def checkpoint_location(spark: SparkSession, scope: str, job: str) -> str:
-    """Per-job checkpoint folder under the session's shared checkpoint folder.
-
-    It is versioned like the stored state, so source progress and the
-    tables it was applied to always belong together.
-    """
-    return f"{checkpoint_root(spark)}/streams/{WAREHOUSE_SUBDIR}/{scope}/{job}"
+def checkpoint_location(store_root: str, job: str) -> str:
+    """Where a job keeps its progress: with the tables that it was applied to, so another store starts anew."""
+    return f"{store_root}/streams/progress/{job}"
 
 
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None],
@@ -27,7 +21,3 @@ def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None],
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-
-
-def scope_for(tables_dir: str) -> str:
-    return dataset_slug(tables_dir)

@@ -1,7 +1,8 @@
-"""A small hand-checked sample: six candidates, ten applications, fifteen interviews.
+"""A small sample whose results the tests state in full.
 
-Names, profile dates, role levels and salaries are made up for the tests;
-only ids, sources, dates and outcomes affect the results.
+All people and dates are invented. Every rule has a case: a repeated interview
+record, two outcomes on one day, a rejection, an interview before applying, a
+person hired twice, open applications, and an application without interviews.
 """
 
 from __future__ import annotations
@@ -11,44 +12,41 @@ from decimal import Decimal
 
 from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
 
-
-def d(md: str, year: int = 2024) -> dt.date:
-    m, day = md.split("-")
-    return dt.date(year, int(m), int(day))
-
+day = dt.date.fromisoformat
 
 CANDIDATES = [
-    (1, "Ana Lima", "LinkedIn", d("01-01", 2023)),
-    (2, "Ben Ortiz", "Referral", d("01-02", 2023)),
-    (3, "Cleo Park", "Career Page", d("01-03", 2023)),
-    (4, "Dev Rao", "LinkedIn", d("01-04", 2023)),
-    (5, "Eve Stone", "Referral", d("01-05", 2023)),
-    (6, "Finn Moss", "Career Page", d("01-06", 2023)),
+    (11, "Ida Novak", "Referral", day("2021-10-04")),
+    (12, "Omar Haddad", "LinkedIn", day("2021-11-30")),
+    (13, "Lin Wei", "Referral", day("2021-12-13")),
+    (14, "Sara Costa", "Career Page", day("2022-01-17")),
+    (15, "Tom Berg", "LinkedIn", day("2022-03-01")),
 ]
 
 APPLICATIONS = [
-    (1, 1, "Junior", d("01-10"), d("03-15")),
-    (2, 1, "Senior", d("06-01"), None),
-    (3, 2, "Junior", d("02-01"), d("04-10")),
-    (4, 3, "Senior", d("03-05"), d("05-20")),
-    (5, 4, "Executive", d("01-20"), d("02-28")),
-    (6, 4, "Junior", d("07-01"), None),
-    (7, 5, "Senior", d("04-15"), d("06-30")),
-    (8, 5, "Junior", d("08-01"), None),
-    (9, 6, "Senior", d("05-10"), d("07-15")),
-    (10, 3, "Executive", d("09-01"), None),
+    (101, 11, "Senior", day("2021-11-08"), day("2021-12-20")),
+    (102, 12, "Junior", day("2021-12-01"), day("2022-02-14")),
+    (103, 13, "Junior", day("2021-12-27"), None),
+    (104, 14, "Executive", day("2022-01-17"), day("2022-01-31")),
+    (105, 12, "Senior", day("2022-02-21"), day("2022-02-25")),
+    (106, 15, "Junior", day("2022-03-02"), None),
+    (107, 11, "Executive", day("2022-01-05"), day("2022-03-09")),
 ]
 
+#: Records that enter an earlier one again.
+REPEATED = {1003, 1006, 1012}
 INTERVIEWS = [
-    (1, 1, d("01-25"), "Passed"), (2, 1, d("02-10"), "Passed"), (11, 1, d("01-25"), "Passed"),
-    (14, 2, d("06-15"), "No Show"),
-    (3, 3, d("02-15"), "Passed"), (4, 3, d("03-01"), "Rejected"),
-    (5, 4, d("03-20"), "Passed"), (6, 4, d("04-05"), "Passed"),
-    (7, 5, d("02-01"), "Passed"),
-    (13, 6, d("06-20"), "No Show"),
-    (8, 7, d("05-01"), "Passed"), (9, 7, d("05-20"), "Passed"), (12, 7, d("05-01"), "Passed"),
-    (15, 8, d("08-10"), "Passed"),
-    (10, 9, d("05-25"), "Passed"),
+    (1001, 101, day("2021-11-15"), "Passed"),
+    (1002, 101, day("2021-11-29"), "Passed"),
+    (1003, 101, day("2021-11-15"), "Passed"),
+    (1004, 102, day("2021-12-13"), "Passed"),
+    (1005, 102, day("2022-01-10"), "Rejected"),
+    (1006, 102, day("2022-01-10"), "Rejected"),
+    (1007, 102, day("2022-01-10"), "Passed"),
+    (1008, 103, day("2021-12-20"), "No Show"),
+    (1009, 104, day("2022-01-24"), "Passed"),
+    (1010, 107, day("2022-02-02"), "No Show"),
+    (1011, 107, day("2022-02-09"), "Passed"),
+    (1012, 107, day("2022-02-09"), "Passed"),
 ]
 
 
@@ -66,7 +64,7 @@ def interviews(spark, rows=None):
     return spark.createDataFrame(rows if rows is not None else INTERVIEWS, RAW_INTERVIEWS)
 
 
-def models(spark, as_of="2024-10-15", cands=None, apps=None, ints=None):
+def models(spark, as_of="2022-04-10", cands=None, apps=None, ints=None):
     from hirelake.plans.models import Models
     return Models(spark, None, as_of, overrides={
         "raw_candidates": candidates(spark, cands),

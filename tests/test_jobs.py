@@ -34,7 +34,7 @@ def test_clean_load_is_stored_and_dirty_load_changes_nothing(spark, scratch):
     store = _store(spark, scratch)
     out = {r.table_name: r for r in warehouse.raw_warehouse_load(spark, clean, store).collect()}
     assert {r.status for r in out.values()} == {"loaded"}
-    assert out["raw_interviews"].rows_read == 15
+    assert out["raw_interviews"].rows_read == 12
     before = store.current("raw", "raw_candidates")
     tables = _sample_tables()
     tables["raw_candidates"] = tables["raw_candidates"] + [tables["raw_candidates"][0]]
@@ -52,7 +52,7 @@ def test_staging_refresh_rerun_stores_the_same_rows(spark, scratch):
     rows1 = sorted(store.read("staging", "stg_interviews").collect())
     second = sorted(warehouse.staging_refresh(spark, landed, store).collect())
     assert first == second
-    assert dict((r.relation_name, r.row_count) for r in first)["stg_interviews"] == 13
+    assert dict((r.relation_name, r.row_count) for r in first)["stg_interviews"] == 9
     assert sorted(store.read("staging", "stg_interviews").collect()) == rows1
 
 
@@ -67,17 +67,17 @@ def test_full_run_rerun_and_views(spark, scratch):
     landed = land(spark, scratch, _sample_tables())
     store = _store(spark, scratch)
     first = {r.result_name: r.row_count
-             for r in warehouse.warehouse_full_run(spark, landed, "2024-10-15", store).collect()}
+             for r in warehouse.warehouse_full_run(spark, landed, "2022-04-10", store).collect()}
     again = {r.result_name: r.row_count
-             for r in warehouse.warehouse_full_run(spark, landed, "2024-10-15", store).collect()}
+             for r in warehouse.warehouse_full_run(spark, landed, "2022-04-10", store).collect()}
     assert first == again
-    assert first == {"stg_candidates": 6, "stg_applications": 10, "stg_interviews": 13,
-                     "dm_hiring_process": 10, "quality_alerts": 1, "data_test_suite": 35,
-                     "monthly_active_applications": 10, "cumulative_hires_by_source": 21}
-    assert spark.table("marts.dm_hiring_process").count() == 10
+    assert first == {"stg_candidates": 5, "stg_applications": 7, "stg_interviews": 9,
+                     "dm_hiring_process": 7, "quality_alerts": 1, "data_test_suite": 35,
+                     "monthly_active_applications": 6, "cumulative_hires_by_source": 45}
+    assert spark.table("marts.dm_hiring_process").count() == 7
     views = {r.relation_name: r.row_count for r in warehouse.layer_views_publish(spark, landed).collect()}
-    assert views["stg_interviews"] == 13 and views["dm_hiring_process"] == 10
-    assert views["cumulative_hires_by_source"] == 21
+    assert views["stg_interviews"] == 9 and views["dm_hiring_process"] == 7
+    assert views["cumulative_hires_by_source"] == 45
 
 
 def test_schema_check_reports_mismatch_and_unexpected_columns(spark, scratch):
@@ -106,21 +106,21 @@ def test_intake_append_is_once_per_submission(spark, scratch):
     landed = land(spark, scratch, {"raw_candidates": sample.CANDIDATES, "candidate_intake": INTAKE})
     store = _store(spark, scratch)
     first = sorted(intake_jobs.candidate_intake_append(spark, landed, store).collect())
-    assert [(r.candidate_id, r.full_name) for r in first] == [(7, "Ben Ortiz"), (8, "Ana Lima")]
+    assert [(r.candidate_id, r.full_name) for r in first] == [(16, "Ben Ortiz"), (17, "Ana Lima")]
     again = sorted(intake_jobs.candidate_intake_append(spark, landed, store).collect())
     assert again == first
     assert intake_jobs.appended_candidates(store).count() == 2
     reasons = {r.intake_id: r.reject_reason for r in intake_jobs.rejected_signups(store).collect()}
     assert reasons == {102: "null_name", 103: "bad_date"}
-    assert intake_jobs.candidate_table(spark, landed, store).count() == 8
+    assert intake_jobs.candidate_table(spark, landed, store).count() == 7
 
 
 CHANGES = [
-    (1, 5, "update", 4, "Junior", D(2024, 1, 20), D(2024, 3, 1), None, TS(2025, 7, 1), TS(2025, 7, 1)),
-    (2, 2, "delete", None, None, None, None, None, TS(2025, 7, 2), TS(2025, 7, 2)),
-    (3, 11, "insert", 6, "Senior", D(2025, 7, 1), None, None, TS(2025, 7, 3), TS(2025, 7, 3)),
-    (4, 5, "update", 4, "Junior", D(2024, 1, 20), None, None, TS(2025, 6, 30), TS(2025, 7, 20)),
-    (4, 5, "update", 4, "Junior", D(2024, 1, 20), None, None, TS(2025, 6, 30), TS(2025, 7, 20)),
+    (1, 105, "update", 12, "Senior", D(2022, 2, 21), D(2022, 3, 1), None, TS(2025, 7, 1), TS(2025, 7, 1)),
+    (2, 103, "delete", None, None, None, None, None, TS(2025, 7, 2), TS(2025, 7, 2)),
+    (3, 111, "insert", 15, "Senior", D(2025, 7, 1), None, None, TS(2025, 7, 3), TS(2025, 7, 3)),
+    (4, 105, "update", 12, "Senior", D(2022, 2, 21), None, None, TS(2025, 6, 30), TS(2025, 7, 20)),
+    (4, 105, "update", 12, "Senior", D(2022, 2, 21), None, None, TS(2025, 6, 30), TS(2025, 7, 20)),
 ]
 
 
@@ -140,8 +140,8 @@ def test_incremental_mart_matches_a_full_build_and_reruns_change_nothing(spark,
     full = sorted(m["dm_hiring_process"].collect())
     assert inc == full
     by_app = {r.app_id: r for r in inc}
-    assert 2 not in by_app and 11 in by_app
-    assert by_app[5].decision_date == D(2024, 3, 1)       # the late, older change loses
+    assert 103 not in by_app and 111 in by_app
+    assert by_app[105].decision_date == D(2022, 3, 1)       # the late, older change loses
     again = sorted(change_jobs.incremental_mart_refresh(spark, landed, store).collect())
     assert again == inc
 
@@ -153,7 +153,7 @@ def test_changes_merge_rerun_leaves_the_table_unchanged(spark, scratch):
     store = _store(spark, scratch)
     first = sorted(change_jobs.application_changes_merge(spark, landed, store).collect())
     second = sorted(change_jobs.application_changes_merge(spark, landed, store).collect())
-    assert first == second and len(first) == 10
+    assert first == second and len(first) == 7
 
 
 def test_publishing_never_drops_a_managed_table(spark, scratch):
@@ -183,15 +183,15 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     change_jobs.incremental_mart_refresh(spark, landed, store)
     mart_path = f"{store.root}/incremental_mart/mart"
     before = _partition_files(mart_path)
-    late = _with_salary([(9, 9, "update", 6, "Senior", D(2024, 5, 10), D(2024, 8, 1), None,
+    late = _with_salary([(9, 107, "update", 11, "Executive", D(2022, 1, 5), D(2022, 3, 20), None,
                           TS(2025, 8, 1), TS(2025, 8, 1))])
     (spark.createDataFrame(late, SCHEMAS["application_changes"])
      .write.mode("append").parquet(f"{landed}/application_changes.parquet"))
     rows = {r.app_id: r for r in change_jobs.incremental_mart_refresh(spark, landed, store).collect()}
-    assert rows[9].decision_date == D(2024, 8, 1)
+    assert rows[107].decision_date == D(2022, 3, 20)
     after = _partition_files(mart_path)
     changed = {b for b in set(before) | set(after) if before.get(b) != after.get(b)}
-    assert changed == {"bucket=202405"}
+    assert changed == {"bucket=202201"}
 
 
 def test_rerun_after_a_stop_between_state_and_mart_writes(spark, scratch):
@@ -199,8 +199,8 @@ def test_rerun_after_a_stop_between_state_and_mart_writes(spark, scratch):
     from hirelake.plans import changes as change_plans
     from hirelake.plans.models import Models
     tables = _sample_tables()
-    moved = _with_salary([(1, 3, "update", 2, "Junior", D(2023, 12, 1), D(2024, 4, 10), None,
-                           TS(2025, 7, 1), TS(2025, 7, 1))])     # application 3 moves month
+    moved = _with_salary([(1, 104, "update", 14, "Executive", D(2021, 12, 1), D(2022, 1, 31), None,
+                           TS(2025, 7, 1), TS(2025, 7, 1))])     # the application moves to another month
     tables["application_changes"] = moved
     landed = land(spark, scratch, tables)
     store = _store(spark, scratch)
@@ -209,5 +209,22 @@ def test_rerun_after_a_stop_between_state_and_mart_writes(spark, scratch):
     inc.initialise(models)
     merge_into_state(inc.state, change_plans.distinct_changes(models["application_changes"]))
     inc.apply(models, models["application_changes"])      # the run after the stop
-    rows = [r for r in inc.read().collect() if r.app_id == 3]
-    assert len(rows) == 1 and rows[0].applied_date == D(2023, 12, 1)
+    rows = [r for r in inc.read().collect() if r.app_id == 104]
+    assert len(rows) == 1 and rows[0].applied_date == D(2021, 12, 1)
+
+
+def test_incremental_mart_takes_late_change_ids_and_new_interviews(spark, scratch):
+    from hirelake import queries
+    from hirelake.schemas import SCHEMAS
+    tables = _sample_tables()
+    tables["application_changes"] = _with_salary(CHANGES)
+    landed = land(spark, scratch, tables)
+    store = _store(spark, scratch)
+    change_jobs.incremental_mart_refresh(spark, landed, store)
+    late = _with_salary([(0, 106, "update", 15, "Junior", D(2022, 3, 2), D(2022, 5, 1), None,
+                          TS(2025, 8, 1), TS(2025, 8, 1))])       # a lower id than those applied
+    for name, rows in (("application_changes", late), ("raw_interviews", [(1020, 104, D(2022, 1, 26), "Passed")])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{landed}/{name}.parquet")
+    found = {r.app_id: r for r in change_jobs.incremental_mart_refresh(spark, landed, store).collect()}
+    assert found[106].decision_date == D(2022, 5, 1) and found[104].passed_interviews_count == 2
+    assert sorted(found.values()) == sorted(queries._merged_models(spark, landed)["dm_hiring_process"].collect())

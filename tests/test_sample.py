@@ -1,72 +1,57 @@
-"""Golden results on the hand-checked sample."""
+"""Results on the sample, worked out by hand."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from hirelake.plans import alerts, data_tests
 from hirelake.plans.models import MART
-from tests.sample import d, models
+from tests.sample import INTERVIEWS, REPEATED, day, models
 
 
-def test_staging_drops_the_two_later_duplicates(spark):
-    m = models(spark)
-    ids = sorted(r.interview_id for r in m["stg_interviews"].collect())
-    assert len(ids) == 13
-    assert 11 not in ids and 12 not in ids
+def rows(df, *columns):
+    return sorted(tuple(r[c] for c in columns) for r in df.collect())
 
 
-def test_mart_days_and_passed_counts(spark):
-    got = {r.app_id: (r.time_to_decision_days, r.passed_interviews_count)
-           for r in models(spark)[MART].collect()}
-    assert got == {1: (65, 2), 2: (None, 0), 3: (69, 1), 4: (76, 2), 5: (39, 1),
-                   6: (None, 0), 7: (76, 2), 8: (None, 1), 9: (66, 1), 10: (None, 0)}
+def test_staging_drops_repeated_records(spark):
+    assert {i for i, in rows(models(spark)["stg_interviews"], "interview_id")} == {r[0] for r in INTERVIEWS} - REPEATED
 
 
-def test_hires(spark):
-    assert sorted(r.app_id for r in models(spark)["hires"].collect()) == [1, 4, 5, 7, 9]
+def test_mart(spark):
+    assert rows(models(spark)[MART], "app_id", "time_to_decision_days", "passed_interviews_count") == [
+        (101, 42, 2), (102, 75, 2), (103, None, 0), (104, 14, 1), (105, 4, 0), (106, None, 0), (107, 63, 1)]
 
 
-def test_monthly_active_pipeline(spark):
-    rows = models(spark)["monthly_active_applications"].orderBy("report_month").collect()
-    assert [r.report_month for r in rows] == [dt.date(2024, m, 1) for m in range(1, 11)]
-    assert [r.active_application_count for r in rows] == [2, 3, 3, 3, 3, 3, 3, 3, 4, 4]
+def test_hires(spark):
+    assert rows(models(spark)["hires"], "app_id") == [(101,), (104,), (105,), (107,)]
 
 
-def test_later_as_of_adds_months_with_the_open_count(spark):
-    rows = models(spark, as_of="2025-01-15")["monthly_active_applications"].collect()
-    by_month = {r.report_month: r.active_application_count for r in rows}
-    assert len(by_month) == 13
-    assert by_month[dt.date(2025, 1, 1)] == 4
+def test_active_applications_follow_the_as_of_date(spark):
+    months = [day(f"{m}-01") for m in ("2021-11", "2021-12", "2022-01", "2022-02", "2022-03", "2022-04")]
+    active = "report_month", "active_application_count"
+    assert rows(models(spark)["monthly_active_applications"], *active) == list(zip(months, [1, 3, 4, 4, 3, 2]))
+    later = rows(models(spark, as_of="2022-07-01")["monthly_active_applications"], *active)
+    assert len(later) == 9 and later[-1] == (day("2022-07-01"), 2)
 
 
-def test_cumulative_hires_by_source(spark):
-    rows = models(spark)["cumulative_hires_by_source"].collect()
-    assert len(rows) == 21
-    got = {(r.source, r.hire_month.month): (r.monthly_hires, r.cumulative_hires) for r in rows}
-    assert got[("Career Page", 5)] == (1, 1)
-    assert got[("Career Page", 7)] == (1, 2)
-    assert got[("LinkedIn", 2)] == (1, 1)
-    assert got[("LinkedIn", 3)] == (1, 2)
-    assert got[("LinkedIn", 7)] == (0, 2)
-    assert got[("Referral", 6)] == (1, 1)
-    assert got[("Referral", 1)] == (0, 0)
+def test_cumulative_hires(spark):
+    found = rows(models(spark)["cumulative_hires_by_source"], "source", "hire_month", "monthly_hires", "cumulative_hires")
+    assert len(found) == 3 * 15                            # from January 2021 to March 2022
+    assert [r for r in found if r[2]] == [
+        ("Career Page", day("2022-01-01"), 1, 1), ("LinkedIn", day("2022-02-01"), 1, 1),
+        ("Referral", day("2021-12-01"), 1, 1), ("Referral", day("2022-03-01"), 1, 2)]
+    assert ("Referral", day("2022-02-01"), 0, 1) in found and ("LinkedIn", day("2021-01-01"), 0, 0) in found
 
 
 def test_alerts(spark):
     m = models(spark)
-    early = alerts.interview_before_application(m["stg_interviews"], m["stg_applications"]).collect()
-    assert [(r.interview_id, r.app_id, r.interview_date, r.applied_date) for r in early] == [
-        (13, 6, d("06-20"), d("07-01"))]
+    early = alerts.interview_before_application(m["stg_interviews"], m["stg_applications"])
+    assert rows(early, "interview_id", "app_id", "interview_date", "applied_date") == [(1008, 103, day("2021-12-20"), day("2021-12-27"))]
     assert alerts.decision_before_application(m["stg_applications"]).count() == 0
     assert alerts.orphan_interviews(m["stg_interviews"], m["stg_applications"]).count() == 0
     assert alerts.orphan_applications(m["stg_applications"], m["stg_candidates"]).count() == 0
 
 
-def test_suite_has_35_tests_with_one_warning(spark):
-    rows = data_tests.data_test_suite(spark, models(spark)).collect()
-    assert len(rows) == 35
-    status = {r.check_name: r.status for r in rows}
-    assert status.pop("interview_not_before_application") == "warn"
-    assert set(status.values()) == {"pass"}
-    assert {r.check_name: r.failures for r in rows}["interview_not_before_application"] == 1
+def test_suite_warns_of_the_early_interview_alone(spark):
+    found = {r.check_name: (r.status, r.failures) for r in data_tests.data_test_suite(spark, models(spark)).collect()}
+    assert len(found) == 35
+    assert found.pop("interview_not_before_application") == ("warn", 1)
+    assert set(found.values()) == {("pass", 0)}

@@ -41,11 +41,11 @@ def test_interview_stream_keeps_the_earliest_record_across_restarts(spark, scrat
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     cp = f"{root}/cp"
     job = InterviewStaging(spark, root)
-    later_first = [r for r in sample.INTERVIEWS if r[0] in (11, 12)]
+    later_first = [r for r in sample.INTERVIEWS if r[0] in (1003, 1012)]
     feed.deliver(later_first)
     run_available(feed.stream(), job.apply_batch, cp)
-    assert sorted(r.interview_id for r in job.read().collect()) == [11, 12]
-    rest = [r for r in sample.INTERVIEWS if r[0] not in (11, 12)]
+    assert sorted(r.interview_id for r in job.read().collect()) == [1003, 1012]
+    rest = [r for r in sample.INTERVIEWS if r[0] not in (1003, 1012)]
     feed.deliver(rest[:7])
     feed.deliver(rest[7:] + [rest[0]])                    # a re-delivered record
     job = InterviewStaging(spark, root)                   # restart from the checkpoint
@@ -62,12 +62,12 @@ def test_alert_for_a_dropped_repeat_disappears(spark, scratch):
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     apps = sample.applications(spark)
     job = InterviewAlerts(spark, root, apps)
-    feed.deliver([(30, 6, D(2024, 6, 20), "No Show")])     # recorded later, arrives first
+    feed.deliver([(1030, 103, D(2021, 12, 20), "No Show")])     # recorded later, arrives first
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
-    assert [r.interview_id for r in job.read().collect()] == [30]
+    assert [r.interview_id for r in job.read().collect()] == [1030]
     feed.deliver(sample.INTERVIEWS)
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
-    assert [(r.interview_id, r.app_id) for r in job.read().collect()] == [(13, 6)]
+    assert [(r.interview_id, r.app_id) for r in job.read().collect()] == [(1008, 103)]
 
 
 def _change(cid, app, op, decision, changed, ingested):
@@ -81,19 +81,19 @@ def test_change_stream_lets_no_older_change_win(spark, scratch):
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     job = StreamedApplications(spark, root)
     job.initialise(sample.applications(spark))
-    feed.deliver([_change(1, 2, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5)),
-                  _change(2, 3, "delete", None, TS(2025, 7, 6), TS(2025, 7, 6))])
+    feed.deliver([_change(1, 102, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5)),
+                  _change(2, 103, "delete", None, TS(2025, 7, 6), TS(2025, 7, 6))])
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
-    feed.deliver([_change(3, 2, "update", None, TS(2025, 7, 1), TS(2025, 7, 25)),   # late, older
-                  _change(4, 3, "update", D(2025, 1, 1), TS(2025, 7, 2), TS(2025, 7, 26)),
-                  _change(1, 2, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5))])
+    feed.deliver([_change(3, 102, "update", None, TS(2025, 7, 1), TS(2025, 7, 25)),   # late, older
+                  _change(4, 103, "update", D(2025, 1, 1), TS(2025, 7, 2), TS(2025, 7, 26)),
+                  _change(1, 102, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5))])
     job = StreamedApplications(spark, root)
     job.initialise(sample.applications(spark))            # restart: the state is kept
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
     got = {r.app_id: r.decision_date for r in job.read().collect()}
-    assert 3 not in got
-    assert got[2] == D(2025, 7, 5)
-    assert len(got) == 9
+    assert 103 not in got
+    assert got[102] == D(2025, 7, 5)
+    assert len(got) == 6
 
 
 def test_intake_stream_keeps_ids_across_redelivery(spark, scratch):
@@ -113,5 +113,20 @@ def test_intake_stream_keeps_ids_across_redelivery(spark, scratch):
     got = {r.intake_id: r.candidate_id for r in job.read().collect()}
     assert sorted(got) == [100, 101, 102, 103]
     assert all(got[k] == v for k, v in first.items())
-    assert len(set(got.values())) == 4 and min(got.values()) > 6
+    assert len(set(got.values())) == 4 and min(got.values()) > 15
     assert [r.intake_id for r in job.rejected().collect()] == [104]
+
+
+def test_a_second_store_gets_the_whole_feed(spark, scratch):
+    from hirelake.streaming import jobs
+    from tests.landed import land
+    tables = {"raw_candidates": sample.CANDIDATES, "raw_interviews": sample.INTERVIEWS,
+              "raw_applications": [(*r, Decimal("1.00")) for r in sample.APPLICATIONS],
+              "application_changes": [_change(1, 102, "delete", None, TS(2025, 7, 5), TS(2025, 7, 5))],
+              "candidate_intake": [(100, TS(2025, 1, 1), "Made-up Person", "LinkedIn", "2020-01-01")]}
+    landed = land(spark, scratch, tables)
+    for job, rows in ((jobs.interviews_stream_dedup, 9), (jobs.interview_alerts_stream, 1),
+                      (jobs.application_changes_stream_merge, 6), (jobs.candidate_intake_stream_append, 1)):
+        for _ in range(2):
+            store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+            assert job(spark, landed, store).count() == rows, job.__name__
