@@ -25,6 +25,7 @@ from hirelake.llm import text_bytes
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
+_MARKS, _STOP = re.compile("[\u0300-\u036f]"), re.compile(r"(?<=[^\W\d_])[.,](?=[ \n]|\Z)")
 #: Tokens that wait for a window at most before they are packed, and distinct words that a worker remembers.
 POOL_TOKENS, WORDS = 1 << 19, 300_000
 
@@ -71,10 +72,13 @@ class WordTokenizer:
 
 
 def _plain(text: str) -> str:
-    """The text with a-z for A-Z, unless that could change its tokens: next to combining marks, or in a special token's name."""
-    if "<|" in text or re.search("[̀-ͯ]", text):
+    """The text with the same tokens in fewer distinct words: a-z for A-Z, and a stop or comma that ends a word apart from it.
+
+    Case stays where it matters: next to combining marks, and in a special token's name.
+    """
+    if "<|" in text or _MARKS.search(text):
         return text
-    return text.encode().lower().decode()
+    return _STOP.sub(r" \g<0>", text.encode().lower().decode())
 
 
 class Packer:

@@ -7,7 +7,7 @@ from hirelake.llm import packing
 from hirelake.llm.tables import read
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = ["", None, " ", "Å İ J̌", "<|endoftext|>x <|ENDOFTEXT|>", "tab\there\x1cand\x0bthere\r\n", "it's 12.5%,ok...  ΑΣ Σ", "y" * 50_000, "end"]
+ODD = ["", None, " ", "Å İ J̌", "<|endoftext|>x <|ENDOFTEXT|>", "tab\there\x1cand\x0bthere\r\n", "it's 12.5%,ok...  ΑΣ Σ", "y" * 50_000, "A.b, c.. %, é. ½. 5, x.\n\nit's.", "end."]
 
 
 def test_each_token_is_packed_once_without_padding(spark, data_root):
