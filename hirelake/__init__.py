@@ -18,4 +18,4 @@ Layout:
 * ``queries``    one function per named query, taking (spark, tables_dir)
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--as-of", dest="as_of")
     run.add_argument("--at")
+    run.add_argument("--cutoff")
     run.add_argument("--out")
     run.add_argument("--master")
     run.add_argument("--rows", type=int, default=20)
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = registry[args.name]
     params = inspect.signature(fn).parameters
-    kwargs = {k: getattr(args, k) for k in ("as_of", "at") if k in params and getattr(args, k)}
+    kwargs = {k: getattr(args, k) for k in ("as_of", "at", "cutoff") if k in params and getattr(args, k)}
     spark = build_session(master=args.master)
     df = fn(spark, args.tables_dir, **kwargs)
     if args.out:

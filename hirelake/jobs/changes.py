@@ -146,13 +146,17 @@ class IncrementalMart:
         return self.mart.read()
 
 
+def incremental_mart(spark: SparkSession, store: TableStore) -> IncrementalMart:
+    return IncrementalMart(spark, f"{store.root}/incremental_mart")
+
+
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str,
                              store: TableStore | None = None) -> DataFrame:
     """Bring the stored mart up to date with every change not yet applied."""
     require_declared_schemas(spark, tables_dir, [*RAW, "application_changes"])
     store = store or TableStore.for_dataset(spark, tables_dir)
     models = Models(spark, tables_dir)
-    inc = IncrementalMart(spark, f"{store.root}/incremental_mart")
+    inc = incremental_mart(spark, store)
     if not inc.mart.exists() or not inc.state.exists():
         inc.initialise(models)
     inc.apply(models, models["application_changes"])

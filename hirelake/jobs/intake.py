@@ -6,6 +6,9 @@ appended and with which candidate_id. A run appends only submissions not
 yet recorded, numbering them above every existing candidate id; each
 append is committed as one unit, so a stopped run appends nothing and a
 rerun appends every submission exactly once.
+
+The batch job and the stream append to the same table and take ids from it.
+Run one of them at a time: two runs at once could hand out the same ids.
 """
 
 from __future__ import annotations
@@ -41,30 +44,33 @@ def candidate_table(spark: SparkSession, tables_dir: str,
     return m["raw_candidates"].unionByName(appended_candidates(store).drop("intake_id"))
 
 
-def candidate_intake_append(spark: SparkSession, tables_dir: str,
-                            store: TableStore | None = None) -> DataFrame:
-    """Append accepted sign-ups not yet appended; return the rows this intake appended."""
-    require_declared_schemas(spark, tables_dir, ["candidate_intake", "raw_candidates"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
-    m = Models(spark, tables_dir)
-    conformed = intake_plans.conform_intake(m["candidate_intake"])
-    accepted = intake_plans.accepted_signups(conformed)
+def append_signups(store: TableStore, candidates: DataFrame, signups: DataFrame) -> None:
+    """Append the accepted sign-ups not yet recorded; record the rejected ones with their reason."""
+    conformed = intake_plans.conform_intake(signups)
     done = appended_candidates(store)
-    new = accepted.join(done.select("intake_id"), "intake_id", "left_anti")
-    if new.limit(1).count() > 0:
-        existing_ids = m["raw_candidates"].select("candidate_id").unionByName(
-            done.select("candidate_id"))
-        base = intake_plans.max_candidate_id(existing_ids)
+    new = (intake_plans.accepted_signups(conformed)
+           .join(done.select("intake_id"), "intake_id", "left_anti"))
+    if not new.isEmpty():
+        ids = candidates.select("candidate_id").unionByName(done.select("candidate_id"))
+        base = intake_plans.max_candidate_id(ids)
         numbered = sequential_ids(new, ["received_at", "intake_id"], F.lit(base).cast("long"),
                                   "candidate_id")
         store.append(numbered.select("intake_id", "candidate_id", "full_name", "source",
                                      "profile_created_date"), LAYER, "appended_candidates")
     rejected = (conformed.where(F.col("reject_reason").isNotNull()).dropDuplicates(["intake_id"])
-                .select("intake_id", "received_at", "reject_reason"))
-    new_rejected = rejected.join(rejected_signups(store).select("intake_id"), "intake_id",
-                                 "left_anti")
-    if new_rejected.limit(1).count() > 0:
-        store.append(new_rejected, LAYER, "rejected_signups")
-    ours = accepted.select("intake_id")
+                .select("intake_id", "received_at", "reject_reason")
+                .join(rejected_signups(store).select("intake_id"), "intake_id", "left_anti"))
+    if not rejected.isEmpty():
+        store.append(rejected, LAYER, "rejected_signups")
+
+
+def candidate_intake_append(spark: SparkSession, tables_dir: str,
+                            store: TableStore | None = None) -> DataFrame:
+    """Append accepted sign-ups not yet appended; return the rows this intake appended."""
+    require_declared_schemas(spark, tables_dir, ["candidate_intake", "raw_candidates"])
+    store = store or TableStore.for_dataset(spark, tables_dir)
+    m = Models(spark, tables_dir)
+    append_signups(store, m["raw_candidates"], m["candidate_intake"])
+    ours = m["candidate_intake"].select("intake_id")
     return (appended_candidates(store).join(ours, "intake_id", "left_semi")
             .select("candidate_id", "full_name", "source", "profile_created_date"))

@@ -1,7 +1,7 @@
 """Loading, refreshing and publishing the warehouse layers.
 
 Results are stored in a ``TableStore`` (one per landed dataset by default):
-each job writes new version folders and commits them together at its end,
+each job writes the folders not in use and commits them together at its end,
 so a stopped job leaves the earlier contents visible and a rerun stores
 the same contents again.
 """
@@ -19,7 +19,7 @@ from hirelake.plans.models import ACTIVE, CUMULATIVE, MART, RAW, STAGING, Models
 from hirelake.plans.views import VIEW_DEFINITIONS
 from hirelake.schemas import SCHEMAS
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore, clear_name, publish_table
+from hirelake.sources.store import TableStore, clear_name
 from hirelake.sources.tables import Landing, table_path
 
 AsOf = _dt.date | str | None
@@ -87,19 +87,22 @@ def hiring_mart_refresh(spark: SparkSession, tables_dir: str,
     return store.read("marts", MART)
 
 
-def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "raw") -> None:
-    """Register the landed raw files as catalog tables with their declared schemas."""
+def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "landed") -> None:
+    """Register the landed raw files in the catalog.
+
+    They have a database of their own; ``raw`` holds only tables that passed
+    validation. They are views because Spark lists a view's files on every
+    read, while it remembers those of a table and would miss new ones.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in RAW:
-        ident = f"`{database}`.`{name}`"
-        if clear_name(spark, database, name, keep="EXTERNAL"):
-            spark.sql(f"DROP TABLE {ident}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-        spark.sql(f"CREATE TABLE {ident} ({cols}) USING parquet "
-                  f"LOCATION '{table_path(tables_dir, name)}'")
+        clear_name(spark, database, name, keep="VIEW")
+        columns = ", ".join(f"`{f.name}`" for f in SCHEMAS[name].fields)
+        path = table_path(tables_dir, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{path}`")
 
 
-def publish_views(spark: SparkSession, raw_database: str = "raw") -> list[tuple[str, str]]:
+def publish_views(spark: SparkSession, raw_database: str = "landed") -> list[tuple[str, str]]:
     """Create or replace the six model views, one database per layer."""
     published = []
     for layer, name, body in VIEW_DEFINITIONS:
@@ -141,7 +144,7 @@ def warehouse_full_run(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
     tests never stop the run.
     """
     require_declared_schemas(spark, tables_dir, RAW)
-    as_of = as_of or _dt.date.today()
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
     store = _store(spark, tables_dir, store)
     version_models = Models(spark, tables_dir, as_of)
     staged = []
@@ -169,7 +172,7 @@ def warehouse_full_run(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
     keep("data_test_suite", data_tests.data_test_suite(spark, version_models))
     store.commit(staged)
     for s in staged:
-        publish_table(spark, s.layer, s.name, s.path)
+        store.publish(s.layer, s.name)
     by_name = {s.name: s.row_count for s in staged}
     return spark.createDataFrame([(n, by_name[n]) for n in order],
                                  "result_name string, row_count bigint")

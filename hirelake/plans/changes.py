@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import as_of_timestamp
 from hirelake.operators.latest import apply_latest, latest_per_key
 from hirelake.operators.ordered import with_next
+from hirelake.plans.mart import MART_COLUMNS
 from hirelake.schemas import APPLICATION_COLUMNS, CHANGE_IMAGE_COLUMNS
 
 ORDER = ["changed_at", "change_id"]
@@ -98,6 +99,33 @@ def change_feed_faults(applications: DataFrame, changes: DataFrame) -> DataFrame
     return flagged.select("change_id", "app_id", F.explode(faults).alias("fault"))
 
 
+def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Applications whose sets of mart rows differ, and the columns whose sets of values differ.
+
+    ``changed_columns`` is null for applications added or removed. Rows and
+    values are compared by aggregates that keep two flags per value, so an
+    application with very many rows is never gathered in one place.
+    """
+    sides = ("_before", "_after")
+    either = [F.bool_or(s).alias(s) for s in sides]
+    mark = lambda df, b: df.select(*MART_COLUMNS, F.lit(b).alias("_before"), F.lit(not b).alias("_after"))
+    rows = mark(before, True).unionByName(mark(after, False)).groupBy(*MART_COLUMNS).agg(*either)
+    apps = (rows.groupBy("app_id").agg(*either, F.bool_or(F.col("_before") != F.col("_after")).alias("_differs"))
+            .where("_differs"))
+    compared = MART_COLUMNS[1:]
+    texts = F.array(*[F.col(c).cast("string") for c in compared])
+    values = (rows.join(apps.where("_before AND _after").select("app_id"), "app_id", "left_semi")
+              .select("app_id", *sides, F.posexplode(texts).alias("_column", "_value")))
+    columns = (values.groupBy("app_id", "_column", "_value").agg(*either).where("_before != _after")
+               .groupBy("app_id").agg(F.sort_array(F.collect_set("_column")).alias("_columns")))
+    names = F.array(*[F.lit(c) for c in compared])
+    changed = F.transform(F.coalesce("_columns", F.array().cast("array<int>")), lambda i: F.get(names, i))
+    return apps.join(columns, "app_id", "left").select(
+        "app_id",
+        F.when(~F.col("_before"), "added").when(~F.col("_after"), "removed").otherwise("changed").alias("change"),
+        F.when(F.col("_before") & F.col("_after"), changed).alias("changed_columns"))
+
+
 def reopened_applications(applications: DataFrame, changes: DataFrame) -> DataFrame:
     """Applications a change reopened: an update that set a decided application's
     decision_date back to null.

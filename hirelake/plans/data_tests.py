@@ -67,6 +67,9 @@ RELATIONSHIP_USES = [
 
 ROW_IDS = {"raw_applications": "app_id", "raw_interviews": "interview_id"}
 
+# Staged tables that hold exactly the rows of a raw one; counts over the raw one answer their tests too.
+SAME_ROWS = {"stg_candidates": "raw_candidates", "stg_applications": "raw_applications"}
+
 # Query tests: (name, relation, severity).
 QUERY_TESTS = [
     ("interview_not_before_application", "stg_interviews", "warn"),
@@ -159,7 +162,7 @@ def data_test_suite(spark: SparkSession, models: Models) -> DataFrame:
 
     Per relation, the unique test and all not-null tests share one
     aggregate (``key_and_null_counts``), so each relation is read once for
-    them; accepted values, relationships and the query tests add one
+    them, and staged tables that equal a raw one aren't read again; accepted values, relationships and the query tests add one
     aggregate each. Lazy: relations are read as ``models`` provides them.
     """
     unique = dict(UNIQUE_USES)
@@ -168,10 +171,14 @@ def data_test_suite(spark: SparkSession, models: Models) -> DataFrame:
         not_null.setdefault(rel, []).append(col)
     failing = []
     for rel in dict.fromkeys([r for r, _ in UNIQUE_USES] + list(not_null)):
+        if rel in SAME_ROWS:
+            continue
         u, cols = unique.get(rel), not_null.get(rel, [])
         counts = quality.key_and_null_counts(models[rel], u, cols)
-        pairs = ([(f"unique.{rel}.{u}", "repeated")] if u else []) + [
-            (f"not_null.{rel}.{c}", f"nulls_{c}") for c in cols]
+        pairs = []
+        for r in [rel, *[staged for staged, raw in SAME_ROWS.items() if raw == rel]]:
+            pairs += [(f"unique.{r}.{u}", "repeated")] if u else []
+            pairs += [(f"not_null.{r}.{c}", f"nulls_{c}") for c in not_null.get(r, [])]
         stacked = ", ".join(f"'{name}', `{col}`" for name, col in pairs)
         failing.append(counts.selectExpr(f"stack({len(pairs)}, {stacked}) as (check_name, failures)"))
     for rel, col, values in ACCEPTED_VALUES_USES:

@@ -47,6 +47,8 @@ class Models:
             "raw_interviews": lambda: self.landing.interviews,
             "application_changes": lambda: self.landing.changes,
             "candidate_intake": lambda: self.landing.intake,
+            "interview_panels": lambda: self.landing.read("interview_panels"),
+            "application_decisions": lambda: self.landing.read("application_decisions"),
             "stg_candidates": lambda: staging.stg_candidates(self["raw_candidates"]),
             "stg_applications": lambda: staging.stg_applications(self["raw_applications"]),
             "stg_interviews": lambda: staging.stg_interviews(self["raw_interviews"]),

@@ -46,6 +46,14 @@ def monthly_active_by_source(mart: DataFrame, as_of: AsOf = None) -> DataFrame:
                            groups=["source"])
 
 
+def interviewer_load_by_month(stg_interviews: DataFrame, panels: DataFrame) -> DataFrame:
+    """Staged interviews per interviewer and month; one with several interviewers counts for each."""
+    held = panels.where(F.col("interviewer_id").isNotNull()).select("interview_id", "interviewer_id").distinct()
+    return (stg_interviews.select("interview_id", month_start("interview_date").alias("interview_month"))
+            .join(held, "interview_id").groupBy("interviewer_id", "interview_month")
+            .agg(F.count(F.lit(1)).alias("interviews")))
+
+
 def cumulative_by_month(events: DataFrame, group: str, date_col: str,
                         month_name: str = "hire_month") -> DataFrame:
     """Monthly and running counts per group, gap-filled over a shared month range.

@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import alerts, audits, changes, data_tests, intake, reports
+from hirelake.plans import alerts, audits, changes, data_tests, decisions, intake, reports
 from hirelake.plans import mart as mart_plans
 from hirelake.plans.constraints import load_constraint_violations as _constraints
 from hirelake.plans.models import MART, Models
@@ -272,6 +272,26 @@ def load_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFram
     return _constraints({n: m[n] for n in ("raw_candidates", "raw_applications", "raw_interviews")})
 
 
+# Interviewers and offers -----------------------------------------------------
+
+def interviewer_load_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interviews held per interviewer and month."""
+    m = _models(spark, tables_dir)
+    return reports.interviewer_load_by_month(m["stg_interviews"], m["interview_panels"])
+
+
+def offer_acceptance_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers made, accepted and declined per recruiting source."""
+    m = _models(spark, tables_dir)
+    return decisions.offer_acceptance_funnel(m[MART], m["application_decisions"])
+
+
+def hire_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred hires against accepted offers, per recruiting source."""
+    m = _models(spark, tables_dir)
+    return decisions.hire_rule_audit(m[MART], m["raw_interviews"], m["application_decisions"])
+
+
 # Change feed ----------------------------------------------------------------
 
 def application_changes_merge_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,6 +330,11 @@ def _merged_models(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
     return m
 
 
+def mart_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the change feed adds to, removes from and alters in the hiring mart."""
+    return changes.mart_change_report(_models(spark, tables_dir)[MART], _merged_models(spark, tables_dir)[MART])
+
+
 def monthly_active_after_changes(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """The active-applications report over the merged applications."""
     return _merged_models(spark, tables_dir, as_of)["monthly_active_applications"]
@@ -353,6 +378,30 @@ def raw_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job(spark, tables_dir)
 
 
+def raw_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the sound raw records, and the others aside with their reasons."""
+    from hirelake.jobs.deliveries import raw_quarantine_load as job
+    return job(spark, tables_dir)
+
+
+def decision_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the decision log with typed dates and salaries, and untypable rows aside."""
+    from hirelake.jobs.deliveries import decision_delivery_load as job
+    return job(spark, tables_dir)
+
+
+def candidate_retention_purge(spark: SparkSession, tables_dir: str, cutoff: AsOf = None) -> DataFrame:
+    """Clear the stored names of candidates without activity since ``cutoff`` (default: two years ago)."""
+    from hirelake.jobs.retention import candidate_retention_purge as job
+    return job(spark, tables_dir, cutoff)
+
+
+def report_export(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write both monthly reports as text files in reading order."""
+    from hirelake.jobs.export import report_export as job
+    return job(spark, tables_dir, as_of)
+
+
 def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the three staging tables together, replacing earlier contents."""
     from hirelake.jobs.warehouse import staging_refresh as job

@@ -50,14 +50,34 @@ CANDIDATE_INTAKE = T.StructType([
     T.StructField("profile_created", T.StringType()),
 ])
 
+INTERVIEW_PANELS = T.StructType([
+    T.StructField("interview_id", T.LongType()),
+    T.StructField("interviewer_id", T.LongType()),
+])
+
+APPLICATION_DECISIONS = T.StructType([
+    T.StructField("decision_id", T.LongType()),
+    T.StructField("app_id", T.LongType()),
+    T.StructField("decision", T.StringType()),
+    T.StructField("decided_on", T.StringType()),
+    T.StructField("offered_salary", T.StringType()),
+    T.StructField("response", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "raw_candidates": RAW_CANDIDATES,
     "raw_applications": RAW_APPLICATIONS,
     "raw_interviews": RAW_INTERVIEWS,
     "application_changes": APPLICATION_CHANGES,
     "candidate_intake": CANDIDATE_INTAKE,
+    "interview_panels": INTERVIEW_PANELS,
+    "application_decisions": APPLICATION_DECISIONS,
 }
 
+# Tables of the warehouse itself; the others are optional deliveries that only their own reports read.
+WAREHOUSE_TABLES = ["raw_candidates", "raw_applications", "raw_interviews", "application_changes",
+                    "candidate_intake"]
+
 APPLICATION_COLUMNS = [f.name for f in RAW_APPLICATIONS.fields]
 CANDIDATE_COLUMNS = [f.name for f in RAW_CANDIDATES.fields]
 INTERVIEW_COLUMNS = [f.name for f in RAW_INTERVIEWS.fields]
@@ -74,6 +94,10 @@ PASSED = "Passed"
 REJECTED = "Rejected"
 NO_SHOW = "No Show"
 
+OFFER = "offer"
+ACCEPTED = "accepted"
+DECLINED = "declined"
+
 
 @dataclass(frozen=True)
 class Constraint:

@@ -2,45 +2,68 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hirelake.schemas import SCHEMAS
+from hirelake.schemas import SCHEMAS, WAREHOUSE_TABLES
 from hirelake.sources.tables import table_path
 
 RESULT_SCHEMA = ("table_name string, column_name string, declared_type string, "
                  "found_type string, status string")
 
 
+#: Part files whose schemas are read at the same time, each by a task on the executors.
+READS_AT_ONCE = 32
+
+
 class SchemaMismatch(Exception):
     """Raised when a landed table's stored schema differs from its declaration."""
 
 
-def stored_schema(spark: SparkSession, tables_dir: str, name: str):
-    """The schema stored in the table's Parquet footers, or None if it is absent."""
+def stored_schemas(spark: SparkSession, tables_dir: str, name: str) -> list[StructType]:
+    """The different schemas stored in the table's part files; none if it is absent."""
+    path = table_path(tables_dir, name)
     try:
-        return spark.read.parquet(table_path(tables_dir, name)).schema
+        files = [unquote(f) for f in spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()]
+        if len(files) < 2:
+            return [spark.read.parquet(path).schema]
     except AnalysisException:
-        return None
+        return []
+    read = spark.read.option("basePath", path)
+    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+        found = pool.map(lambda f: read.parquet(f).schema, files)
+        return list({schema.simpleString(): schema for schema in found}.values())
+
+
+def column_status(want: str | None, types: set[str | None]) -> tuple[str | None, str]:
+    """The type to report for a column, given its types in all part files (None: absent), and its status."""
+    if want is None:
+        return min(types - {None}), "unexpected"
+    if None in types:
+        return None, "missing"
+    wrong = types - {want}
+    return (min(wrong), "mismatch") if wrong else (want, "ok")
 
 
 def schema_report(spark: SparkSession, tables_dir: str,
                   tables: list[str] | None = None) -> list[tuple]:
-    """Rows (table, column, declared, found, status) for every declared and stored column."""
+    """Rows (table, column, declared, found, status) for every declared and stored column.
+
+    Every part file counts: a column is "ok" only if all of them have it with the declared type.
+    """
     rows = []
-    for name in tables or list(SCHEMAS):
-        declared = SCHEMAS[name]
-        found = stored_schema(spark, tables_dir, name)
-        found_types = {f.name: f.dataType.simpleString() for f in (found.fields if found else [])}
-        for f in declared.fields:
-            want = f.dataType.simpleString()
-            got = found_types.get(f.name)
-            status = "missing" if got is None else ("ok" if got == want else "mismatch")
-            rows.append((name, f.name, want, got, status))
-        names = {f.name for f in declared.fields}
-        for col, typ in found_types.items():
-            if col not in names:
-                rows.append((name, col, None, typ, "unexpected"))
+    for name in tables or WAREHOUSE_TABLES:
+        declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields}
+        found = [{f.name: f.dataType.simpleString() for f in s.fields}
+                 for s in stored_schemas(spark, tables_dir, name)]
+        for column in dict.fromkeys([*declared, *[c for types in found for c in types]]):
+            want = declared.get(column)
+            types = {t.get(column) for t in found} or {None}
+            rows.append((name, column, want, *column_status(want, types)))
     return rows
 
 

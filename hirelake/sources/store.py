@@ -1,17 +1,16 @@
 """Stored tables with all-or-nothing refreshes and appends.
 
-Every write goes to a new version folder. Only after Spark has committed
-the data does the store append one commit record file naming the new
-folders; readers see committed versions only. A replaced table shows its
-latest committed version; an appended table is the union of all of its
-committed versions. Several tables written by one job are committed by one
-record file, so they become visible together.
+A replaced table has two folders. A refresh overwrites the one that is not
+in use. Only after Spark has committed the data does the store append one
+commit record file naming the new folders; readers see committed versions
+only. Several tables written by one job are committed by one record file, so
+they become visible together. An appended table is the union of all parts
+committed, each in a folder of its own.
 
 A run stopped at any point therefore leaves no partial table visible, and
-a rerun commits newer versions with the same contents. Superseded version
-folders are kept; removing them is left to the warehouse's retention
-policy. Stored tables can also be published in the session catalog, one
-database per layer, as external Parquet tables.
+the next run overwrites what it left. A DataFrame read from a replaced table
+stays good through one refresh, not two. Stored tables can also be published
+in the session catalog, one database per layer, as external Parquet tables.
 """
 
 from __future__ import annotations
@@ -26,6 +25,9 @@ from pyspark.sql import functions as F
 
 from hirelake.session import dataset_slug, warehouse_root
 
+#: Folders of a replaced table, used in turn.
+SLOTS = ("a", "b")
+
 COMMIT_SCHEMA = "layer string, name string, version string, path string, row_count bigint"
 
 
@@ -59,13 +61,16 @@ class TableStore:
     def folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def stage(self, df: DataFrame, layer: str, name: str, version: str | None = None) -> Staged:
-        """Write ``df`` to a fresh version folder without making it visible."""
-        version = version or new_version()
-        path = f"{self.folder(layer, name)}/v{version}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return Staged(layer, name, version, path, rows)
+    def stage(self, df: DataFrame, layer: str, name: str) -> Staged:
+        """Write ``df`` to the table's folder not in use, without making it visible."""
+        current = self.current(layer, name)
+        first, second = (f"{self.folder(layer, name)}/{slot}" for slot in SLOTS)
+        path = second if current and current.path == first else first
+        df.write.mode("overwrite").parquet(path)
+        return self._staged(layer, name, path)
+
+    def _staged(self, layer: str, name: str, path: str) -> Staged:
+        return Staged(layer, name, new_version(), path, self.spark.read.parquet(path).count())
 
     def commit(self, staged: list[Staged]) -> None:
         """Make staged versions visible, all at once."""
@@ -82,8 +87,7 @@ class TableStore:
 
     def write_group(self, tables: dict[tuple[str, str], DataFrame]) -> list[Staged]:
         """Write several tables and commit them together."""
-        version = new_version()
-        staged = [self.stage(df, layer, name, version) for (layer, name), df in tables.items()]
+        staged = [self.stage(df, layer, name) for (layer, name), df in tables.items()]
         self.commit(staged)
         return staged
 
@@ -121,7 +125,11 @@ class TableStore:
 
     def append(self, df: DataFrame, layer: str, name: str) -> Staged:
         """Add ``df`` as a new committed part of an appended table."""
-        return self.write(df, layer, name)
+        path = f"{self.folder(layer, name)}/v{new_version()}"
+        df.write.mode("errorifexists").parquet(path)
+        staged = self._staged(layer, name, path)
+        self.commit([staged])
+        return staged
 
     def read_appended(self, layer: str, name: str, schema: str) -> DataFrame:
         """The union of all committed parts of an appended table (empty if none)."""
@@ -131,11 +139,25 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, layer: str, name: str) -> None:
-        """Point the catalog table ``layer.name`` at the latest committed version."""
+        """Point the table's catalog entry at the latest committed version."""
         cur = self.current(layer, name)
         if cur is None:
             raise LookupError(f"no committed version of {layer}.{name}")
-        publish_table(self.spark, layer, name, cur.path)
+        publish_table(self.spark, layer, published_name(layer, name), cur.path)
+
+    def republish(self, layer: str, name: str) -> None:
+        """Point an existing catalog entry at the latest committed version; do nothing without one."""
+        if self.spark.catalog.tableExists(f"{layer}.{published_name(layer, name)}"):
+            self.publish(layer, name)
+
+
+def published_name(layer: str, name: str) -> str:
+    """The catalog name of a stored table.
+
+    Models have views under their own names, which always show the current
+    landed tables; what a refresh stored of them is a snapshot beside the view.
+    """
+    return name if layer == "raw" else f"{name}_snapshot"
 
 
 def new_version() -> str:

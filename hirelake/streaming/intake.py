@@ -1,61 +1,31 @@
 """Appending candidate sign-ups from a stream, each exactly once.
 
-Every micro-batch is conformed like the batch intake; its accepted
-submissions not yet recorded are numbered above the largest candidate id
-so far (landed candidates and earlier appends) and committed as one append
-that carries each intake_id. A replayed batch finds its submissions
-already recorded and appends nothing, so an intake_id keeps its id across
-restarts and re-deliveries.
+Every micro-batch goes through the same append as the batch intake, into
+the same candidate table. A replayed batch finds its submissions already
+recorded and appends nothing, so an intake_id keeps its id across restarts
+and re-deliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hirelake.jobs.intake import APPENDED_SCHEMA, LAYER, REJECTED_SCHEMA
-from hirelake.operators.ids import sequential_ids
-from hirelake.plans import intake as intake_plans
+from hirelake.jobs.intake import append_signups, appended_candidates, rejected_signups
 from hirelake.sources.store import TableStore
 
-STREAM_APPENDED = "stream_appended_candidates"
-STREAM_REJECTED = "stream_rejected_signups"
-
 
 class StreamedIntake:
     """Candidate appends fed by a stream of sign-ups."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, candidates: DataFrame):
-        self.spark = spark
+    def __init__(self, store: TableStore, candidates: DataFrame):
         self.store = store
         self.candidates = candidates
 
-    def appended(self) -> DataFrame:
-        return self.store.read_appended(LAYER, STREAM_APPENDED, APPENDED_SCHEMA)
-
-    def rejected(self) -> DataFrame:
-        return self.store.read_appended(LAYER, STREAM_REJECTED, REJECTED_SCHEMA)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        conformed = intake_plans.conform_intake(batch)
-        done = self.appended()
-        new = (intake_plans.accepted_signups(conformed)
-               .join(done.select("intake_id"), "intake_id", "left_anti"))
-        if new.limit(1).count() > 0:
-            ids = self.candidates.select("candidate_id").unionByName(done.select("candidate_id"))
-            base = intake_plans.max_candidate_id(ids)
-            numbered = sequential_ids(new, ["received_at", "intake_id"], F.lit(base).cast("long"),
-                                      "candidate_id")
-            self.store.append(numbered.select("intake_id", "candidate_id", "full_name", "source",
-                                              "profile_created_date"), LAYER, STREAM_APPENDED)
-        rejected = (conformed.where(F.col("reject_reason").isNotNull())
-                    .dropDuplicates(["intake_id"])
-                    .select("intake_id", "received_at", "reject_reason")
-                    .join(self.rejected().select("intake_id"), "intake_id", "left_anti"))
-        if rejected.limit(1).count() > 0:
-            self.store.append(rejected, LAYER, STREAM_REJECTED)
+        append_signups(self.store, self.candidates, batch)
 
     def read(self) -> DataFrame:
-        return self.appended().select("intake_id", "candidate_id", "full_name", "source",
-                                      "profile_created_date")
+        return appended_candidates(self.store)
 
+    def rejected(self) -> DataFrame:
+        return rejected_signups(self.store)

@@ -68,7 +68,7 @@ def candidate_intake_stream_append(spark: SparkSession, tables_dir: str,
                                    store: TableStore | None = None) -> DataFrame:
     require_declared_schemas(spark, tables_dir, ["raw_candidates", "candidate_intake"])
     store = store or TableStore.for_dataset(spark, tables_dir)
-    job = StreamedIntake(spark, store, Models(spark, tables_dir)["raw_candidates"])
+    job = StreamedIntake(store, Models(spark, tables_dir)["raw_candidates"])
     run_available(read_landed_stream(spark, tables_dir, "candidate_intake"), job.apply_batch,
                   checkpoint_location(store.root, "candidate_intake"))
     return job.read()

@@ -74,7 +74,7 @@ def test_full_run_rerun_and_views(spark, scratch):
     assert first == {"stg_candidates": 5, "stg_applications": 7, "stg_interviews": 9,
                      "dm_hiring_process": 7, "quality_alerts": 1, "data_test_suite": 35,
                      "monthly_active_applications": 6, "cumulative_hires_by_source": 45}
-    assert spark.table("marts.dm_hiring_process").count() == 7
+    assert spark.table("marts.dm_hiring_process_snapshot").count() == 7
     views = {r.relation_name: r.row_count for r in warehouse.layer_views_publish(spark, landed).collect()}
     assert views["stg_interviews"] == 9 and views["dm_hiring_process"] == 7
     assert views["cumulative_hires_by_source"] == 45

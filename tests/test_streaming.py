@@ -104,10 +104,10 @@ def test_intake_stream_keeps_ids_across_redelivery(spark, scratch):
     rows = [(100 + i, TS(2025, 1, 1 + i), f"Person {i}", "LinkedIn", "2020-01-01")
             for i in range(4)]                             # made-up sign-ups for the test
     feed.deliver(rows[:2])
-    run_available(feed.stream(), StreamedIntake(spark, store, cands).apply_batch, f"{root}/cp")
-    first = {r.intake_id: r.candidate_id for r in StreamedIntake(spark, store, cands).read().collect()}
+    run_available(feed.stream(), StreamedIntake(store, cands).apply_batch, f"{root}/cp")
+    first = {r.intake_id: r.candidate_id for r in StreamedIntake(store, cands).read().collect()}
     feed.deliver(rows[1:] + [(104, TS(2025, 2, 1), None, "LinkedIn", "2020-01-01")])
-    job = StreamedIntake(spark, store, cands)
+    job = StreamedIntake(store, cands)
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
     job.apply_batch(spark.createDataFrame(rows, SCHEMAS["candidate_intake"]), 7)   # replay
     got = {r.intake_id: r.candidate_id for r in job.read().collect()}
