@@ -8,10 +8,9 @@ must have a JSON header that names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,9 +28,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # DER starts with 0x30, which base64 writes as M and one of A to P.
-_BASE64_KEY = re.compile(r"M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_HEX_KEY = re.compile(r"(?i:30[0-9a-f]{62,})")
-_SSH = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64_KEY = re.compile(r"M[A-P](?=[A-Za-z0-9+/\\]{10})")
+_HEX_KEY = re.compile(r"30(?=[0-9a-fA-F]{16})")
+_SSH = re.compile(r"b3BlbnNzaC1rZXktdjEA")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+_HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
+# What may stand between a key's digits: line breaks, also escaped ones, with indentation, and the escape of a slash.
+_GAP = re.compile(r"(?:\s|\\+[rn])+|\\+(?=/)")
 
 
 def find(text: str | None) -> list[tuple[str, int, int]]:
@@ -47,10 +50,9 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _TOKEN.finditer(text) if _is_token(m[0])]
-    found += [("key", m.start(), m.start() + n) for m in _BASE64_KEY.finditer(text) if (n := _key_chars(m[0], base64.b64decode, 4, 3))]
-    found += [("key", m.start(), m.start() + n) for m in _HEX_KEY.finditer(text) if (n := _key_chars(m[0], bytes.fromhex, 2, 1))]
-    if "b3BlbnNz" in text:
-        found += [("ssh", *m.span()) for m in _SSH.finditer(text) if _is_ssh_key(_decoded(m[0]))]
+    found += [("key", *span) for span in _spans_of(_BASE64_KEY, text, lambda at: _key_end(text, at, _BASE64, _decoded, 4, 3))]
+    found += [("key", *span) for span in _spans_of(_HEX_KEY, text, lambda at: _key_end(text, at, _HEX_DIGITS, bytes.fromhex, 2, 1))]
+    found += [("ssh", *span) for span in _spans_of(_SSH, text, lambda at: _ssh_end(text, at))]
     kinds = PATTERN_KINDS + CONFIRMED_KINDS
     return sorted(found, key=lambda x: (x[1], kinds.index(x[0]), x[2]))
 
@@ -92,37 +94,74 @@ def _length(start: bytes) -> tuple[int, int]:
     return int.from_bytes(start[2 : 2 + more]) if more else start[1], 2 + more
 
 
-def _key_chars(digits: str, decode, chars: int, per: int) -> int:
-    """How many characters of the run make up a private key; 0 if it doesn't start with one.
+def _spans_of(starts: re.Pattern, text: str, end_of: Callable[[int], int]) -> Iterator[tuple[int, int]]:
+    """Start and end of each key. The search goes on right after a key, and at the next possible start where there is none."""
+    after = 0
+    for m in starts.finditer(text):
+        if m.start() >= after and (end := end_of(m.start())):
+            yield m.start(), end
+            after = end
 
-    Characters after the key's own length are left out. ``chars`` characters stand for ``per`` bytes.
-    """
-    plain = re.sub(r"\s|=", "", digits)
-    try:
-        size, head = _length(decode(plain[:8]))
-        need = -(-(size + head) * chars // per)
-        if not head or need > len(plain):
-            return 0
-        own = plain[:need]
-        data = _decoded(own) if chars == 4 else decode(own)
-    except (ValueError, binascii.Error):
+
+def _taken(text: str, at: int, count: int, digits: re.Pattern) -> tuple[str, int]:
+    """The next ``count`` digits without the gaps between them, or as many as there are, and where they end."""
+    runs, end = [], at
+    while count and (run := digits.match(text, at, at + count)):
+        runs.append(run[0])
+        count, at = count - len(run[0]), run.end()
+        end = at
+        while gap := _GAP.match(text, at):
+            at = gap.end()
+    return "".join(runs), end
+
+
+def _padded(text: str, end: int) -> int:
+    return end + len(re.match("=*", text[end : end + 2])[0])
+
+
+def _key_end(text: str, at: int, digits: re.Pattern, decode: Callable[[str], bytes], chars: int, per: int) -> int:
+    """Where the private key that starts there ends; 0 if none does. ``chars`` digits stand for ``per`` bytes."""
+    start, _ = _taken(text, at, 9 * chars // per, digits)
+    if len(start) < 9 * chars // per:
+        return 0
+    start = decode(start)
+    size, head = _length(start)
+    if not head or start[head : head + 3] not in (b"\2\1\0", b"\2\1\1"):  # the version
         return 0
-    outer = _parts(data[: size + head])
+    need = -(-(size + head) * chars // per)
+    own, end = _taken(text, at, need, digits) if need <= len(text) - at else ("", at)
+    if len(own) < need:
+        return 0
+    outer = _parts(decode(own)[: size + head])
     inner = _parts(outer[0][1]) if outer and outer[0][0] == 0x30 else None
     tags = [tag for tag, _ in inner or []]
     # Private keys: a version, then eight numbers (RSA), or a named algorithm and the key, or the key itself.
-    if tags[:1] != [2] or inner[0][1] not in (b"\0", b"\1") or not (tags == [2] * 9 or tags[1:3] == [0x30, 4] or tags[1:2] == [4]):
+    if not (tags == [2] * 9 or tags[1:3] == [0x30, 4] or tags[1:2] == [4]):
         return 0
-    at = [i for i, c in enumerate(digits) if not c.isspace() and c != "="][need - 1] + 1
-    return at + len(re.match("=*", digits[at:])[0])
+    return _padded(text, end) if chars == 4 else end
+
 
+def _ssh_end(text: str, start: int) -> int:
+    """Where the OpenSSH key that starts there ends, or its digits do if it is cut off; 0 if none does.
 
-def _is_ssh_key(data: bytes) -> bool:
-    """Whether three names and a number of keys follow the format's name, each within the data."""
-    at = len(b"openssh-key-v1\0")
+    The format's name is followed by three names, the number of keys, each public key and all private ones.
+    """
+    first = at = len(b"openssh-key-v1\0")
+    data = lambda size: _decoded(_taken(text, start, -(-size * 4 // 3), _BASE64)[0])
+    number = lambda at: int.from_bytes(x[at : at + 4]) if len(x := data(at + 4)) >= at + 4 else None
     for _ in range(3):
-        at += 4 + int.from_bytes(data[at : at + 4])
-    return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4]) <= 16
+        if (size := number(at)) is None:
+            return 0
+        at += 4 + size
+    if not 1 <= (keys := number(at) or 0) <= 16:
+        return 0
+    at += 4
+    for _ in range(keys + 1):
+        at += 4 + (number(at) or 0)
+    cipher = data(first + 40)[first + 4 :]
+    if re.match(rb"aes\d+-gcm|chacha20-poly1305", cipher):
+        at += 16  # a checksum follows
+    return _padded(text, _taken(text, start, -(-at * 4 // 3), _BASE64)[1])
 
 
 @F.pandas_udf(SPANS)

@@ -41,6 +41,25 @@ def test_encoded_keys_are_confirmed_by_their_structure():
     assert kinds("eyJhbGciOiJub25lIn0.not.json") == []
 
 
+def test_every_key_of_a_list_is_found():
+    """Ed25519 keys fill a line of 64 digits without padding."""
+    keys = [base64.b64encode(part(0x30, part(2, b"\0"), part(0x30, part(6, b"\x2b\x65\x70")), part(4, part(4, bytes([k]) * 32)))).decode() for k in range(5)]
+    assert kinds("\n".join(keys)) == [("key", x) for x in keys]
+    assert kinds("MAMAMAMAMAMA" * 4 + "\n" + keys[0] + keys[1]) == [("key", keys[0]), ("key", keys[1])]
+
+
+def test_lines_of_a_key_can_be_escaped_or_indented():
+    digits = base64.b64encode(RSA).decode()
+    ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4) + x for x in (b"none", b"none", b"")) + (1).to_bytes(4)
+    ssh = base64.b64encode(ssh + b"".join(len(x).to_bytes(4) + x for x in (b"public" * 9, b"private" * 30))).decode()
+    for kind, key in (("key", digits), ("ssh", ssh)):
+        for between in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", " "):
+            wrapped = between.join(key[i : i + 64] for i in range(0, len(key), 64))
+            assert kinds(f"-----{between}{wrapped}{between}more{between}-----") == [(kind, wrapped)]
+            assert secrets.redact(f"a {wrapped}{between}b") == f"a [secret]{between}b"
+    assert kinds(digits.replace("/", "\\/")) == [("key", digits.replace("/", "\\/"))]
+
+
 def test_columns(spark):
     rows = [("token=abcdef and token=ghijkl",), (None,), ("",), ("a " * 500_000 + "AKIA" + "B" * 20,)]
     docs = spark.createDataFrame(rows, "text string").coalesce(1)
