@@ -4,12 +4,14 @@ For each language, a suffix automaton holds every substring of a bounded sample
 of its labelled text. A document is cut, from left to right, into the longest
 phrases that occur in the sample. Related text gives few long phrases. A phrase
 costs the logarithm of the sample's size, so samples of unequal size compare.
+The automata are used in groups of languages, so that any number of them fits in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from hirelake.llm import text_bytes
 #: Bytes of a document that are parsed in one go; a phrase also ends with its stretch.
 STRETCH = 256
 UNKNOWN = "und"
+#: Languages whose automata are in memory as whole tables at once.
+GROUP = 8
 
 # Bytes as symbols: a-z (either case), one for everything else in ASCII, and the bytes of other letters.
 _SYMBOL = np.arange(256)
@@ -39,30 +43,65 @@ class Model:
     phrase_bits: np.ndarray
 
 
-def train(rows: DataFrame, text: str = "text", language: str = "lang", pieces: int = 96, piece_chars: int = 340, most_languages: int = 64) -> Model:
-    """A model from at most ``pieces`` pieces of text per language, each from another place of another text.
+@dataclass(frozen=True, eq=False)
+class Packed:
+    """A model in a tenth of the memory: of its steps, only those that lead somewhere."""
 
-    As many pieces again give a first model. A piece is left out if that one
-    finds another language in it, so a few wrong labels do no harm. Rows without language or text teach nothing. Beyond ``most_languages``
-    languages, those with the most rows are learned.
+    model: Model
+    size: int
+    cells: np.ndarray
+    to: np.ndarray
+
+
+def packed(model: Model) -> Packed:
+    cells = np.flatnonzero(model.steps >= 0)
+    return Packed(replace(model, steps=model.steps[:0]), len(model.steps), cells.astype(np.uint32), model.steps[cells])
+
+
+@lru_cache(maxsize=1)
+def unpacked(group: Packed) -> Model:
+    steps = np.full(group.size, -1, np.int32)
+    steps[group.cells] = group.to
+    return replace(group.model, steps=steps)
+
+
+def train(rows: DataFrame, text: str = "text", language: str = "lang", pieces: int = 96, piece_chars: int = 340) -> list[Packed]:
+    """Models of all labelled languages, from at most ``pieces`` pieces of text per language, each from another place of another text.
+
+    As many pieces again give first models. A piece is left out if those
+    find another language in it, so a few wrong labels do no harm. Rows without language or text teach nothing.
+    Copies of a text count once.
     """
     rows = rows.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).where("language is not null and length(trim(text)) > 0")
-    names = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages).select("language")
-    drawn = rows.join(F.broadcast(names), "language").withColumn("draw", F.xxhash64("text"))
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    ranked = rows.select("language", "draw").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw"))).where(F.col("rank") <= 2 * pieces)
     place = F.pmod(F.shiftright("draw", 8), F.greatest(F.lit(1), F.length("text") - piece_chars)).cast("int") + 1
-    drawn = drawn.select("language", "draw", F.substring("text", place, F.lit(piece_chars)).alias("piece"))
-    drawn = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw", "piece"))).where(F.col("rank") <= 2 * pieces)
-    samples: dict[str, list[str]] = {}
-    for row in drawn.orderBy("language", "rank").collect():
-        if row["piece"] not in samples.setdefault(row["language"], []):
-            samples[row["language"]].append(row["piece"])
-    first = built({name: found[::2] for name, found in samples.items()})
-    for k, (name, found) in enumerate(sorted(samples.items())):
-        tried = found[1::2]
-        data = [np.frombuffer(x.encode(), np.uint8) for x in tried]
-        cost = parsed(first, np.concatenate([np.zeros(0, np.uint8), *data]), np.cumsum([0, *map(len, data)])) * first.phrase_bits
-        samples[name] = [x for x, row in zip(tried, cost, strict=True) if row[k] == row.min()] or found
-    return built(samples)
+    drawn = rows.join(F.broadcast(ranked), ["language", "draw"]).select("language", "rank", F.substring("text", place, F.lit(piece_chars)).alias("piece"))
+    samples: dict[str, dict[str, None]] = {}
+    for row in drawn.groupBy("language", "rank").agg(F.min("piece").alias("piece")).orderBy("language", "rank").collect():
+        samples.setdefault(row["language"], {})[row["piece"]] = None
+    found = {name: list(x) for name, x in samples.items()}
+    tried = [(name, x) for name in sorted(found) for x in found[name][1::2]]
+    data = [np.frombuffer(x.encode(), np.uint8) for _, x in tried]
+    data, ends = np.concatenate([np.zeros(0, np.uint8), *data]), np.cumsum([0, *map(len, data)])
+    least, own = np.full(len(tried), np.inf), np.full(len(tried), np.inf)
+    for names in _groups(found):
+        first = built({name: found[name][::2] for name in names})
+        cost = parsed(first, data, ends) * first.phrase_bits
+        least = np.minimum(least, cost.min(1))
+        column = {name: k for k, name in enumerate(first.names)}
+        mine = [i for i, (name, _) in enumerate(tried) if name in column]
+        own[mine] = cost[mine, [column[tried[i][0]] for i in mine]]
+    right: dict[str, list[str]] = {}
+    for (name, x), fits in zip(tried, own == least, strict=True):
+        if fits:
+            right.setdefault(name, []).append(x)
+    return [packed(built({name: right.get(name, found[name]) for name in names})) for names in _groups(found)]
+
+
+def _groups(names: Iterable[str]) -> list[list[str]]:
+    names = sorted(names)
+    return [names[k : k + GROUP] for k in range(0, len(names), GROUP)]
 
 
 def built(samples: dict[str, list[str]]) -> Model:
@@ -75,9 +114,9 @@ def built(samples: dict[str, list[str]]) -> Model:
     for pieces in data.values():
         table = _automaton([c for x in pieces for c in [*symbols[x].tolist(), len(seen) + 1]], len(seen) + 1)
         roots.append(at)
-        tables.append(np.where(table > 0, table + at, -1))
+        tables.append(np.where(table > 0, table + at, -1).astype(np.int32))
         at += len(table)
-    steps = np.concatenate(tables).astype(np.int32) if tables else np.zeros((0, 1), np.int32)
+    steps = np.concatenate(tables) if tables else np.zeros((0, 1), np.int32)
     return Model(list(data), symbols, steps.ravel(), np.array(roots, np.int64), np.log2([2 + sum(map(len, x)) for x in data.values()]))
 
 
@@ -142,34 +181,36 @@ def parsed(model: Model, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-def identified(model: Model, spark, text: str | Column) -> Column:
+def identified(models: list[Packed], spark, text: str | Column) -> Column:
     """A struct for each text: ``lang``, ``score`` (0 to 1: how far the runner-up is behind) and ``bits`` (cost of a
     byte, without the last phrase of each stretch).
 
     ``und`` with score 0 for a null, a text without letters, and where no
     language was learned. On a tie the first name in order wins.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(models)
 
     @F.arrow_udf("struct<lang:string,score:double,bits:double>")
     def identify(texts: pa.Array) -> pa.Array:
         names, scores, bits = [], [], []
+        known_names = [name for group in shared.value for name in group.model.names]
+        phrase_bits = np.concatenate([np.zeros(0), *(group.model.phrase_bits for group in shared.value)])
         for batch, data, ends in text_bytes.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-            m = shared.value
             plain = np.concatenate([[0], np.cumsum((_SYMBOL[data] > 96) & (data < 128))])
             letters = np.diff(plain[ends]) > 0
             for i in np.flatnonzero(~letters & (np.diff(ends) > 0)):
                 letters[i] = any(c.isalpha() for c in data[ends[i] : ends[i + 1]].tobytes().decode())
-            if not m.names:
+            if not known_names:
                 letters[:] = False
             sizes = np.maximum(np.diff(ends), 1)
-            cost = parsed(m, data, ends) * m.phrase_bits / sizes[:, None]
+            phrases = [parsed(unpacked(group), data, ends) for group in shared.value]
+            cost = np.hstack([np.zeros((len(sizes), 0)), *phrases]) * phrase_bits / sizes[:, None]
             ranked = np.sort(cost, 1)
-            best = ranked[:, 0] if m.names else np.zeros(len(letters))
-            second = ranked[:, 1] if len(m.names) > 1 else 2 * best
-            names += [m.names[i] if known else UNKNOWN for i, known in zip(cost.argmin(1) if m.names else letters, letters, strict=True)]
+            best = ranked[:, 0] if known_names else np.zeros(len(letters))
+            second = ranked[:, 1] if len(known_names) > 1 else 2 * best
+            names += [known_names[i] if known else UNKNOWN for i, known in zip(cost.argmin(1) if known_names else letters, letters, strict=True)]
             scores.append(np.where(letters, 1 - best / np.maximum(second, 1e-9), 0))
-            last = m.phrase_bits[cost.argmin(1)] * -(-sizes // STRETCH) / sizes if m.names else 0
+            last = phrase_bits[cost.argmin(1)] * -(-sizes // STRETCH) / sizes if known_names else 0
             bits.append(np.where(letters, best - last, 0))
         flat = lambda x: np.concatenate([np.zeros(0), *x])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(flat(scores)), pa.array(flat(bits))], ["lang", "score", "bits"])

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from hirelake.llm import language
 from hirelake.llm.tables import read
 
@@ -47,3 +49,28 @@ def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(None, "text"), ("en", None)], "lang string, text string")
     model = language.train(rows)
     assert [r[0]["lang"] for r in rows.select(language.identified(model, spark, "text")).collect()] == ["und", "und"]
+
+
+def test_copies_of_a_text_teach_once(spark):
+    """Made-up words. The text with the lowest hash, which is drawn first, has many copies."""
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(40)]
+    rows = spark.createDataFrame([("x", t) for t in texts], "lang string, text string")
+    lowest = rows.orderBy(F.xxhash64("text")).limit(1)
+    copied = rows.union(lowest.crossJoin(spark.range(300)).select("lang", "text"))
+    sizes = [[m.size for m in language.train(x)] for x in (rows, copied)]
+    assert sizes[0] == sizes[1]
+
+
+def test_every_labelled_language_is_learned(spark):
+    """Made-up languages, each of words of its own, and one in another script that has the fewest rows."""
+    draw = random.Random(7)
+    words = {f"l{k:02}": ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(12)] for k in range(70)}
+    words["zz"] = ["".join(draw.choices("αβγδεζηθ", k=6)) for _ in range(12)]
+    text = lambda name: " ".join(draw.choices(words[name], k=30))
+    rows = [(name, text(name)) for name in words for _ in range(3 if name == "zz" else 4)]
+    models = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    held = spark.createDataFrame([(name, text(name)) for name in words], "lang string, text string").coalesce(1)
+    found = held.select("lang", language.identified(models, spark, "text").alias("found")).collect()
+    assert [r["found"]["lang"] for r in found] == list(words)
+    assert all(r["found"]["bits"] < 6 for r in found)
