@@ -12,22 +12,68 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "reserved": "All rights reserved",
+_GNU = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU *{1}* Public License as published by the
+Free Software Foundation, either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} Public License for more details."""
+_GNU_START = _GNU[: _GNU.index(" This {0} is distributed")]
+_GNU_SHORT = "licensed under the GNU *{1}* Public License, version {2}"
+_CC = "This work is licensed under a Creative Commons *{}* 4.0 International License"
+
+
+def _gnu(thing: str, kind: str, version: str) -> list[str]:
+    return [x.format(thing, kind, version) for x in (_GNU, _GNU_START, _GNU_SHORT)]
+
+
+#: File headers and sentences that name a license. A notice must have the words between asterisks.
+HEADERS = {
+    "Apache-2.0": [
+        "Licensed under the *Apache* License, Version 2.0",
+        """Licensed under the *Apache* License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.""",
+    ],
+    "MIT": ["Released under the *MIT* License", "Licensed under the *MIT* License"],
+    "BSD-3-Clause": ["Use of this source code is governed by a *BSD-style* license"],
+    "GPL-2.0": _gnu("program", "General", "2"),
+    "GPL-3.0": [*_gnu("program", "General", "3"), "This work is licensed under the GNU *General* Public License, version 3"],
+    "LGPL-2.1": _gnu("library", "Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("library", "Lesser General", "3"),
+    "AGPL-3.0": _gnu("program", "Affero General", "3"),
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. 2.0",
+        """This Source Code Form is subject to the terms of the *Mozilla* Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse* Public License 2.0"],
+    "BSL-1.0": ["Distributed under the *Boost* Software License, Version 1.0"],
+    "CC0-1.0": ["To the extent possible under law, the author has *waived* all copyright and related or neighboring rights to this work", "Released under *CC0* 1.0 Universal"],
+    "CC-BY-4.0": [_CC.format("Attribution"), "Licensed under CC *BY* 4.0"],
+    "CC-BY-SA-4.0": [_CC.format("Attribution-ShareAlike"), "Licensed under CC *BY-SA* 4.0"],
+    "CC-BY-ND-4.0": [_CC.format("Attribution-NoDerivatives"), "Licensed under CC *BY-ND* 4.0"],
+    "CC-BY-NC-4.0": [_CC.format("Attribution-NonCommercial"), "Licensed under CC *BY-NC* 4.0"],
+    "CC-BY-NC-SA-4.0": [_CC.format("Attribution-NonCommercial-ShareAlike"), "Licensed under CC *BY-NC-SA* 4.0"],
+    "CC-BY-NC-ND-4.0": [_CC.format("Attribution-NonCommercial-NoDerivatives"), "Licensed under CC *BY-NC-ND* 4.0"],
+    "reserved": ["All rights reserved"],
 }
+
+
+@lru_cache(maxsize=1)
+def known_notices() -> dict[str, list[str]]:
+    """The headers and the full texts of common licenses, by license."""
+    found = {name: list(texts) for name, texts in HEADERS.items()}
+    for file in (files("hirelake.llm") / "license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8").replace("*", " "))
+    return found
+
+
 FOUND = ArrayType(StructType().add("license", StringType()).add("coverage", DoubleType()).add("start", IntegerType()).add("end", IntegerType()))
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -70,34 +116,52 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Scanner:
-    def __init__(self, templates: Mapping[str, str], coverage: float):
+    def __init__(self, templates: Mapping[str, str | Sequence[str]], coverage: float):
         self.coverage = coverage
         self.templates = []
-        for name, text in templates.items():
-            words = _WORD.findall(text.lower())
+        self.by_key: dict[str, list[int]] = {}
+        for name, text in ((name, x) for name, texts in templates.items() for x in ([texts] if isinstance(texts, str) else texts)):
+            words, counts = _WORD.findall(text.lower()), Counter(_WORD.findall(text.lower()))
+            named = {w for x in re.findall(r"\*(.+?)\*", text) for w in _WORD.findall(x.lower())}
             # So many words can be missing. One more of them, and one must be there: the longest are the rarest.
             missing = int(len(words) * (1 - coverage) + 1e-9)
-            self.templates.append((name, words, set(sorted(words, key=lambda w: (words.count(w), -len(w)))[: missing + 1])))
+            keys = named or set(sorted(words, key=lambda w: (counts[w], -len(w)))[: missing + 1])
+            for key in keys:
+                self.by_key.setdefault(key, []).append(len(self.templates))
+            self.templates.append((name, words, counts, named, keys))
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, start, end) of each notice, by start; characters, the end exclusive. Of overlapping ones, that with the most words stays."""
-        found, lower, words = [], (text or "").lower(), None
-        for name, template, keys in self.templates:
-            if not any(k in lower for k in keys):
+        found, text = [], text or ""
+        lower = text.lower()
+        if len(lower) == len(text):
+            words = _WORD.findall(lower)
+        else:
+            words = [w.lower() for w in _WORD.findall(text)]
+        there, places = Counter(words), None
+        for k in sorted({k for w in self.by_key.keys() & there.keys() for k in self.by_key[w]}):
+            name, template, counts, named, keys = self.templates[k]
+            least = self.coverage * len(template) - 1e-9
+            if len(words) < least:
+                continue
+            if sum(min(n, there[w]) for w, n in counts.items()) < least:
                 continue
-            if words is None:
-                places = [m.span() for m in _WORD.finditer(lower)] if len(lower) == len(text) else [m.span() for m in _WORD.finditer(text)]
-                words = [text[a:b].lower() for a, b in places]
-            after = 0
+            places = places or [m.span() for m in _WORD.finditer(lower if len(lower) == len(text) else text)]
+            after = again = 0
             for at in (i for i, w in enumerate(words) if w in keys):
-                if at < after:
+                if at < max(after, again):
                     continue
-                spare, first = len(template) // 4, at - template.index(words[at])  # a few words may have been put in
-                stretch = max(after, first - spare), first + len(template) + spare
-                first, pairs = stretch[0], aligned(template, words[slice(*stretch)])
-                if len(pairs) >= self.coverage * len(template) - 1e-9:
-                    start, after = first + pairs[0][1], first + pairs[-1][1] + 1
-                    found.append((len(pairs), name, len(pairs) / len(template), places[start][0], places[after - 1][1]))
+                begin = at - template.index(words[at])
+                # A few words may have been put in.
+                for start, stop in ((begin - len(template) // 4, begin + len(template) * 5 // 4),):
+                    first = max(after, start)
+                    pairs = aligned(template, words[first:stop])
+                    if len(pairs) >= least and named <= {template[i] for i, _ in pairs}:
+                        start, after = first + pairs[0][1], first + pairs[-1][1] + 1
+                        found.append((len(pairs), name, len(pairs) / len(template), places[start][0], places[after - 1][1]))
+                        break
+                else:
+                    again = at + len(template) // 8  # until there, the stretch is nearly the same
         kept: list[tuple] = []
         for _, *notice in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
             if all(notice[3] <= x[2] or notice[2] >= x[3] for x in kept):
@@ -105,8 +169,9 @@ class Scanner:
         return sorted(kept, key=lambda x: x[2])
 
 
-def notices(text: str | Column, templates: Mapping[str, str] = NOTICES, coverage: float = 0.8) -> Column:
-    """An array of (license, coverage, start, end) for each whole text; empty for a null."""
+def notices(text: str | Column, templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = 0.8) -> Column:
+    """An array of (license, coverage, start, end) for each whole text; empty for a null. Without templates, those of common licenses are used."""
+    templates = known_notices() if templates is None else templates
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scanner = Scanner(templates, coverage)

@@ -22,3 +22,16 @@ def test_notices(spark):
     assert [x[0] for x in found[1]] == ["Apache-2.0", "reserved", "reserved"] and found[1][0][1] == 0.86
     assert found[2] == found[3] == found[4] == []
     assert found[5] == [("MIT", 1.0, "Released under the MIT license")]
+
+
+def names(text):
+    return [x[0] for x in licenses.Scanner(licenses.known_notices(), 0.8).find(text)]
+
+
+def test_full_texts_and_file_headers():
+    for name, texts in licenses.known_notices().items():
+        for text in texts:
+            assert names(f"Some words before.\n{text.replace('*', '')}\nAnd some after.") == [name], text[:80]
+    mit = """Copyright (c) 2020 A. Author. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction"""
+    assert names(mit + licenses.known_notices()["MIT"][-1][290:]) == ["MIT"]
