@@ -152,8 +152,8 @@ class Scanner:
                 if at < max(after, again):
                     continue
                 begin = at - template.index(words[at])
-                # A few words may have been put in.
-                for start, stop in ((begin - len(template) // 4, begin + len(template) * 5 // 4),):
+                # Nearby first, so that of two notices in a row each is found; then with room for any words put in.
+                for start, stop in ((begin - len(template) // 4, begin + len(template) * 5 // 4), (at - 2 * len(template), at + 2 * len(template) + 1)):
                     first = max(after, start)
                     pairs = aligned(template, words[first:stop])
                     if len(pairs) >= least and named <= {template[i] for i, _ in pairs}:

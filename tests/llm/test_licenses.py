@@ -35,3 +35,9 @@ def test_full_texts_and_file_headers():
     mit = """Copyright (c) 2020 A. Author. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
     files (the "Software"), to deal in the Software without restriction"""
     assert names(mit + licenses.known_notices()["MIT"][-1][290:]) == ["MIT"]
+
+
+def test_words_put_in():
+    assert names("Licensed under the terms of the Apache License, Version 2.0") == ["Apache-2.0"]
+    assert names("This file is released by its authors under the terms of the well-known MIT license.") == ["MIT"]
+    assert names("The film was released in May under the new license.") == []
