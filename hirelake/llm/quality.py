@@ -1,8 +1,8 @@
 """Quality rules with thresholds that each language and source sets for itself, by DataFrame functions alone.
 
 Counts of every text are stored once. Quantile sketches of three measures are
-built for each language and source and merged for each language; a small group
-uses its language's sketch. A text fails if a measure lies far outside of what
+built for each language and source, merged for each language, and once more for
+all texts; a small group uses its language's sketch, a small language that of all. A text fails if a measure lies far outside of what
 its group usually has.
 """
 
@@ -58,8 +58,8 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
     base_failed: under 10 words, or over 20 % of them repeated. kept: not so,
     and no measure over its group's fence, three times the distance between the
     quartiles above the upper one, by its margin. A group of fewer than
-    ``fewest`` texts uses its language's fences; where that has fewer, too, only
-    base_failed decides. Null languages and sources are groups of their own.
+    ``fewest`` texts uses its language's fences; where that has fewer, too, those
+    of all texts. Null languages and sources are groups of their own.
     """
     rows = counted(docs.select("*", F.coalesce(F.col(language).cast("string"), F.lit("")).alias("_language"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source")), text)
     rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
@@ -68,7 +68,8 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
 
     groups = stored(some.groupBy("_language", "_source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m.cast("double")).alias(name) for name, m in measures.items())))
     languages = groups.groupBy("_language").agg(F.sum("n").alias("n_all"), *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in measures))
-    fences = groups.join(languages, "_language").select("_language", "_source", *(_fence(name, fewest) for name in measures))
+    whole = languages.agg(*(F.kll_merge_agg_double(f"{name}_all").alias(f"{name}_whole") for name in measures))
+    fences = groups.join(languages, "_language").crossJoin(F.broadcast(whole)).select("_language", "_source", *(_fence(name, fewest) for name in measures))
     over = lambda name: F.coalesce(measures[name] > F.col(f"_{name}") + MARGINS[name], F.lit(False))
     verdict = ~(F.col("base_failed") | over("symbols") | over("repeated_lines") | over("word_length"))
     joined = rows.join(bounded(stored(fences)), ["_language", "_source"], "left").withColumn("kept", verdict)
@@ -76,6 +77,6 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
 
 
 def _fence(name: str, fewest: int) -> Column:
-    sketch = F.when(F.col("n") >= fewest, F.col(name)).when(F.col("n_all") >= fewest, F.col(f"{name}_all"))
+    sketch = F.when(F.col("n") >= fewest, F.col(name)).when(F.col("n_all") >= fewest, F.col(f"{name}_all")).otherwise(F.col(f"{name}_whole"))
     low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
     return (high + 3 * (high - low)).alias(f"_{name}")

@@ -34,5 +34,13 @@ def test_thresholds_follow_the_group(spark):
     assert sum(r["base_failed"] for r in found) == 2 and len(found) == len(rows)
 
 
+def test_small_languages_use_the_thresholds_of_all_texts(spark):
+    """Invented texts in languages of 20 texts each; one text is full of symbols."""
+    prose = lambda i, mark: " ".join(f"w{i}x{k}{mark}" for k in range(30))
+    rows = [(i, f"l{i % 3}", "web", prose(i, "")) for i in range(60)] + [(99, "l0", "web", prose(99, "||||"))]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).collect()
+    assert [r["doc_id"] for r in found if not r["kept"]] == [99] and len(found) == 61
+
+
 def test_empty_table(spark):
     assert quality.judged(spark.createDataFrame([], "lang string, source string, text string")).collect() == []
