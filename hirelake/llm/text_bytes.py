@@ -55,9 +55,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
         pa.default_memory_pool().release_unused()
 
 
-def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word in ``data``, and the number of words before each text's end (after a first 0)."""
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+def word_bounds(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word in ``data``, and the number of words before each text's end (after a first 0).
+
+    ``between`` tells for each of the 256 bytes whether it separates words.
+    """
+    inside = np.concatenate([[False], ~between[data], [False]])
     edge = inside[1:] != inside[:-1]
     cuts = ends[(ends > 0) & (ends < len(data))]
     touching = cuts[inside[cuts] & inside[cuts + 1]]  # a word ends one text and another begins the next
