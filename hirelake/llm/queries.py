@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, url_filter, warc
+from hirelake.llm import collocations, language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, url_filter, warc
 from hirelake.llm.tables import read, with_small_batches
 from hirelake.session import checkpoint_root
 
@@ -84,3 +84,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth embedding by inner product."""
     return neighbours.nearest(read(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.collocations(read(with_small_batches(spark), folder, "documents"))
