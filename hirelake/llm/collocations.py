@@ -15,6 +15,7 @@ hits cost work, not correctness.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ from hirelake.llm.tables import stored
 
 #: Suffixes in a group (about 50 MB).
 BUDGET = 1_000_000
+#: Word pairs that are counted together (about 100 MB).
+PAIRS = 8_000_000
+#: Slices in which a language's phrases are ranked at first.
+SLICES = 64
 #: Words that a task counts at once before it passes their counts on.
 WORDS = 2_000_000
 #: Bits of the bitmap of frequent words or pairs: 2**27 take 16 MB.
@@ -56,22 +61,24 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", lo
     """
     docs = docs.select(F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     share = docs.sparkSession.sparkContext.broadcast
-    words = stored(docs.mapInArrow(_word_counts, "lang string, id long, n long").groupBy("lang", "id").agg(F.sum("n").alias("n")))
-    frequent = share(_bitmap(words.where(f"id is not null and n >= {least}")))
-    pairs = docs.mapInArrow(lambda batches: _pair_counts(batches, frequent.value), "id long, lang string, word string, n long")
-    pairs = stored(pairs.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n")).where(f"word is not null or n >= {least}"))
-    joint = share(_bitmap(pairs.where("word is null")))
-    size = pairs.where("word is null").agg(F.sum("n")).first()[0] or 0
-    crowded = words.where(f"id is not null and n > {BUDGET // 4}").select("id").unionByName(pairs.where(f"word is null and n > {BUDGET // 4}").select("id"))
-    hot = share(np.sort(crowded.toArrow().column("id").to_numpy()))
+    counted = stored(docs.mapInArrow(_word_counts, "lang string, id long, n long").groupBy("lang", "id").agg(F.sum("n").alias("n")))
+    totals, words = counted.where("id is null").select("lang", "n"), counted.where(f"id is not null and n >= {least}")
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    frequent = share(_bitmap(words))
+    parts = 1 << max(0, -(-size // PAIRS) - 1).bit_length()
+    pairs = docs.mapInArrow(lambda batches: _pair_counts(batches, frequent.value, parts), "part int, places array<int>, counts array<int>")
+    pairs = stored(pairs.groupBy("part").applyInArrow(lambda group: _frequent_pairs(group, least), "id long, n long"))
+    joint = share(_bitmap(pairs))
+    hot = share([np.sort(x.where(f"n > {BUDGET // 4}").select("id").toArrow().column("id").to_numpy()) for x in (words, pairs)])
+    suffixes = pairs.agg(F.sum("n")).first()[0] or 0
     fields = "part long, shown int, " + ", ".join(f"w{k} long" for k in range(longest)) + ", n long"
-    suffixes = docs.mapInArrow(lambda batches: _suffixes(batches, frequent.value, joint.value, hot.value, longest, -(-size // BUDGET)), fields)
+    groups = docs.mapInArrow(lambda batches: _suffixes(batches, frequent.value, joint.value, hot.value, longest, -(-suffixes // BUDGET)), fields).groupBy("part")
     lists = "id long, length int, words array<long>, firsts array<long>, rests array<long>, inner array<long>, a long"
-    nodes = suffixes.groupBy("part").applyInArrow(lambda group: _subtree(group, longest, least), lists)
+    nodes = groups.applyInArrow(lambda group: _subtree(group, longest, least), lists)
     same = [F.first(c).alias(c) for c in ("length", "words", "firsts", "rests", "inner")]
     phrases = stored(nodes.groupBy("id").agg(*same, F.sum("a").alias("a")).where(f"a >= {least}"))
 
-    counts = phrases.select("id", F.col("a").alias("n")).unionByName(words.where(f"id is not null and n >= {least}").select("id", "n"))
+    counts = phrases.select("id", F.col("a").alias("n")).unionByName(words.select("id", "n"))
     cuts = phrases.select("id", "a", F.posexplode(F.arrays_zip("firsts", "rests")).alias("k", "cut")).select("id", "a", "k", "cut.*")
     for side, part in (("l", "firsts"), ("r", "rests")):
         cuts = cuts.join(counts.select(F.col("id").alias(part), F.col("n").alias(side)), part)
@@ -82,15 +89,20 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", lo
     kept = phrases.join(longer, "id", "left").where(f"longer is null or cast(longer as decimal(38,0)) * 100 < cast(a as decimal(38,0)) * {percent}")
     kept = kept.join(scored, "id").select("id", "words", "a", "cut.score", "cut.l", "cut.r")
 
-    known = pairs.where("word is not null").select(F.col("id").alias("w"), "lang", "word")
-    kept = kept.join(known.select("w", "lang"), F.col("w") == F.col("words")[0])
-    by_lang = lambda *more: Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), *more)
+    kept = kept.join(words.select(F.col("id").alias("w"), "lang"), F.col("w") == F.col("words")[0]).drop("w")
+    order = (F.desc("score"), F.desc("a"))
     # Only phrases that can be among the first are spelled out; those that tie at the end are still with them.
-    first = stored(kept.withColumn("place", F.rank().over(by_lang())).where(F.col("place") <= top).drop("w", "place"))
-    spelled = first.select("id", F.posexplode("words").alias("at", "w")).join(known.select("w", "word"), "w")
-    spelled = spelled.groupBy("id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("phrase"))
-    ranked = first.join(spelled, "id").withColumn("rank", F.row_number().over(by_lang("phrase"))).where(F.col("rank") <= top)
-    totals = words.where("id is null").select("lang", "n")
+    # Each language is ranked in slices first, so that the last step's work doesn't grow with the number of tasks.
+    for slices in (SLICES, 1):
+        window = Window.partitionBy("lang", F.pmod("id", F.lit(slices))).orderBy(*order)
+        kept = kept.withColumn("place", F.rank().over(window)).where(F.col("place") <= top).drop("place")
+    first = stored(kept)
+    asked = first.select("id", F.posexplode("words").alias("at", "w"))
+    needed = share(_bitmap(asked.select(F.col("w").alias("id"))))
+    spelled = docs.mapInArrow(lambda batches: _spelled(batches, needed.value), "w long, word string").groupBy("w").agg(F.min("word").alias("word"))
+    spelled = asked.join(spelled, "w").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("all"))
+    spelled = spelled.select("id", F.array_join(F.transform("all", lambda x: x["word"]), " ").alias("phrase"))
+    ranked = first.join(spelled, "id").withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -146,46 +158,63 @@ def _counted(batches: Iterator[pa.RecordBatch], ids_of: Callable[[_Words], np.nd
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs, and without id how many words each language has."""
-    totals: dict[str, int] = {}
+    totals: Counter[str] = Counter()
+    held: dict[str, list[np.ndarray]] = {}
+    names = ["lang", "id", "n"]
 
-    def ids(words: _Words) -> np.ndarray:
-        for lang, n in zip(words.langs, np.bincount(words.lang, minlength=len(words.langs)), strict=True):
-            totals[lang] = totals.get(lang, 0) + int(n)
-        return words.ids
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, ids in held.items():
+            found, counts = np.unique(np.concatenate(ids), return_counts=True)
+            totals[lang] += int(counts.sum())
+            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(found), np.int32))), pa.array(found.view(np.int64)), pa.array(counts)], names)
+        held.clear()
 
-    names = ["lang", "id", "n"]
-    for found, counts in _counted(batches, ids):
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)], names)
+    for batch, data, ends in text_bytes.slices(batches, "text"):
+        words = _Words(batch, data, ends)
+        order = np.argsort(words.lang, kind="stable")
+        bounds = np.searchsorted(words.lang[order], np.arange(len(words.langs) + 1))
+        for k, lang in enumerate(words.langs):
+            held.setdefault(lang, []).append(words.ids[order[bounds[k] : bounds[k + 1]]])
+        if sum(len(x) for ids in held.values() for x in ids) > WORDS:
+            yield from rows()
+    yield from rows()
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], names)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each two frequent words follow each other, and each frequent word itself, spelled out."""
-    seen: dict[int, tuple[str, str]] = {}
-    known = np.zeros(0, np.uint64)
+def _pair_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """How often each two frequent words follow each other. Pairs are known by the first 32 bits of their ids, and dealt into ``parts`` by the first of those."""
 
     def ids(words: _Words) -> np.ndarray:
-        nonlocal known
         often = _among(frequent, words.ids)
-        found, at = np.unique(words.ids[often], return_index=True)
-        new = ~np.isin(found, known, assume_unique=True)
-        for i, place in zip(found[new].tolist(), np.flatnonzero(often)[at[new]], strict=True):
-            seen[i] = words.langs[words.lang[place]], words.spelled(place)
-        known = np.union1d(known, found[new]) if new.any() else known
         both = np.flatnonzero(words.joined[:-1] & often[:-1] & often[1:])
-        return joined_id(words.ids[both], words.ids[both + 1])
+        return (joined_id(words.ids[both], words.ids[both + 1]) >> np.uint64(32)).astype(np.uint32)
 
-    names = ["id", "lang", "word", "n"]
     for found, counts in _counted(batches, ids):
-        none = pa.nulls(len(found), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), none, none, pa.array(counts)], names)
-        langs, spelled = zip(*seen.values(), strict=True) if seen else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(list(seen), np.uint64).view(np.int64)), pa.array(langs, pa.string()), pa.array(spelled, pa.string()), pa.array(np.zeros(len(seen), np.int64))], names)
-        seen.clear()
-        known = known[:0] if len(known) > WORDS else known
+        bounds = np.searchsorted(found, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(pa.array(bounds), pa.array(x)) for x in (found.view(np.int32), counts.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *lists], ["part", "places", "counts"])
+
+
+def _frequent_pairs(group: pa.Table, least: int) -> pa.Table:
+    places, counts = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("places", "counts"))
+    order = np.argsort(places)
+    places = places[order]
+    at = np.flatnonzero(np.append(True, places[1:] != places[:-1])[: len(places)])
+    total = np.add.reduceat(counts[order].astype(np.int64), at) if len(at) else np.zeros(0, np.int64)
+    often = total >= least
+    return pa.table({"id": places[at[often]].astype(np.int64) << 32, "n": total[often]})
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words needed, each once for a slice of texts."""
+    for batch, data, ends in text_bytes.slices(batches, "text"):
+        words = _Words(batch, data, ends)
+        hits = np.flatnonzero(_among(needed, words.ids))
+        found, at = np.unique(words.ids[hits], return_index=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array([words.spelled(i) for i in hits[at]], pa.string())], ["w", "word"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, joint: np.ndarray, hot: np.ndarray, longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, joint: np.ndarray, hot: list[np.ndarray], longest: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Each word with those after it, up to the longest phrase or the first rare pair; equal ones of a stretch are one row.
 
     ``part`` is the group, ``shown`` the number of words that decided on it.
@@ -201,10 +230,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, joint: np
         at = np.flatnonzero(new)
         found, counts = found[:, at], np.diff(np.append(at, len(order)))
         start, shown = found[0], np.ones(len(at), np.int32)
-        for k in range(1, longest - 1):
-            split = (shown == k) & np.isin(start.view(np.int64), hot) & (found[k] != 0)
-            start = np.where(split, joined_id(start, found[k]), start)
-            shown += split
+        crowded = np.isin(start.view(np.int64), hot[0])
+        for k in range(1, min(3, longest)):
+            # A phrase that ends here stays, but others with the same start are elsewhere.
+            shown += crowded
+            more = crowded & (found[k] != 0)
+            start = np.where(more, joined_id(start, found[k]), start)
+            crowded = more & np.isin((start >> np.uint64(32) << np.uint64(32)).view(np.int64), hot[1])
         part = text_bytes.mixed(start) % np.uint64(max(parts, 1))
         return pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(shown), *(pa.array(x.view(np.int64)) for x in found), pa.array(counts)], ["part", "shown", *(f"w{k}" for k in range(longest)), "n"])
 
