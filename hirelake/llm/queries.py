@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import collocations, language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, url_filter, warc
+from hirelake.llm import collocations, language, licenses, mixing, neighbours, ngram_join, packing, quality, secrets, toxicity, url_filter, warc
 from hirelake.llm.tables import read, with_small_batches
 from hirelake.session import checkpoint_root
 
@@ -89,3 +89,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words keep together most."""
     return collocations.collocations(read(with_small_batches(spark), folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones; the others are held out."""
+    docs = read(with_small_batches(spark), folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    network = toxicity.train(docs, read(spark, folder, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.scored(network, spark, "text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
