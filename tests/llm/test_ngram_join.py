@@ -60,3 +60,23 @@ def test_groups_are_those_of_all_pairs(spark, words, percent, seed):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_groups(docs).collect() == []
+
+
+def test_copies_with_deleted_words_do_not_become_all_pairs(spark, monkeypatch):
+    """Most of these copies aren't similar to each other, but each is to one with fewer words deleted."""
+    draw, words = random.Random(6), [f"w{i}" for i in range(60)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 700):
+        gone = draw.sample(range(60), draw.randint(1, 3))
+        rows.append((i, " ".join(w for k, w in enumerate(words) if k not in gone)))
+    compared, counts = ngram_join._compared, []
+
+    def counted(docs, pairs, words):
+        counts.append(pairs.count())
+        return compared(docs, pairs, words)
+
+    monkeypatch.setattr(ngram_join, "_compared", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = ngram_join.near_duplicate_groups(docs, words=4, percent=85).collect()
+    assert sorted(map(tuple, found), key=str) == brute_force(rows, 4, 85)
+    assert sum(counts) < 3 * len(rows)
