@@ -2,162 +2,89 @@
 
 ``application_changes_merge`` replaces the stored applications table with
 the merged state. ``incremental_mart_refresh`` keeps a stored mart current
-by writing only the months that differ from what the tables now give: the
-application state and the mart are keyed tables partitioned by applied month.
+by joining only the applications that new records are about.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.latest import latest_per_key
 from hirelake.plans import changes as change_plans
 from hirelake.plans import mart as mart_plans
-from hirelake.plans.models import Models
-from hirelake.schemas import APPLICATION_COLUMNS, CHANGE_IMAGE_COLUMNS
-from hirelake.sources.keyed import BUCKET, KeyedTable
-from hirelake.plans.models import RAW
+from hirelake.plans import staging
+from hirelake.plans.models import RAW, Models
+from hirelake.session import checkpoint_root
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
+from hirelake.sources.streams import read_landed_stream
+from hirelake.streaming.runner import checkpoint_location, run_available
 
-APPLICATIONS_LAYER, APPLICATIONS_NAME = "staging", "applications_current"
-STATE_ORDER = ["__is_change", "changed_at", "change_id"]
-STATE_COLUMNS = ["app_id", *STATE_ORDER, "deleted", *CHANGE_IMAGE_COLUMNS]
+MERGED = ("staging", "applications_current")
+INCREMENTAL_MART = ("marts", "incremental_hiring_mart")
 
 
 def application_changes_merge(spark: SparkSession, tables_dir: str,
-                              store: TableStore | None = None) -> DataFrame:
+                              store: StoredTables | None = None) -> DataFrame:
     """Merge the feed into the applications and store the result, replacing the old table.
 
     The merge starts from the landed applications every time, so a rerun
     on the same feed stores the same rows.
     """
     require_declared_schemas(spark, tables_dir, ["raw_applications", "application_changes"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     m = Models(spark, tables_dir)
-    merged = change_plans.merge_changes(m["raw_applications"], m["application_changes"])
-    store.write(merged, APPLICATIONS_LAYER, APPLICATIONS_NAME)
-    store.publish(APPLICATIONS_LAYER, APPLICATIONS_NAME)
-    return store.read(APPLICATIONS_LAYER, APPLICATIONS_NAME)
+    store.write(change_plans.merge_changes(m["raw_applications"], m["application_changes"]), *MERGED)
+    return store.read(*MERGED)
 
 
-def state_rows_from_applications(applications: DataFrame) -> DataFrame:
-    """Application rows as state entries that any change outranks."""
-    return change_plans.distinct_applications(applications).select(
-        "app_id", F.lit(0).alias("__is_change"), F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("deleted"),
-        *CHANGE_IMAGE_COLUMNS)
+def new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stream of (app_id, candidate_id): whom the records of files not read before are about."""
+    about = None
+    for name in [*RAW, "application_changes"]:
+        key = "candidate_id" if name == "raw_candidates" else "app_id"
+        rows = read_landed_stream(spark, tables_dir, name)
+        rows = rows.select(*(F.col(c) if c == key else F.lit(None).cast("long").alias(c) for c in ("app_id", "candidate_id")))
+        about = rows if about is None else about.unionByName(rows)
+    return about
 
 
-def state_rows_from_changes(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "app_id", F.lit(1).alias("__is_change"), "changed_at", "change_id",
-        (F.col("op") == "delete").alias("deleted"), *CHANGE_IMAGE_COLUMNS)
+def refresh_applications(store: StoredTables, models: Models, keys: DataFrame, batch_id: int) -> None:
+    """Build the mart rows of the applications that the keys concern, as a batch of the stored mart.
 
-
-def applied_month() -> Column:
-    """Partition number of an application row: year * 100 + month applied."""
-    return F.year("applied_date") * 100 + F.month("applied_date")
-
-
-def application_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A keyed application table partitioned by applied month.
-
-    Changes mostly touch open and recent applications, so a batch of
-    changes rewrites few months.
+    A candidate concerns all applications that ever named them. An application
+    without a row in the mart any more is stored with nulls.
     """
-    return KeyedTable(spark, path, "app_id", bucket_by=applied_month())
+    checkpoint_root(store.spark)
+    applications, changes = models["raw_applications"], models["application_changes"]
+    named = applications.select("app_id", "candidate_id").unionByName(changes.select("app_id", "candidate_id"))
+    ids = (named.join(keys.select("candidate_id").distinct(), "candidate_id", "left_semi").select("app_id")
+           .unionByName(keys.select("app_id").where("app_id IS NOT NULL")).distinct().checkpoint())
+    concerned = lambda rows: rows.join(ids, "app_id", "left_semi")
+    fresh = mart_plans.dm_hiring_process(
+        change_plans.merge_changes(concerned(applications), concerned(changes)),
+        models["stg_candidates"], staging.stg_interviews(concerned(models["raw_interviews"])))
+    store.write_batch(ids.join(fresh, "app_id", "left"), *INCREMENTAL_MART, batch_id)
+
+
+def read_incremental_mart(store: StoredTables) -> DataFrame:
+    """The mart as its batches leave it: of each application, the rows of its last batch."""
+    batches = store.read(*INCREMENTAL_MART)
+    last = batches.groupBy("app_id").agg(F.max("batch_id").alias("batch_id"))
+    return (batches.join(last, ["app_id", "batch_id"]).where("candidate_id IS NOT NULL")
+            .select(*mart_plans.MART_COLUMNS))
 
 
-def merge_into_state(state: KeyedTable, changes: DataFrame) -> list[int]:
-    """Upsert changes into a keyed application state; returns the touched buckets.
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str,
+                             store: StoredTables | None = None) -> DataFrame:
+    """Bring the stored mart up to date with the records that landed since the last run.
 
-    A change goes to the bucket of its image; a delete, which has no image,
-    stays in the bucket its application is stored in. The touched buckets are
-    those of the changes and the current buckets of the changed
-    applications, so an application that moves is removed where it was.
-    For every touched bucket the stored entries and the new changes are
-    reduced to the latest entry per app_id (deletes are kept as tombstones,
-    so a late, older change cannot bring an application back).
+    Spark's stream progress tells which files are new. The first run builds the whole
+    mart; a run without new files changes nothing; a stopped run's batch is repeated.
     """
-    rows = state_rows_from_changes(changes)
-    old = (state.key_index().join(rows.select("app_id").distinct(), "app_id", "left_semi")
-           .select("app_id", F.col(BUCKET).alias("__old")))
-    updates = (rows.join(old, "app_id", "left")
-               .withColumn(BUCKET, F.coalesce(state.bucket_column(), F.col("__old"), F.lit(-1)))
-               .drop("__old"))
-    buckets = state.bucket_list(updates.select(BUCKET).unionByName(
-        old.select(F.col("__old").alias(BUCKET))))
-    current = state.rows_in(buckets).select(*STATE_COLUMNS, BUCKET)
-    combined = current.unionByName(updates.select(*STATE_COLUMNS, BUCKET))
-    latest = latest_per_key(combined, "app_id", STATE_ORDER,
-                            ["deleted", *CHANGE_IMAGE_COLUMNS, BUCKET])
-    state.replace_buckets(latest.select(*STATE_COLUMNS, BUCKET), buckets)
-    return buckets
-
-
-def visible_applications(state_rows: DataFrame) -> DataFrame:
-    return state_rows.where(~F.col("deleted")).select(*APPLICATION_COLUMNS)
-
-
-class IncrementalMart:
-    """A stored mart kept current from the change feed."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = application_table(spark, f"{self.root}/application_state")
-        self.mart = application_table(spark, f"{self.root}/mart")
-
-    def initialise(self, models: Models) -> None:
-        """Full build from the landed tables, before any change is applied."""
-        self.state.replace_all(state_rows_from_applications(models["raw_applications"]))
-        apps = change_plans.distinct_applications(models["raw_applications"])
-        self.mart.replace_all(mart_plans.dm_hiring_process(
-            apps, models["stg_candidates"], models["stg_interviews"]))
-
-    def apply(self, models: Models, changes: DataFrame) -> None:
-        """Bring state and mart up to date with the changes, interviews and candidates as they are now.
-
-        A change counts if it outranks what the state holds of its application,
-        whatever its change_id and whenever it arrived. The mart's rows are then
-        compared with what the tables give, and only months with a difference are
-        written. That also repairs a run that stopped between the two writes.
-        """
-        rank = lambda: F.struct("changed_at", "change_id")
-        held = self.state.read().where("__is_change = 1").select("app_id", rank().alias("__held"))
-        new = (change_plans.distinct_changes(changes).join(held, "app_id", "left")
-               .where(F.col("__held").isNull() | (rank() > F.col("__held"))).drop("__held"))
-        if not new.isEmpty():
-            merge_into_state(self.state, new)
-        fresh = mart_plans.dm_hiring_process(
-            visible_applications(self.state.read()), models["stg_candidates"], models["stg_interviews"])
-        fresh = self.mart.with_bucket(fresh)
-        stored = self.mart.read_rows().select(*fresh.columns)
-        count = lambda df, n: df.withColumn("__n", F.lit(n))
-        differing = (count(fresh, 1).unionByName(count(stored, -1)).groupBy(*fresh.columns)
-                     .agg(F.sum("__n").alias("__n")).where("__n != 0"))
-        months = self.mart.bucket_list(differing)
-        if months:
-            self.mart.replace_buckets(fresh.where(F.col(BUCKET).isin(months)), months)
-
-    def read(self) -> DataFrame:
-        return self.mart.read()
-
-
-def incremental_mart(spark: SparkSession, store: TableStore) -> IncrementalMart:
-    return IncrementalMart(spark, f"{store.root}/incremental_mart")
-
-
-def incremental_mart_refresh(spark: SparkSession, tables_dir: str,
-                             store: TableStore | None = None) -> DataFrame:
-    """Bring the stored mart up to date with every change not yet applied."""
     require_declared_schemas(spark, tables_dir, [*RAW, "application_changes"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     models = Models(spark, tables_dir)
-    inc = incremental_mart(spark, store)
-    if not inc.mart.exists() or not inc.state.exists():
-        inc.initialise(models)
-    inc.apply(models, models["application_changes"])
-    return inc.read().select(*mart_plans.MART_COLUMNS)
+    run_available(new_keys(spark, tables_dir), lambda keys, batch_id: refresh_applications(store, models, keys, batch_id),
+                  checkpoint_location(store.root, "incremental_mart"))
+    return read_incremental_mart(store)

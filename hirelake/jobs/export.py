@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from hirelake.operators.ids import sequential_ids
 from hirelake.plans.models import ACTIVE, CUMULATIVE, RAW, Models
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
 
 
-def export_path(store: TableStore, report: str) -> str:
+def export_path(store: StoredTables, report: str) -> str:
     return f"{store.root}/exports/{report}.csv"
 
 
@@ -28,13 +28,13 @@ def write_text(rows: DataFrame, path: str) -> None:
 
 
 def report_export(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
-                  store: TableStore | None = None) -> DataFrame:
+                  store: StoredTables | None = None) -> DataFrame:
     """Write both monthly reports in reading order and return their rows, numbered in that order.
 
     Active applications are ordered by month, hires by source (unknown last) and month.
     """
     require_declared_schemas(spark, tables_dir, RAW)
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     models = Models(spark, tables_dir, as_of)
     active = sequential_ids(models[ACTIVE], ["report_month"], F.lit(0), "row_no")
     hires = sequential_ids(models[CUMULATIVE].withColumn("_unknown", F.col("source").isNull()),

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_column
-from hirelake.jobs.changes import incremental_mart
+from hirelake.jobs.changes import INCREMENTAL_MART
 from hirelake.jobs.deliveries import ACCEPTED, REJECTED
 from hirelake.plans.changes import merge_changes
 from hirelake.plans.models import MART, RAW, Models
 from hirelake.plans.retention import inactive_candidates
 from hirelake.session import checkpoint_root
-from hirelake.sources.keyed import BUCKET
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import SLOTS, TableStore
+from hirelake.sources.stored import StoredTables
 
 #: Months that data are kept after the last activity, unless a cutoff is given.
 KEPT_MONTHS = 24
@@ -34,29 +33,23 @@ def without_names(rows: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def candidate_retention_purge(spark: SparkSession, tables_dir: str, cutoff: _dt.date | str | None = None,
-                              store: TableStore | None = None) -> DataFrame:
+                              store: StoredTables | None = None) -> DataFrame:
     """Clear the names of candidates without activity since ``cutoff``; return them with their last date.
 
-    Rows and all other columns stay. A stored table has two copies, the current
-    one and the one before, so it is written twice. The landed files are not
-    changed: run this after refreshes, which read names from there.
+    Rows and all other columns stay. The landed files are not changed: run this
+    after refreshes, which read names from there.
     """
     require_declared_schemas(spark, tables_dir, [*RAW, "application_changes"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     checkpoint_root(spark)
     m = Models(spark, tables_dir)
     limit = as_of_column(cutoff) if cutoff else F.add_months(F.current_date(), -KEPT_MONTHS)
     found = inactive_candidates(m["raw_candidates"], merge_changes(m["raw_applications"], m["application_changes"]),
                                 m["raw_interviews"], limit).checkpoint()
     for layer, name in NAMED:
-        if store.current(layer, name):
-            for _ in SLOTS:
-                store.write(without_names(store.read(layer, name), found), layer, name)
-            store.republish(layer, name)
-    mart = incremental_mart(spark, store).mart
-    if mart.exists():
-        named = mart.read_rows().where("full_name IS NOT NULL").join(found, "candidate_id", "left_semi")
-        months = mart.bucket_list(named)
-        if months:
-            mart.replace_buckets(without_names(mart.rows_in(months), found), months)
+        if store.exists(layer, name):
+            store.write(without_names(store.read(layer, name), found).checkpoint(), layer, name)
+    if store.exists(*INCREMENTAL_MART):
+        batches = without_names(store.read(*INCREMENTAL_MART), found).checkpoint()
+        batches.write.mode("overwrite").partitionBy("batch_id").parquet(store.path(*INCREMENTAL_MART))
     return found

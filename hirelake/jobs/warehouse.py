@@ -1,9 +1,7 @@
 """Loading, refreshing and publishing the warehouse layers.
 
-Results are stored in a ``TableStore`` (one per landed dataset by default):
-each job writes the folders not in use and commits them together at its end,
-so a stopped job leaves the earlier contents visible and a rerun stores
-the same contents again.
+Results are stored in the tables of one landed dataset. Every job replaces
+whole tables, so a rerun, also after a stop, stores the same contents again.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from hirelake.plans.models import ACTIVE, CUMULATIVE, MART, RAW, STAGING, Models
 from hirelake.plans.views import VIEW_DEFINITIONS
 from hirelake.schemas import SCHEMAS
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore, clear_name
+from hirelake.sources.stored import StoredTables, clear_name
 from hirelake.sources.tables import Landing, table_path
 
 AsOf = _dt.date | str | None
@@ -28,20 +26,15 @@ LOAD_SCHEMA = "table_name string, rows_read bigint, violations bigint, status st
 COUNT_SCHEMA = "relation_name string, row_count bigint"
 
 
-def _store(spark: SparkSession, tables_dir: str, store: TableStore | None) -> TableStore:
-    return store or TableStore.for_dataset(spark, tables_dir)
-
-
 def raw_warehouse_load(spark: SparkSession, tables_dir: str,
-                       store: TableStore | None = None) -> DataFrame:
+                       store: StoredTables | None = None) -> DataFrame:
     """Validate the three raw tables and store them only if no constraint is broken.
 
-    Violations and row counts are computed before any write; the three
-    tables are then committed together, or, when any constraint fails, not
-    at all and the stored tables stay as they were.
+    Violations and row counts are computed before any write. When any constraint
+    fails, nothing is written and the stored tables stay as they were.
     """
     require_declared_schemas(spark, tables_dir, RAW)
-    store = _store(spark, tables_dir, store)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     landing = Landing(spark, tables_dir)
     tables = {n: landing.read(n) for n in RAW}
     per_table = (load_constraint_violations(tables).groupBy("table_name")
@@ -54,36 +47,27 @@ def raw_warehouse_load(spark: SparkSession, tables_dir: str,
     total = sum(r["violations"] for r in summary.values())
     status = "loaded" if total == 0 else "rejected"
     if status == "loaded":
-        store.write_group({("raw", n): df for n, df in tables.items()})
-        for n in RAW:
-            store.publish("raw", n)
+        for n, df in tables.items():
+            store.write(df, "raw", n)
     rows = [(n, summary[n]["rows_read"], summary[n]["violations"], status) for n in RAW]
     return spark.createDataFrame(rows, LOAD_SCHEMA)
 
 
-def _staged_counts(spark: SparkSession, staged) -> DataFrame:
-    return spark.createDataFrame([(s.name, s.row_count) for s in staged], COUNT_SCHEMA)
-
-
 def staging_refresh(spark: SparkSession, tables_dir: str,
-                    store: TableStore | None = None) -> DataFrame:
-    """Store the three staging tables, replacing earlier contents together."""
+                    store: StoredTables | None = None) -> DataFrame:
+    """Store the three staging tables, replacing earlier contents."""
     require_declared_schemas(spark, tables_dir, RAW)
-    store = _store(spark, tables_dir, store)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     models = Models(spark, tables_dir)
-    staged = store.write_group({("staging", n): models[n] for n in STAGING})
-    for n in STAGING:
-        store.publish("staging", n)
-    return _staged_counts(spark, staged)
+    return spark.createDataFrame([(n, store.write(models[n], "staging", n)) for n in STAGING], COUNT_SCHEMA)
 
 
 def hiring_mart_refresh(spark: SparkSession, tables_dir: str,
-                        store: TableStore | None = None) -> DataFrame:
+                        store: StoredTables | None = None) -> DataFrame:
     """Store the hiring mart (full refresh) and return the stored rows."""
     require_declared_schemas(spark, tables_dir, RAW)
-    store = _store(spark, tables_dir, store)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     store.write(Models(spark, tables_dir)[MART], "marts", MART)
-    store.publish("marts", MART)
     return store.read("marts", MART)
 
 
@@ -134,27 +118,24 @@ FULL_RUN_LAYERS = {
 
 
 def warehouse_full_run(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
-                       store: TableStore | None = None) -> DataFrame:
-    """Build staging, mart, alerts, tests and both reports, and commit them together.
+                       store: StoredTables | None = None) -> DataFrame:
+    """Build and store staging, mart, alerts, tests and both reports.
 
     Each step reads the stored output of the step before it (the lineage
-    is cut at every stored table). All eight results are committed by one
-    record at the end, so a stopped run leaves the previous results
-    visible, and a rerun stores the same results again. Alerts and failing
-    tests never stop the run.
+    is cut at every stored table). After a stop, a rerun stores all eight
+    results again. Alerts and failing tests never stop the run.
     """
     require_declared_schemas(spark, tables_dir, RAW)
     as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
-    store = _store(spark, tables_dir, store)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     version_models = Models(spark, tables_dir, as_of)
-    staged = []
+    rows = {}
     order = ["stg_candidates", "stg_applications", "stg_interviews", MART, "quality_alerts",
              "data_test_suite", ACTIVE, CUMULATIVE]
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        s = store.stage(df, FULL_RUN_LAYERS[name], name)
-        staged.append(s)
-        stored = spark.read.parquet(s.path)
+        rows[name] = store.write(df, FULL_RUN_LAYERS[name], name)
+        stored = store.read(FULL_RUN_LAYERS[name], name)
         version_models.replace(name, stored)
         return stored
 
@@ -170,9 +151,5 @@ def warehouse_full_run(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
     keep(CUMULATIVE, reports.cumulative_hires_by_source(
         mart_plans.hires(version_models[MART], version_models["stg_interviews"])))
     keep("data_test_suite", data_tests.data_test_suite(spark, version_models))
-    store.commit(staged)
-    for s in staged:
-        store.publish(s.layer, s.name)
-    by_name = {s.name: s.row_count for s in staged}
-    return spark.createDataFrame([(n, by_name[n]) for n in order],
+    return spark.createDataFrame([(n, rows[n]) for n in order],
                                  "result_name string, row_count bigint")

@@ -20,8 +20,11 @@ def _single_name_glob(path: str) -> str:
 
 def read_feed_stream(spark: SparkSession, name: str, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder or glob) with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream the Parquet files at ``path`` (a folder or glob) with the declared schema.
+
+    A file counts once, by its name. It may be older than those read before.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

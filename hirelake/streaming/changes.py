@@ -1,54 +1,39 @@
 """Applying the application change feed as a stream.
 
-The stored state holds, per app_id, the latest entry seen: the landed row
-(outranked by any change) or the latest change by (changed_at, change_id),
-deletes included as tombstones. A batch is merged into the buckets it
-touches (months of applied date) with latest-wins, which is idempotent and
-order-independent: a
-change arriving late, or delivered twice, never overrides a newer one, and
-there is no lateness limit beyond which records are dropped. The
-applications table is rewritten for the same buckets from the state.
+Every batch keeps its latest change per application, in a partition of its own.
+The applications after the feed are the landed ones with the latest change over
+all batches. So a change arriving late, or delivered twice, never overrides a
+newer one, a repeated batch changes nothing, and there is no lateness limit
+beyond which records are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hirelake.jobs.changes import (
-    STATE_COLUMNS, application_table, merge_into_state, state_rows_from_applications,
-    visible_applications,
-)
-from hirelake.schemas import APPLICATION_COLUMNS
-from hirelake.sources.keyed import BUCKET
+from hirelake.plans.changes import latest_changes, merge_changes
+from hirelake.sources.stored import StoredTables
 
+LAYER, CHANGES, APPLICATIONS = "streams", "application_changes", "applications"
+CHANGE_SCHEMA = ("app_id bigint, changed_at timestamp, change_id bigint, op string, candidate_id bigint, "
+                 "role_level string, applied_date date, decision_date date, expected_salary decimal(12,2)")
 
-class StreamedApplications:
-    """The stored applications table, kept current from the change stream."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        root = root.rstrip("/")
-        self.spark = spark
-        self.state = application_table(spark, f"{root}/application_state")
-        self.table = application_table(spark, f"{root}/applications")
+class StreamedApplications:
+    """The applications table, kept current from the change stream."""
 
-    def initialise(self, applications: DataFrame) -> None:
-        """Start from the landed applications, once."""
-        if not self.state.exists():
-            self.state.replace_all(state_rows_from_applications(applications))
-        if not self.table.exists():
-            self.table.replace_all(visible_applications(self.state.read()))
+    def __init__(self, store: StoredTables, applications: DataFrame):
+        self.store = store
+        self.applications = applications
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = merge_into_state(self.state, batch)
-        changed = batch.select("app_id").distinct()
-        # Also the months where the table still holds a changed application, in
-        # case a replayed batch finds the state already moved.
-        held = self.table.bucket_list(self.table.key_index().join(changed, "app_id", "left_semi"))
-        table_buckets = sorted({*held, *buckets})
-        rows = self.state.rows_in(table_buckets).select(*STATE_COLUMNS, BUCKET)
-        visible = rows.where(~F.col("deleted")).select(*APPLICATION_COLUMNS, BUCKET)
-        self.table.replace_buckets(visible, table_buckets)
+        self.store.write_batch(latest_changes(batch), LAYER, CHANGES, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*APPLICATION_COLUMNS)
+        """The applications as they are after all batches."""
+        return merge_changes(self.applications, self.store.read_or_empty(LAYER, CHANGES, CHANGE_SCHEMA))
+
+    def refresh(self) -> DataFrame:
+        """Store the current applications as a table, without those deleted, and read it."""
+        self.store.write(self.read(), LAYER, APPLICATIONS)
+        return self.store.read(LAYER, APPLICATIONS)

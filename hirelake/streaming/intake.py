@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hirelake.jobs.intake import append_signups, appended_candidates, rejected_signups
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
 
 
 class StreamedIntake:
     """Candidate appends fed by a stream of sign-ups."""
 
-    def __init__(self, store: TableStore, candidates: DataFrame):
+    def __init__(self, store: StoredTables, candidates: DataFrame):
         self.store = store
         self.candidates = candidates
 

@@ -1,114 +1,61 @@
 """Streaming interview staging and interview-before-application alerts.
 
-Staged interviews are kept in a keyed table, one row per (app_id,
-interview_date, outcome) with the lowest interview_id seen, partitioned by
-interview month: a repeat carries the date of the record it repeats, so a
-batch of new records rewrites only the months it touches. A batch is
-reduced to its own lowest id per key, combined with the stored rows of the
-buckets it touches and reduced again; taking a minimum twice changes
-nothing, so replaying a batch is harmless, and a later-recorded duplicate
-that arrives first is replaced when the original arrives.
-
-Alerts are kept per interview key as well: whenever a key's staged row
-changes, its alerts are recomputed against the stored applications, so an
-alert raised for a record that staging later drops disappears.
+Every batch of raw records is reduced to its earliest record per application,
+date and outcome and stored in a partition of its own; readers reduce the batches
+once more. Taking a minimum twice changes nothing, so a repeated batch is
+harmless, and a later-recorded duplicate that arrives first gives way when the
+original arrives. An alert on such a duplicate gives way in the same manner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.dedup import keep_first
 from hirelake.plans import alerts as alert_plans
 from hirelake.plans.staging import INTERVIEW_KEY
 from hirelake.schemas import INTERVIEW_COLUMNS
-from hirelake.sources.keyed import BUCKET, KeyedTable
-
-
-def _merge_staged(staged: KeyedTable, batch: DataFrame) -> tuple[list[int], DataFrame]:
-    """Fold a batch of raw interviews into the staged table.
-
-    Returns (touched buckets, staged rows of the touched keys after the merge).
-    """
-    reduced = staged.with_bucket(keep_first(batch.select(*INTERVIEW_COLUMNS), INTERVIEW_KEY,
-                                            "interview_id"))
-    buckets = staged.bucket_list(reduced)
-    current = staged.rows_in(buckets).select(*INTERVIEW_COLUMNS, BUCKET)
-    combined = keep_first(current.unionByName(reduced.select(*INTERVIEW_COLUMNS, BUCKET)),
-                          INTERVIEW_KEY + [BUCKET], "interview_id")
-    staged.replace_buckets(combined.select(*INTERVIEW_COLUMNS, BUCKET), buckets)
-    after = _semi_null_safe(staged.rows_in(buckets), reduced.select(*INTERVIEW_KEY), INTERVIEW_KEY)
-    return buckets, after
-
-
-def _semi_null_safe(left: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key columns equal (nulls equal) a row of ``keys``."""
-    right = keys.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)]).distinct()
-    cond = [left[c].eqNullSafe(right[f"__k{i}"]) for i, c in enumerate(cols)]
-    return left.join(right, cond, "left_semi")
-
-
-def _ensure(table: KeyedTable, schema: str) -> None:
-    """Create an empty table once, before the first batch."""
-    if not table.exists():
-        table.replace_all(table.spark.createDataFrame([], schema))
-
-
-def _interview_month() -> Column:
-    """Partition number of an interview: its year * 100 + month."""
-    return F.year("interview_date") * 100 + F.month("interview_date")
-
+from hirelake.sources.stored import StoredTables
 
+LAYER, STAGED, ALERTS = "streams", "stg_interviews", "interview_alerts"
 STAGED_SCHEMA = "interview_id bigint, app_id bigint, interview_date date, outcome string"
+ALERT_COLUMNS = ["check_name", "interview_id", "app_id", "interview_date", "applied_date"]
 ALERT_SCHEMA = ("check_name string, interview_id bigint, app_id bigint, interview_date date, "
-                "applied_date date, outcome string")
+                "applied_date date, outcome string, batch_id int")
 
 
 class InterviewStaging:
     """Stored staged interviews fed by a stream of raw interview records."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.staged = KeyedTable(spark, f"{root.rstrip('/')}/stg_interviews", INTERVIEW_KEY, buckets,
-                                 bucket_by=_interview_month())
-        _ensure(self.staged, STAGED_SCHEMA)
+    def __init__(self, store: StoredTables):
+        self.store = store
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _merge_staged(self.staged, batch)
+        self.store.write_batch(keep_first(batch.select(*INTERVIEW_COLUMNS), INTERVIEW_KEY, "interview_id"), LAYER, STAGED, batch_id)
 
     def read(self) -> DataFrame:
-        return self.staged.read().select(*INTERVIEW_COLUMNS)
+        batches = self.store.read_or_empty(LAYER, STAGED, STAGED_SCHEMA)
+        return keep_first(batches, INTERVIEW_KEY, "interview_id").select(*INTERVIEW_COLUMNS)
 
 
 class InterviewAlerts:
     """Stored interview-before-application alerts fed by a stream of raw interviews."""
 
-    def __init__(self, spark: SparkSession, root: str, applications: DataFrame, buckets: int = 64):
-        self.spark = spark
-        root = root.rstrip("/")
-        self.staged = KeyedTable(spark, f"{root}/stg_interviews", INTERVIEW_KEY, buckets,
-                                 bucket_by=_interview_month())
-        self.alerts = KeyedTable(spark, f"{root}/alerts", INTERVIEW_KEY, buckets,
-                                 bucket_by=_interview_month())
+    def __init__(self, store: StoredTables, applications: DataFrame):
+        self.store = store
         self.applications = applications
-        _ensure(self.staged, STAGED_SCHEMA)
-        _ensure(self.alerts, ALERT_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        buckets, touched_rows = _merge_staged(self.staged, batch)
-        i = touched_rows.where(F.col("app_id").isNotNull()).select(*INTERVIEW_COLUMNS)
-        a = self.applications.where(F.col("app_id").isNotNull()).select("app_id", "applied_date")
-        fresh = self.alerts.with_bucket(
-            i.join(a, "app_id").where(F.col("interview_date") < F.col("applied_date"))
-            .select(F.lit(alert_plans.INTERVIEW_BEFORE_APPLICATION).alias("check_name"),
-                    "interview_id", "app_id", "interview_date", "applied_date", "outcome"))
-        kept = self.alerts.rows_in(buckets)
-        right = touched_rows.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(INTERVIEW_KEY)])
-        cond = [kept[c].eqNullSafe(right[f"__k{i}"]) for i, c in enumerate(INTERVIEW_KEY)]
-        kept = kept.join(right, cond, "left_anti")
-        self.alerts.replace_buckets(kept.unionByName(fresh.select(*kept.columns)), buckets)
+        staged = keep_first(batch.select(*INTERVIEW_COLUMNS), INTERVIEW_KEY, "interview_id").where("app_id IS NOT NULL")
+        found = (staged.join(self.applications.select("app_id", "applied_date"), "app_id")
+                 .where("interview_date < applied_date")
+                 .withColumn("check_name", F.lit(alert_plans.INTERVIEW_BEFORE_APPLICATION)))
+        self.store.write_batch(found.select(*ALERT_COLUMNS, "outcome"), LAYER, ALERTS, batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().select("check_name", "interview_id", "app_id", "interview_date",
-                                         "applied_date")
+        """The alerts of each key's earliest record, from the last batch that brought it."""
+        alerts = self.store.read_or_empty(LAYER, ALERTS, ALERT_SCHEMA)
+        first = alerts.groupBy(*INTERVIEW_KEY).agg(F.min(F.struct("interview_id", (-F.col("batch_id")).alias("latest"))).alias("first"))
+        first = first.select("first.interview_id", (-F.col("first.latest")).alias("batch_id"))
+        return alerts.join(first, ["interview_id", "batch_id"], "left_semi").select(*ALERT_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans.models import Models
 from hirelake.sources.schema_check import require_declared_schemas
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
 from hirelake.sources.streams import read_landed_stream
 from hirelake.streaming.changes import StreamedApplications
 from hirelake.streaming.intake import StreamedIntake
@@ -20,54 +20,49 @@ from hirelake.streaming.interviews import InterviewAlerts, InterviewStaging
 from hirelake.streaming.runner import checkpoint_location, run_available
 
 
-def _root(store: TableStore, job: str) -> str:
-    return f"{store.root}/streams/{job}"
-
-
 def stored_or_landed_applications(spark: SparkSession, tables_dir: str,
-                                  store: TableStore) -> DataFrame:
-    """The stored staging applications if a refresh has committed them, else the landed ones."""
-    if store.current("staging", "stg_applications") is not None:
+                                  store: StoredTables) -> DataFrame:
+    """The stored staging applications if a refresh has stored them, else the landed ones."""
+    if store.exists("staging", "stg_applications"):
         return store.read("staging", "stg_applications")
     return Models(spark, tables_dir)["stg_applications"]
 
 
 def interviews_stream_dedup(spark: SparkSession, tables_dir: str,
-                            store: TableStore | None = None) -> DataFrame:
+                            store: StoredTables | None = None) -> DataFrame:
     require_declared_schemas(spark, tables_dir, ["raw_interviews"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
-    staging = InterviewStaging(spark, _root(store, "interviews_dedup"))
+    store = store or StoredTables.for_dataset(spark, tables_dir)
+    staging = InterviewStaging(store)
     run_available(read_landed_stream(spark, tables_dir, "raw_interviews"), staging.apply_batch,
                   checkpoint_location(store.root, "interviews_dedup"))
     return staging.read()
 
 
 def interview_alerts_stream(spark: SparkSession, tables_dir: str,
-                            store: TableStore | None = None) -> DataFrame:
+                            store: StoredTables | None = None) -> DataFrame:
     require_declared_schemas(spark, tables_dir, ["raw_applications", "raw_interviews"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     apps = stored_or_landed_applications(spark, tables_dir, store)
-    job = InterviewAlerts(spark, _root(store, "interview_alerts"), apps)
+    job = InterviewAlerts(store, apps)
     run_available(read_landed_stream(spark, tables_dir, "raw_interviews"), job.apply_batch,
                   checkpoint_location(store.root, "interview_alerts"))
     return job.read()
 
 
 def application_changes_stream_merge(spark: SparkSession, tables_dir: str,
-                                     store: TableStore | None = None) -> DataFrame:
+                                     store: StoredTables | None = None) -> DataFrame:
     require_declared_schemas(spark, tables_dir, ["raw_applications", "application_changes"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
-    job = StreamedApplications(spark, _root(store, "application_changes"))
-    job.initialise(Models(spark, tables_dir)["raw_applications"])
+    store = store or StoredTables.for_dataset(spark, tables_dir)
+    job = StreamedApplications(store, Models(spark, tables_dir)["raw_applications"])
     run_available(read_landed_stream(spark, tables_dir, "application_changes"), job.apply_batch,
                   checkpoint_location(store.root, "application_changes"))
-    return job.read()
+    return job.refresh()
 
 
 def candidate_intake_stream_append(spark: SparkSession, tables_dir: str,
-                                   store: TableStore | None = None) -> DataFrame:
+                                   store: StoredTables | None = None) -> DataFrame:
     require_declared_schemas(spark, tables_dir, ["raw_candidates", "candidate_intake"])
-    store = store or TableStore.for_dataset(spark, tables_dir)
+    store = store or StoredTables.for_dataset(spark, tables_dir)
     job = StreamedIntake(store, Models(spark, tables_dir)["raw_candidates"])
     run_available(read_landed_stream(spark, tables_dir, "candidate_intake"), job.apply_batch,
                   checkpoint_location(store.root, "candidate_intake"))

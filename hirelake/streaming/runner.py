@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 def checkpoint_location(store_root: str, job: str) -> str:
     """Where a job keeps its progress: with the tables that it was applied to, so another store starts anew."""
-    return f"{store_root}/streams/progress/{job}"
+    return f"{store_root}/stream_progress/{job}"
 
 
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None],

@@ -19,7 +19,7 @@ from hirelake.plans.changes import mart_change_report
 from hirelake.plans.decisions import typed_decisions
 from hirelake.schemas import SCHEMAS
 from hirelake.sources.schema_check import SchemaMismatch, require_declared_schemas, schema_report
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
 from hirelake.streaming.jobs import candidate_intake_stream_append
 from tests import sample
 from tests.landed import land
@@ -30,7 +30,7 @@ TABLES = {"raw_candidates": sample.CANDIDATES, "raw_applications": APPS, "raw_in
 
 
 def _store(spark, scratch):
-    return TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    return StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
 
 
 def _append(spark, landed, name, rows):
@@ -115,7 +115,7 @@ def test_mart_changes_are_named_by_column(spark):
     assert mart_change_report(mart, mart).count() == 0
 
 
-def test_purge_clears_names_in_both_stored_copies_only(spark, scratch):
+def test_purge_clears_stored_names_only(spark, scratch):
     landed = land(spark, scratch, TABLES | {"application_changes": []})
     store = _store(spark, scratch)
     warehouse.staging_refresh(spark, landed, store)
@@ -128,9 +128,6 @@ def test_purge_clears_names_in_both_stored_copies_only(spark, scratch):
         names = {r.candidate_id: r.full_name for r in store.read("staging", "stg_candidates").collect()}
         assert names == {11: "Ida Novak", 12: None, 13: "Lin Wei", 14: None, 15: "Tom Berg"}
         assert sorted(store.read("marts", "dm_hiring_process").drop("full_name").collect()) == before
-        copies = glob.glob(f"{store.root}/staging/stg_candidates/*")
-        assert len(copies) == 2
-        assert all(spark.read.parquet(c).where("full_name IS NULL").count() == 2 for c in copies)
     assert retention.candidate_retention_purge(spark, landed, "2000-01-01", store).count() == 0
 
 
@@ -176,7 +173,6 @@ def test_views_stay_current_after_refreshes_and_raw_holds_the_validated_load(spa
     assert spark.table("marts.dm_hiring_process").count() == 8
     assert spark.table("marts.dm_hiring_process_snapshot").count() == 7
     assert spark.table("raw.raw_applications").count() == 7
-    assert len(glob.glob(f"{store.root}/staging/stg_interviews/*")) == 2
 
 
 def test_batch_and_stream_sign_ups_share_one_table(spark, scratch):

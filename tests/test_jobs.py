@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.jobs import changes as change_jobs
 from hirelake.jobs import intake as intake_jobs
 from hirelake.jobs import warehouse
 from hirelake.sources.schema_check import SchemaMismatch, require_declared_schemas, schema_report
-from hirelake.sources.store import TableStore
+from hirelake import queries
+from hirelake.plans.models import Models
+from hirelake.schemas import SCHEMAS
+from hirelake.sources.stored import CatalogConflict, StoredTables
 from tests import sample
 from tests.landed import land
 
@@ -26,7 +32,7 @@ def _sample_tables():
 
 
 def _store(spark, scratch):
-    return TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    return StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
 
 
 def test_clean_load_is_stored_and_dirty_load_changes_nothing(spark, scratch):
@@ -35,14 +41,15 @@ def test_clean_load_is_stored_and_dirty_load_changes_nothing(spark, scratch):
     out = {r.table_name: r for r in warehouse.raw_warehouse_load(spark, clean, store).collect()}
     assert {r.status for r in out.values()} == {"loaded"}
     assert out["raw_interviews"].rows_read == 12
-    before = store.current("raw", "raw_candidates")
+    stored = lambda: sorted(glob.glob(store.path("raw", "*") + "/*"))
+    before = stored()
     tables = _sample_tables()
     tables["raw_candidates"] = tables["raw_candidates"] + [tables["raw_candidates"][0]]
     dirty = land(spark, scratch, tables)
     out = {r.table_name: r for r in warehouse.raw_warehouse_load(spark, dirty, store).collect()}
     assert {r.status for r in out.values()} == {"rejected"}
     assert out["raw_candidates"].violations == 1 and out["raw_interviews"].violations == 0
-    assert store.current("raw", "raw_candidates") == before
+    assert stored() == before and len(before) >= 6
 
 
 def test_staging_refresh_rerun_stores_the_same_rows(spark, scratch):
@@ -56,11 +63,14 @@ def test_staging_refresh_rerun_stores_the_same_rows(spark, scratch):
     assert sorted(store.read("staging", "stg_interviews").collect()) == rows1
 
 
-def test_uncommitted_versions_stay_invisible(spark, scratch):
+def test_a_stopped_write_is_made_good_by_the_next(spark, scratch):
     store = _store(spark, scratch)
-    store.write(spark.range(3), "staging", "t")
-    store.stage(spark.range(10), "staging", "t")        # a run stopped before its commit
-    assert store.read("staging", "t").count() == 3
+    assert store.write(spark.range(3), "staging", "t") == 3
+    with pytest.raises(Exception):
+        store.write(spark.range(9).selectExpr("1 / (id - 8) as id"), "staging", "t")
+    assert store.write(spark.range(4), "staging", "t") == 4
+    assert store.read("staging", "t").count() == spark.table("staging.t_snapshot").count() == 4
+    assert store.write(spark.range(0), "staging", "t") == 0 and store.read("staging", "t").count() == 0
 
 
 def test_full_run_rerun_and_views(spark, scratch):
@@ -125,7 +135,6 @@ CHANGES = [
 
 
 def _with_salary(rows):
-    from decimal import Decimal
     return [(*r[:7], Decimal("1.00"), *r[8:]) for r in rows]
 
 
@@ -135,7 +144,6 @@ def test_incremental_mart_matches_a_full_build_and_reruns_change_nothing(spark,
     landed = land(spark, scratch, tables)
     store = _store(spark, scratch)
     inc = sorted(change_jobs.incremental_mart_refresh(spark, landed, store).collect())
-    from hirelake import queries
     m = queries._merged_models(spark, landed)
     full = sorted(m["dm_hiring_process"].collect())
     assert inc == full
@@ -156,66 +164,61 @@ def test_changes_merge_rerun_leaves_the_table_unchanged(spark, scratch):
     assert first == second and len(first) == 7
 
 
-def test_publishing_never_drops_a_managed_table(spark, scratch):
-    from hirelake.sources.store import CatalogConflict, publish_table
+def test_storing_never_replaces_a_managed_table(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS owned")
     spark.range(5).write.mode("overwrite").saveAsTable("owned.kept")
     with pytest.raises(CatalogConflict):
-        publish_table(spark, "owned", "kept", f"{scratch}/nowhere")
+        _store(spark, scratch).write(spark.range(1), "owned", "kept")
     assert spark.table("owned.kept").count() == 5
 
 
-def _partition_files(path):
-    import os
-    out = {}
-    for name in sorted(os.listdir(path)):
-        if name.startswith("bucket="):
-            out[name] = sorted(os.listdir(os.path.join(path, name)))
-    return out
+def _deliver(spark, landed, name, rows):
+    spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{landed}/{name}.parquet")
 
 
-def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
-    from hirelake.schemas import SCHEMAS
+def test_incremental_refresh_joins_only_concerned_applications(spark, scratch):
     tables = _sample_tables()
     tables["application_changes"] = _with_salary(CHANGES)
     landed = land(spark, scratch, tables)
     store = _store(spark, scratch)
+
+    def batches():
+        """The applications of each batch of the stored mart."""
+        rows = store.read(*change_jobs.INCREMENTAL_MART).groupBy("batch_id").agg(F.sort_array(F.collect_set("app_id"))).collect()
+        return [apps for _, apps in sorted(map(tuple, rows))]
+
+    full = lambda: sorted(queries._merged_models(spark, landed)["dm_hiring_process"].collect())
+    assert sorted(change_jobs.incremental_mart_refresh(spark, landed, store).collect()) == full()
+    assert len(batches()) == 1
     change_jobs.incremental_mart_refresh(spark, landed, store)
-    mart_path = f"{store.root}/incremental_mart/mart"
-    before = _partition_files(mart_path)
-    late = _with_salary([(9, 107, "update", 11, "Executive", D(2022, 1, 5), D(2022, 3, 20), None,
-                          TS(2025, 8, 1), TS(2025, 8, 1))])
-    (spark.createDataFrame(late, SCHEMAS["application_changes"])
-     .write.mode("append").parquet(f"{landed}/application_changes.parquet"))
-    rows = {r.app_id: r for r in change_jobs.incremental_mart_refresh(spark, landed, store).collect()}
-    assert rows[107].decision_date == D(2022, 3, 20)
-    after = _partition_files(mart_path)
-    changed = {b for b in set(before) | set(after) if before.get(b) != after.get(b)}
-    assert changed == {"bucket=202201"}
-
-
-def test_rerun_after_a_stop_between_state_and_mart_writes(spark, scratch):
-    from hirelake.jobs.changes import IncrementalMart, merge_into_state
-    from hirelake.plans import changes as change_plans
-    from hirelake.plans.models import Models
+    assert len(batches()) == 1                       # nothing new, nothing written
+    # A new application, a change that moves one, and one that deletes one.
+    _deliver(spark, landed, "raw_applications", [(130, 15, "Junior", D(2025, 8, 1), None, Decimal("2.00"))])
+    _deliver(spark, landed, "application_changes", _with_salary([
+        (9, 107, "update", 11, "Executive", D(2021, 1, 5), D(2022, 3, 20), None, TS(2025, 8, 1), TS(2025, 8, 1)),
+        (10, 106, "delete", None, None, None, None, None, TS(2025, 8, 1), TS(2025, 8, 1))]))
+    rows = change_jobs.incremental_mart_refresh(spark, landed, store).collect()
+    assert sorted(rows) == full() and {r.app_id for r in rows} >= {107, 130}
+    assert batches()[1] == [106, 107, 130]
+    # A second profile of a candidate concerns their applications.
+    _deliver(spark, landed, "raw_candidates", [(14, "Made-up Name", "Referral", D(2022, 1, 1))])
+    assert sorted(change_jobs.incremental_mart_refresh(spark, landed, store).collect()) == full()
+    assert 104 in batches()[2] and len(batches()[2]) < 4
+
+
+def test_a_repeated_batch_leaves_the_same_mart(spark, scratch):
     tables = _sample_tables()
-    moved = _with_salary([(1, 104, "update", 14, "Executive", D(2021, 12, 1), D(2022, 1, 31), None,
-                           TS(2025, 7, 1), TS(2025, 7, 1))])     # the application moves to another month
-    tables["application_changes"] = moved
+    tables["application_changes"] = _with_salary(CHANGES)
     landed = land(spark, scratch, tables)
     store = _store(spark, scratch)
-    models = Models(spark, landed)
-    inc = IncrementalMart(spark, f"{store.root}/incremental_mart")
-    inc.initialise(models)
-    merge_into_state(inc.state, change_plans.distinct_changes(models["application_changes"]))
-    inc.apply(models, models["application_changes"])      # the run after the stop
-    rows = [r for r in inc.read().collect() if r.app_id == 104]
-    assert len(rows) == 1 and rows[0].applied_date == D(2021, 12, 1)
+    before = sorted(change_jobs.incremental_mart_refresh(spark, landed, store).collect())
+    keys = spark.createDataFrame([(104, None), (None, 12)], "app_id bigint, candidate_id bigint")
+    for _ in range(2):                               # the second run after a stop before its progress was kept
+        change_jobs.refresh_applications(store, Models(spark, landed), keys, 1)
+        assert sorted(change_jobs.read_incremental_mart(store).collect()) == before
 
 
 def test_incremental_mart_takes_late_change_ids_and_new_interviews(spark, scratch):
-    from hirelake import queries
-    from hirelake.schemas import SCHEMAS
     tables = _sample_tables()
     tables["application_changes"] = _with_salary(CHANGES)
     landed = land(spark, scratch, tables)

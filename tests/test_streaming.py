@@ -12,7 +12,7 @@ from hirelake.streaming.changes import StreamedApplications
 from hirelake.streaming.intake import StreamedIntake
 from hirelake.streaming.interviews import InterviewAlerts, InterviewStaging
 from hirelake.streaming.runner import run_available
-from hirelake.sources.store import TableStore
+from hirelake.sources.stored import StoredTables
 from tests import sample
 
 D = dt.date
@@ -38,9 +38,9 @@ class Feed:
 
 def test_interview_stream_keeps_the_earliest_record_across_restarts(spark, scratch):
     feed = Feed(spark, scratch, "raw_interviews")
-    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
-    cp = f"{root}/cp"
-    job = InterviewStaging(spark, root)
+    store = StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    cp = f"{store.root}/cp"
+    job = InterviewStaging(store)
     later_first = [r for r in sample.INTERVIEWS if r[0] in (1003, 1012)]
     feed.deliver(later_first)
     run_available(feed.stream(), job.apply_batch, cp)
@@ -48,9 +48,9 @@ def test_interview_stream_keeps_the_earliest_record_across_restarts(spark, scrat
     rest = [r for r in sample.INTERVIEWS if r[0] not in (1003, 1012)]
     feed.deliver(rest[:7])
     feed.deliver(rest[7:] + [rest[0]])                    # a re-delivered record
-    job = InterviewStaging(spark, root)                   # restart from the checkpoint
+    job = InterviewStaging(store)                         # restart from the checkpoint
     run_available(feed.stream(), job.apply_batch, cp)
-    batch = job.staged.spark.createDataFrame(rest[:3], SCHEMAS["raw_interviews"])
+    batch = spark.createDataFrame(rest[:3], SCHEMAS["raw_interviews"])
     job.apply_batch(batch, 99)                            # a replayed batch changes nothing
     got = sorted(r.interview_id for r in job.read().collect())
     want = sorted(r.interview_id for r in sample.models(spark)["stg_interviews"].collect())
@@ -59,9 +59,9 @@ def test_interview_stream_keeps_the_earliest_record_across_restarts(spark, scrat
 
 def test_alert_for_a_dropped_repeat_disappears(spark, scratch):
     feed = Feed(spark, scratch, "raw_interviews")
-    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
-    apps = sample.applications(spark)
-    job = InterviewAlerts(spark, root, apps)
+    store = StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    root = store.root
+    job = InterviewAlerts(store, sample.applications(spark))
     feed.deliver([(1030, 103, D(2021, 12, 20), "No Show")])     # recorded later, arrives first
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
     assert [r.interview_id for r in job.read().collect()] == [1030]
@@ -78,17 +78,16 @@ def _change(cid, app, op, decision, changed, ingested):
 
 def test_change_stream_lets_no_older_change_win(spark, scratch):
     feed = Feed(spark, scratch, "application_changes")
-    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
-    job = StreamedApplications(spark, root)
-    job.initialise(sample.applications(spark))
+    store = StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    root = store.root
+    job = StreamedApplications(store, sample.applications(spark))
     feed.deliver([_change(1, 102, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5)),
                   _change(2, 103, "delete", None, TS(2025, 7, 6), TS(2025, 7, 6))])
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
     feed.deliver([_change(3, 102, "update", None, TS(2025, 7, 1), TS(2025, 7, 25)),   # late, older
                   _change(4, 103, "update", D(2025, 1, 1), TS(2025, 7, 2), TS(2025, 7, 26)),
                   _change(1, 102, "update", D(2025, 7, 5), TS(2025, 7, 5), TS(2025, 7, 5))])
-    job = StreamedApplications(spark, root)
-    job.initialise(sample.applications(spark))            # restart: the state is kept
+    job = StreamedApplications(store, sample.applications(spark))     # restart: the batches are kept
     run_available(feed.stream(), job.apply_batch, f"{root}/cp")
     got = {r.app_id: r.decision_date for r in job.read().collect()}
     assert 103 not in got
@@ -98,7 +97,7 @@ def test_change_stream_lets_no_older_change_win(spark, scratch):
 
 def test_intake_stream_keeps_ids_across_redelivery(spark, scratch):
     feed = Feed(spark, scratch, "candidate_intake")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    store = StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     cands = sample.candidates(spark)
     rows = [(100 + i, TS(2025, 1, 1 + i), f"Person {i}", "LinkedIn", "2020-01-01")
@@ -128,5 +127,5 @@ def test_a_second_store_gets_the_whole_feed(spark, scratch):
     for job, rows in ((jobs.interviews_stream_dedup, 9), (jobs.interview_alerts_stream, 1),
                       (jobs.application_changes_stream_merge, 6), (jobs.candidate_intake_stream_append, 1)):
         for _ in range(2):
-            store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+            store = StoredTables(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
             assert job(spark, landed, store).count() == rows, job.__name__
