@@ -1,4 +1,4 @@
-"""Text normalisation for matching people by name."""
+"""Text normalisation for matching names and values."""
 
 from __future__ import annotations
 
@@ -29,3 +29,19 @@ def name_key(col: Column | str) -> Column:
     built-ins, so this one step runs as an Arrow-batched pandas UDF.
     """
     return _name_key(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(T.StringType())
+def _plain_letters(values: pd.Series) -> pd.Series:
+    return values.map(without_marks, na_action="ignore")
+
+
+def without_marks(value: str) -> str:
+    """The text without accents, white space, hyphens and underscores, and with A to Z in lower case."""
+    kept = (c for c in unicodedata.normalize("NFD", value) if not (unicodedata.category(c).startswith("M") or c.isspace() or c in "-_"))
+    return "".join(c.lower() if c.isascii() else c for c in kept)
+
+
+def plain_letters(col: Column | str) -> Column:
+    """Matching key of a misspelt value; see ``without_marks``."""
+    return _plain_letters(F.col(col) if isinstance(col, str) else col)

@@ -237,6 +237,77 @@ SELECT app_id, n_id AS change_id, n_at AS reopened_at, decision_date AS removed_
 FROM o
 WHERE decision_date IS NOT NULL AND n_k IS NOT NULL AND n_op = 'update' AND n_dec IS NULL"""
 
+PROCESS_TRANSITIONS = """
+WITH a AS (SELECT DISTINCT * FROM raw_applications),
+s AS (SELECT app_id, interview_date, outcome, min(interview_id) AS interview_id FROM raw_interviews GROUP BY 1, 2, 3),
+e AS (
+  SELECT app_id, applied_date AS d, 0 AS k, 0 AS i, 'Applied' AS step FROM a
+  UNION ALL SELECT app_id, decision_date, 2, 0, 'Decided' FROM a WHERE decision_date IS NOT NULL
+  UNION ALL SELECT app_id, interview_date, 1, interview_id, CASE WHEN outcome IS NULL THEN 'Interview' ELSE 'Interview ' || outcome END
+  FROM s WHERE app_id IN (SELECT app_id FROM a)),
+n AS (SELECT app_id, d, step, lead(step) OVER w AS after, lead(d) OVER w AS d2
+      FROM e WINDOW w AS (PARTITION BY app_id ORDER BY d, k, i))
+SELECT step AS from_step, after AS to_step, count(*) AS transitions, count(DISTINCT app_id) AS applications,
+       avg(d2 - d) AS avg_days
+FROM n GROUP BY 1, 2"""
+
+_MART = """m AS (
+  SELECT a.*, c.source FROM raw_applications a JOIN raw_candidates c USING (candidate_id)),
+hired AS (
+  SELECT DISTINCT app_id FROM m WHERE decision_date IS NOT NULL
+  AND app_id NOT IN (SELECT app_id FROM raw_interviews WHERE outcome = 'Rejected' AND app_id IS NOT NULL))"""
+
+UNDECIDED_SHARE_BY_AGE = "WITH " + _MART + """,
+t AS (
+  SELECT source, coalesce(decision_date <= current_date, false) AS done,
+         CASE WHEN decision_date <= current_date THEN decision_date - applied_date ELSE current_date - applied_date END AS days
+  FROM m),
+r AS (
+  SELECT d.source, d.days, d.decided, count(*) AS at_risk
+  FROM (SELECT source, days, count(*) AS decided FROM t WHERE done AND days >= 0 GROUP BY 1, 2) d
+  JOIN t ON t.source IS NOT DISTINCT FROM d.source AND t.days >= d.days
+  GROUP BY 1, 2, 3)
+SELECT source, days, at_risk, decided,
+       product(1 - decided / at_risk) OVER (PARTITION BY source ORDER BY days) AS undecided_share
+FROM r"""
+
+HIRE_REPORT_RESTATEMENTS = """
+WITH p AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(ingested_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS TIMESTAMPTZ) AS published
+  FROM application_changes),
+reports AS (SELECT published FROM p UNION ALL SELECT TIMESTAMPTZ '1900-01-01'),
+c AS (
+  SELECT r.published, c.app_id, max_by(struct_pack(op, candidate_id, decision_date), (changed_at, change_id)) AS x
+  FROM reports r JOIN application_changes c ON c.ingested_at < r.published GROUP BY 1, 2),
+s AS (
+  SELECT r.published, a.app_id, a.candidate_id, a.decision_date
+  FROM reports r CROSS JOIN (SELECT DISTINCT * FROM raw_applications) a
+  WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.published = r.published AND c.app_id = a.app_id)
+  UNION ALL SELECT published, app_id, x.candidate_id, x.decision_date FROM c WHERE x.op <> 'delete'),
+h AS (
+  SELECT published, CAST(date_trunc('month', decision_date) AS DATE) AS hire_month, count(*) AS hires
+  FROM s WHERE decision_date IS NOT NULL AND candidate_id IN (SELECT candidate_id FROM raw_candidates)
+  AND app_id NOT IN (SELECT app_id FROM raw_interviews WHERE outcome = 'Rejected' AND app_id IS NOT NULL)
+  GROUP BY 1, 2),
+f AS (
+  SELECT r.published, m.hire_month, coalesce(h.hires, 0) AS hires
+  FROM reports r CROSS JOIN (SELECT DISTINCT hire_month FROM h) m LEFT JOIN h USING (published, hire_month)),
+d AS (SELECT *, lag(hires) OVER (PARTITION BY hire_month ORDER BY published) AS previous_hires FROM f)
+SELECT CAST(published AS DATE) AS published_on, hire_month, hires, previous_hires FROM d WHERE hires <> previous_hires"""
+
+MART_ANONYMOUS_RELEASE = "WITH " + _MART + """,
+i AS (SELECT app_id, count(*) AS passed FROM (SELECT DISTINCT app_id, interview_date FROM raw_interviews WHERE outcome = 'Passed') t GROUP BY 1),
+r AS (
+  SELECT candidate_id, source, role_level, year(applied_date) AS applied_year,
+         CAST(floor(expected_salary / 10000) * 10000 AS BIGINT) AS salary_from, decision_date - applied_date AS time_to_decision_days,
+         coalesce(passed, 0) AS passed_interviews_count, app_id IN (SELECT app_id FROM hired) AS hired
+  FROM m LEFT JOIN i USING (app_id)),
+g AS (SELECT source, role_level, applied_year, salary_from FROM r GROUP BY ALL HAVING count(DISTINCT candidate_id) >= 5)
+SELECT r.* EXCLUDE (candidate_id) FROM r JOIN g
+ON r.source IS NOT DISTINCT FROM g.source AND r.role_level IS NOT DISTINCT FROM g.role_level
+AND r.applied_year = g.applied_year AND r.salary_from = g.salary_from"""
+
 APPLICATION_CHANGES_STREAM_MERGE = APPLICATION_CHANGES_MERGE
 
 

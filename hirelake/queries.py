@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import alerts, audits, changes, data_tests, decisions, intake, reports
+from hirelake.plans import alerts, audits, changes, data_tests, decisions, intake, process, reports, restatements
 from hirelake.plans import mart as mart_plans
 from hirelake.plans.constraints import load_constraint_violations as _constraints
 from hirelake.plans.models import MART, Models
@@ -286,6 +286,17 @@ def offer_acceptance_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.offer_acceptance_funnel(m[MART], m["application_decisions"])
 
 
+def undecided_share_by_age(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of applications still undecided so many days after applying, per source."""
+    return process.undecided_share_by_age(_models(spark, tables_dir)[MART], as_of)
+
+
+def hire_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly hire figures that changes received later have revised, per published report."""
+    m = _models(spark, tables_dir)
+    return restatements.hire_report_restatements(m["raw_candidates"], m["raw_applications"], m["stg_interviews"], m["application_changes"])
+
+
 def hire_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred hires against accepted offers, per recruiting source."""
     m = _models(spark, tables_dir)
@@ -451,6 +462,24 @@ def candidate_intake_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job(spark, tables_dir)
 
 
+def process_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count which step follows which in the applications' timelines."""
+    from hirelake.jobs.releases import process_transitions as job
+    return job(spark, tables_dir)
+
+
+def staging_value_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the staging tables with misspelt sources, role levels and outcomes repaired."""
+    from hirelake.jobs.releases import staging_value_repair as job
+    return job(spark, tables_dir)
+
+
+def mart_anonymous_release(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Store the mart's rows that no reader can trace to fewer than ``k`` candidates."""
+    from hirelake.jobs.releases import mart_anonymous_release as job
+    return job(spark, tables_dir, k)
+
+
 # Streaming jobs --------------------------------------------------------------
 
 def interviews_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ pushdown still apply.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StructField
 
+from hirelake.functions.dates import ISO_DATE_PATTERN
 from hirelake.schemas import SCHEMAS
 
 
@@ -57,27 +60,36 @@ class Landing:
         return self.read("candidate_intake")
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Cast delivered columns to the declared schema of table ``name``.
 
     The casts are strict: under ANSI mode (Spark's default) a value that does
     not fit, such as an unparseable date or a salary beyond decimal(12,2),
     fails the job instead of becoming null. Text dates must be ISO
-    ``yyyy-MM-dd``. Columns come out in declared order; a missing column is
-    an error.
+    ``yyyy-MM-dd``. Columns come out in declared order, after those to keep as
+    they are; a missing column is an error.
     """
     schema = SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def unfit(field: StructField) -> Column:
+    """Whether a delivered value isn't one of the declared type: no such number or date, too large, or too precise."""
+    value = F.col(field.name)
+    fits = value.try_cast(field.dataType).isNotNull()
+    if isinstance(field.dataType, DateType):
+        fits = fits & value.cast("string").rlike(ISO_DATE_PATTERN)
+    elif isinstance(field.dataType, DecimalType):
+        fits = fits & (value.try_cast(field.dataType) == value.try_cast("decimal(38,12)"))
+    return value.isNotNull() & ~fits
 
 
 def cast_failures(df: DataFrame, name: str) -> DataFrame:
-    """Per declared column, the non-null delivered values that the strict cast would refuse.
+    """Per declared column, how many delivered values aren't of its type.
 
-    One aggregate of ``try_cast`` checks; the result has one row per column.
+    One aggregate; the result has one row per column.
     """
     schema = SCHEMAS[name]
-    checks = [F.count_if(F.col(f.name).isNotNull()
-                         & F.col(f.name).try_cast(f.dataType).isNull()).cast("long").alias(f.name)
-              for f in schema.fields]
+    checks = [F.count_if(unfit(f)).cast("long").alias(f.name) for f in schema.fields]
     pairs = ", ".join(f"'{f.name}', `{f.name}`" for f in schema.fields)
     return df.agg(*checks).selectExpr(f"stack({len(schema.fields)}, {pairs}) as (column_name, failures)")
