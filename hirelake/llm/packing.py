@@ -25,13 +25,14 @@ from hirelake.llm import text_bytes
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
-_MARKS, _STOP = re.compile("[\u0300-\u036f]"), re.compile(r"(?<=[^\W\d_])[.,](?=[ \n]|\Z)")
+# Only after letters that no normalisation takes apart: a mark split from its letter would make other tokens.
+_MARKS, _STOP = re.compile("[\u0300-\u036f]"), re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])[.,](?=[ \n]|\Z)")
 #: Tokens that wait for a window at most before they are packed, and distinct words that a worker remembers.
 POOL_TOKENS, WORDS = 1 << 19, 300_000
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer whose tokens never span white space: each distinct word is tokenized once."""
+    """Ids of whole texts. Where a tokenizer takes words one by one, each distinct word is tokenized once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -41,6 +42,10 @@ class WordTokenizer:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(WORDS + 1, np.int64)
+        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        # What `_plain` and splitting at spaces rest on; another tokenizer gets whole texts.
+        split = [i for x in ("some", "words", ",", "über", "", "all", ".", "end", ".") for i in ids(x)]
+        self.by_word = ids("Some words, über  ALL.\nEnd.") == split and len(set(split)) > 6
 
     def _learn(self, words: list[str]) -> None:
         for start in range(0, len(words), 5000):
@@ -56,6 +61,8 @@ class WordTokenizer:
             self.known.update(zip(some, range(first, first + len(some)), strict=True))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [_plain(x).replace("\n", " ").split(" ") for x in texts]
         words = [w for x in split for w in x]
         if new := list(dict.fromkeys(w for w in words if w not in self.known)):

@@ -1,7 +1,8 @@
 import os
+import random
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hirelake.llm import packing
 from hirelake.llm.tables import read
@@ -36,5 +37,21 @@ def test_each_token_is_packed_once_without_padding(spark, data_root):
     assert small <= 9 * 3
 
 
+def test_ids_are_the_tokenizers_own():
+    """Random texts of letters that normalisation or lower-casing takes apart, before stops and commas."""
+    draw, whole = random.Random(3), Tokenizer.from_file(PATH)
+    signs = ["İ", "ı", "क़", "ড়", "é", "e\u0301", "Å", "ß", "ẞ", "ǰ", "한", "が", "x", "Y", ".", ",", ". ", ", ", " ", "\n", "1", "Ω", "ﬁ", "\u0307"]
+    texts = ["EN İYİ."] + ["".join(draw.choices(signs, k=draw.randint(1, 9))) for _ in range(20_000)]
+    found = packing.WordTokenizer(PATH)(texts)
+    assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_tokenizer_that_minds_case_gets_whole_texts(tmp_path):
+    other = Tokenizer(models.WordLevel({"Ab": 0, "ab": 1, ".": 2, "?": 3}, "?"))
+    other.pre_tokenizer = pre_tokenizers.Whitespace()
+    other.save(str(tmp_path / "other.json"))
+    assert [x.tolist() for x in packing.WordTokenizer(str(tmp_path / "other.json"))(["Ab ab.", ""])] == [[0, 1, 2], []]
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
