@@ -2,8 +2,8 @@
 
 Counts of every text are stored once. Quantile sketches of three measures are
 built for each language and source, merged for each language, and once more for
-all texts; a small group uses its language's sketch, a small language that of all. A text fails if a measure lies far outside of what
-its group usually has.
+all texts. The smaller a group, the more its thresholds lean on the wider ones. A text fails if a
+measure lies far outside of what its group usually has.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from hirelake.llm.tables import bounded, stored
 
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 5
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Each measure, and how far over the group's upper fence a text must be to fail.
 MARGINS = {"symbols": 0.05, "repeated_lines": 0.3, "word_length": 1.0}
 
@@ -52,31 +53,40 @@ def counted(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_at")
 
 
-def judged(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source", fewest: int = 100) -> DataFrame:
+def judged(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source", prior: int = 20) -> DataFrame:
     """The rows with their counts, ``base_failed`` and ``kept`` in place of the text.
 
     base_failed: under 10 words, or over 20 % of them repeated. kept: not so,
     and no measure over its group's fence, three times the distance between the
-    quartiles above the upper one, by its margin. A group of fewer than
-    ``fewest`` texts uses its language's fences; where that has fewer, too, those
-    of all texts. Null languages and sources are groups of their own.
+    quartiles above the upper one, by its margin. A group's fence is the mean of its
+    own, which weighs as much as the group has texts, and its language's, which weighs
+    as much as ``prior`` texts; a language's is made up likewise with that of all texts.
+    Null languages and sources are groups of their own. A column of the input
+    with the name of a result is replaced.
     """
-    rows = counted(docs.select("*", F.coalesce(F.col(language).cast("string"), F.lit("")).alias("_language"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source")), text)
+    results = [*COUNTS, "base_failed", "kept"]
+    others = F.struct(*(c for c in docs.columns if c != text and c.lower() not in results))
+    group = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    rows = counted(docs.select(others.alias("row"), group(language).alias("language"), group(source).alias("source"), F.col(text).alias("text")))
     rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
-    measures = {"symbols": F.col("n_symbols") / F.col("word_chars"), "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"), "word_length": F.col("word_chars") / F.col("n_words")}
+    measures = {"symbols": F.try_divide("n_symbols", "word_chars"), "repeated_lines": F.try_divide("n_dup_lines", "n_lines"), "word_length": F.try_divide("word_chars", "n_words")}
     some = rows.where("n_words > 0")
 
-    groups = stored(some.groupBy("_language", "_source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m.cast("double")).alias(name) for name, m in measures.items())))
-    languages = groups.groupBy("_language").agg(F.sum("n").alias("n_all"), *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in measures))
+    groups = stored(some.groupBy("language", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m.cast("double")).alias(name) for name, m in measures.items())))
+    languages = groups.groupBy("language").agg(F.sum("n").alias("n_all"), *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in measures))
     whole = languages.agg(*(F.kll_merge_agg_double(f"{name}_all").alias(f"{name}_whole") for name in measures))
-    fences = groups.join(languages, "_language").crossJoin(F.broadcast(whole)).select("_language", "_source", *(_fence(name, fewest) for name in measures))
-    over = lambda name: F.coalesce(measures[name] > F.col(f"_{name}") + MARGINS[name], F.lit(False))
+    fences = groups.join(languages, "language").crossJoin(F.broadcast(whole)).select("language", "source", *(_blended(name, prior).alias(f"{name}_fence") for name in measures))
+    over = lambda name: F.coalesce(measures[name] > F.col(f"{name}_fence") + MARGINS[name], F.lit(False))
     verdict = ~(F.col("base_failed") | over("symbols") | over("repeated_lines") | over("word_length"))
-    joined = rows.join(bounded(stored(fences)), ["_language", "_source"], "left").withColumn("kept", verdict)
-    return joined.drop("_language", "_source", "n_lines", *(f"_{name}" for name in measures))
+    return rows.join(bounded(stored(fences)), ["language", "source"], "left").select("row.*", *COUNTS, "base_failed", verdict.alias("kept"))
 
 
-def _fence(name: str, fewest: int) -> Column:
-    sketch = F.when(F.col("n") >= fewest, F.col(name)).when(F.col("n_all") >= fewest, F.col(f"{name}_all")).otherwise(F.col(f"{name}_whole"))
+def _blended(name: str, prior: int) -> Column:
+    share = lambda n: F.col(n) / (F.col(n) + prior)
+    wider = share("n_all") * _fence(f"{name}_all") + (1 - share("n_all")) * _fence(f"{name}_whole")
+    return share("n") * _fence(name) + (1 - share("n")) * wider
+
+
+def _fence(sketch: str) -> Column:
     low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return (high + 3 * (high - low)).alias(f"_{name}")
+    return high + 3 * (high - low)

@@ -28,12 +28,27 @@ def test_thresholds_follow_the_group(spark):
     prose = lambda mark: " ".join(f"w{draw.randrange(10**6)}" + mark * (draw.random() < 0.9) for _ in range(60))
     rows = [(i, "en", "tables", prose("|")) for i in range(150)] + [(1000 + i, "en", "news", prose("")) for i in range(150)]
     rows += [(2000, "en", "news", prose("|")), (2001, "en", "small", prose("")), (2002, None, None, prose("||||")), (2003, "en", "news", None), (2003, "en", "news", "few words")]
-    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string").selectExpr("*", "1 as n", "2 as symbols")
-    found = quality.judged(docs).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string").selectExpr("*", "1 as n", "2 as symbols", "3 as N_WORDS", "4 as kept", "5 as language", "6 as row", "7 as _text")
+    found = quality.judged(docs)
+    assert found.columns == ["doc_id", "lang", "source", "n", "symbols", "language", "row", "_text", *quality.COUNTS, "base_failed", "kept"]
+    found = found.collect()
     assert sorted(r["doc_id"] for r in found if not r["kept"]) == [2000, 2003, 2003]
     assert sum(r["base_failed"] for r in found) == 2 and len(found) == len(rows)
 
 
+def test_thresholds_change_smoothly_with_the_size_of_a_group(spark):
+    """A text with some symbols fails in a large group without any, and passes in a small one of a language that has them."""
+    prose = lambda i, mark: " ".join(f"w{i}x{k}{mark if k % 2 else ''}" for k in range(30))
+    kept = []
+    for size in (5, 19, 20, 21, 99, 100, 101, 1000):
+        rows = [(i, "en", "other", prose(i, "||" if i % 2 else "")) for i in range(400)]
+        rows += [(1000 + i, "en", "clean", prose(i, "")) for i in range(size)] + [(-1, "en", "clean", prose(5, "|"))]
+        found = quality.judged(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"))
+        kept.append(found.where("doc_id = -1").first()["kept"])
+    assert kept == sorted(kept, reverse=True) and kept[0] and not kept[-1]
+    assert kept[1] == kept[2] == kept[3] and kept[4] == kept[5] == kept[6]
+
+
 def test_small_languages_use_the_thresholds_of_all_texts(spark):
     """Invented texts in languages of 20 texts each; one text is full of symbols."""
     prose = lambda i, mark: " ".join(f"w{i}x{k}{mark}" for k in range(30))
