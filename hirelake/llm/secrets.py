@@ -26,7 +26,7 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_TOKEN_PART, _TOKEN_REST = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # DER starts with 0x30, which base64 writes as M and one of A to P.
 _BASE64_KEY = re.compile(r"M[A-P](?=[A-Za-z0-9+/\\]{10})")
 _HEX_KEY = re.compile(r"30(?=[0-9a-fA-F]{16})")
@@ -37,6 +37,10 @@ _HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
 _GAP = re.compile(r"(?:\s|\\+[rn])+|\\+(?=/)")
 
 
+#: Bytes that a private key has at most. A text full of possible starts costs no more than this for each.
+KEY_BYTES = 1 << 14
+
+
 def find(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in the whole text, by start. A null has none."""
     found = []
@@ -49,7 +53,7 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
-        found += [("token", *m.span()) for m in _TOKEN.finditer(text) if _is_token(m[0])]
+        found += [("token", *span) for span in _tokens(text)]
     found += [("key", *span) for span in _spans_of(_BASE64_KEY, text, lambda at: _key_end(text, at, _BASE64, _decoded, 4, 3))]
     found += [("key", *span) for span in _spans_of(_HEX_KEY, text, lambda at: _key_end(text, at, _HEX_DIGITS, bytes.fromhex, 2, 1))]
     found += [("ssh", *span) for span in _spans_of(_SSH, text, lambda at: _ssh_end(text, at))]
@@ -64,6 +68,18 @@ def _decoded(digits: str) -> bytes:
     return base64.b64decode(digits + "=" * (-len(digits) % 4))
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int]]:
+    at = text.find("eyJ")
+    while at >= 0:
+        # Other starts in the same part would end where it does, so the search goes on behind it.
+        end = _TOKEN_PART.match(text, at).end()
+        if rest := _TOKEN_REST.match(text, end):
+            end = rest.end()
+            if _is_token(text[at:end]):
+                yield at, end
+        at = text.find("eyJ", end)
+
+
 def _is_token(text: str) -> bool:
     try:
         header, payload = (json.loads(_decoded(x)) for x in text.split(".")[:2])
@@ -126,7 +142,7 @@ def _key_end(text: str, at: int, digits: re.Pattern, decode: Callable[[str], byt
         return 0
     start = decode(start)
     size, head = _length(start)
-    if not head or start[head : head + 3] not in (b"\2\1\0", b"\2\1\1"):  # the version
+    if not head or size > KEY_BYTES or start[head : head + 3] not in (b"\2\1\0", b"\2\1\1"):  # the version
         return 0
     need = -(-(size + head) * chars // per)
     own, end = _taken(text, at, need, digits) if need <= len(text) - at else ("", at)
@@ -135,8 +151,8 @@ def _key_end(text: str, at: int, digits: re.Pattern, decode: Callable[[str], byt
     outer = _parts(decode(own)[: size + head])
     inner = _parts(outer[0][1]) if outer and outer[0][0] == 0x30 else None
     tags = [tag for tag, _ in inner or []]
-    # Private keys: a version, then eight numbers (RSA), or a named algorithm and the key, or the key itself.
-    if not (tags == [2] * 9 or tags[1:3] == [0x30, 4] or tags[1:2] == [4]):
+    # Private keys: a version, then eight numbers (RSA) or five (DSA), or a named algorithm and the key, or the key itself.
+    if not (tags in ([2] * 9, [2] * 6) or tags[1:3] == [0x30, 4] or tags[1:2] == [4]):
         return 0
     return _padded(text, end) if chars == 4 else end
 
@@ -148,7 +164,7 @@ def _ssh_end(text: str, start: int) -> int:
     """
     first = at = len(b"openssh-key-v1\0")
     data = lambda size: _decoded(_taken(text, start, -(-size * 4 // 3), _BASE64)[0])
-    number = lambda at: int.from_bytes(x[at : at + 4]) if len(x := data(at + 4)) >= at + 4 else None
+    number = lambda at: int.from_bytes(x[at : at + 4]) if at < KEY_BYTES and len(x := data(at + 4)) >= at + 4 else None
     for _ in range(3):
         if (size := number(at)) is None:
             return 0

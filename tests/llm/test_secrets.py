@@ -2,6 +2,7 @@
 
 import base64
 import json
+import time
 
 from hirelake.llm import secrets
 
@@ -41,6 +42,23 @@ def test_encoded_keys_are_confirmed_by_their_structure():
     assert kinds("eyJhbGciOiJub25lIn0.not.json") == []
 
 
+def test_a_dsa_key_is_found():
+    key = base64.b64encode(part(0x30, part(2, b"\0"), *(part(2, bytes([k]) * 60) for k in range(1, 6)))).decode()
+    assert kinds(f"key {key} end") == [("key", key)]
+
+
+def test_time_grows_with_the_text_alone():
+    """Texts full of starts of keys and tokens that claim to be long."""
+    starts = [base64.b64encode(b"\x30\x84\0\x10\0\0\2\1\0\2\x82\x40").decode(), base64.b64encode(b"\x30\x82\x30\0\2\1\0\2\x82\x20\0\0").decode(), "eyJ", "eyJ." , "b3BlbnNzaC1rZXktdjEA"]
+    for start in starts:
+        times = []
+        for size in (60_000, 240_000):
+            began = time.process_time()
+            assert kinds(start * (size // len(start))) == []
+            times.append(time.process_time() - began)
+        assert times[1] < 10 * times[0] + 0.1, start
+
+
 def test_every_key_of_a_list_is_found():
     """Ed25519 keys fill a line of 64 digits without padding."""
     keys = [base64.b64encode(part(0x30, part(2, b"\0"), part(0x30, part(6, b"\x2b\x65\x70")), part(4, part(4, bytes([k]) * 32)))).decode() for k in range(5)]
