@@ -162,11 +162,12 @@ class Scanner:
                         break
                 else:
                     again = at + len(template) // 8  # until there, the stretch is nearly the same
-        kept: list[tuple] = []
+        kept: list[tuple] = []  # by start, and as none overlap also by end
         for _, *notice in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
-            if all(notice[3] <= x[2] or notice[2] >= x[3] for x in kept):
-                kept.append(tuple(notice))
-        return sorted(kept, key=lambda x: x[2])
+            at = bisect_left(kept, notice[2], key=lambda x: x[2])
+            if (not at or kept[at - 1][3] <= notice[2]) and (at == len(kept) or kept[at][2] >= notice[3]):
+                kept.insert(at, tuple(notice))
+        return kept
 
 
 def notices(text: str | Column, templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = 0.8) -> Column:

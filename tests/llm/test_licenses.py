@@ -1,4 +1,5 @@
 import random
+import time
 
 from hirelake.llm import licenses
 
@@ -24,6 +25,15 @@ def test_notices(spark):
     assert found[5] == [("MIT", 1.0, "Released under the MIT license")]
 
 
+def test_time_grows_with_the_notices_alone():
+    scanner, times = licenses.Scanner({"MIT": "Released under the MIT license"}, 0.8), []
+    for count in (4000, 16_000):
+        began = time.process_time()
+        assert len(scanner.find("Released under the MIT license. And so on. " * count)) == count
+        times.append(time.process_time() - began)
+    assert times[1] < 8 * times[0]
+
+
 def names(text):
     return [x[0] for x in licenses.Scanner(licenses.known_notices(), 0.8).find(text)]
 
