@@ -50,8 +50,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, from archives written to the session's shared folder and read back."""
     pages = read(with_small_batches(spark), folder, "pages")
-    root = checkpoint_root(spark)
-    files = warc.write(pages, f"{root if ':' in root else f'file://{root}'}/archives-{uuid.uuid4()}")
+    checkpoint_root(spark)
+    # Spark's own name of the folder, with the store that it is in.
+    files = warc.write(pages, f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4()}")
     kind = pages.schema["page_id"].dataType
     return warc.read(files).select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
 

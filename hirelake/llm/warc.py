@@ -2,8 +2,10 @@
 
 Records are range-sorted by id, so a shard holds a stretch of ids. A task writes
 one compressed file after the other, each up to a size, first under a temporary
-name. The manifest is stored last; only files that it lists count. Names and bytes
-follow from the records alone, so a task that runs twice leaves the same files.
+name. The manifest is stored last; only files that it lists count. The shards'
+bounds come from the ids with the smallest hashes, so names and bytes follow from
+the records and the number of shards alone: a task or job that runs twice leaves
+the same files.
 """
 
 from __future__ import annotations
@@ -12,16 +14,21 @@ import base64
 import gzip
 import hashlib
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.tables import bounded, stored
 
+#: Ids that set the bounds of a shard.
+IDS_PER_SHARD = 100
+
 FILES = "file string, records long, bytes long"
 
 
@@ -45,7 +52,7 @@ def write(pages: DataFrame, folder: str, id_column: str = "page_id", url: str =
     rows = rows.select("order", "id", "url", "payload", "digest", own.alias("own"), F.col("first").isNotNull().alias("shared"), F.col("first.id").alias("first_id"))
     order = [F.col("order").asc_nulls_last(), "url", "digest"]
     shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).drop("order")
+    rows = rows.repartitionById(shards, _shard(rows, shards)).sortWithinPartitions(*order).drop("order")
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, before, repeated = _Shard(folder, TaskContext.get().partitionId(), file_bytes, date), None, 0
@@ -63,11 +70,24 @@ def write(pages: DataFrame, folder: str, id_column: str = "page_id", url: str =
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
+def _shard(rows: DataFrame, shards: int) -> Column:
+    """The number of each row's shard, by its ``order``. Rows with one id share a shard; those without one are in the last."""
+    drawn = rows.select("order").where("order is not null").distinct().orderBy(F.xxhash64("order"), "order").limit(shards * IDS_PER_SHARD)
+    ids = sorted(r[0] for r in drawn.collect())
+    bounds = rows.sparkSession.sparkContext.broadcast([ids[k * len(ids) // shards] for k in range(1, shards)] if ids else [])
+
+    @F.arrow_udf("int")
+    def shard(order: pa.Array) -> pa.Array:
+        return pa.array([shards - 1 if x is None else bisect_right(bounds.value, x) for x in order.to_pylist()], pa.int32())
+
+    return shard("order")
+
+
 class _Shard:
     """The files of one task."""
 
     def __init__(self, folder: str, number: int, most: int, date: str):
-        self.system, self.root = fs.FileSystem.from_uri(folder)
+        self.system, self.root = _located(folder)
         self.folder, self.number, self.most, self.date = folder, number, most, date
         self.files: list[tuple[str, int, int]] = []
         self.out = None
@@ -97,6 +117,11 @@ class _Shard:
             self.files.append((f"{self.folder}/{self.name}", self.records, self.size))
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path; Spark writes local folders with one slash."""
+    return fs.FileSystem.from_uri(f"file://{uri[5:]}" if uri.startswith("file:/") and not uri.startswith("file://") else uri)
+
+
 def _digest(sha1: str) -> str:
     return base64.b32encode(bytes.fromhex(sha1)).decode()
 
@@ -144,7 +169,7 @@ def read(manifest: DataFrame) -> DataFrame:
 
 
 def _parsed(name: str) -> Iterator[tuple]:
-    system, path = fs.FileSystem.from_uri(name)
+    system, path = _located(name)
     with system.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as data:
         while data.readline():
             head = dict(_fields(data))

@@ -1,5 +1,7 @@
 import base64
+import glob
 import hashlib
+import os
 import uuid
 
 from hirelake.llm import warc
@@ -27,6 +29,18 @@ def test_round_trip(spark, scratch):
     assert all(r["refers_to"] == responses[r["payload_digest"]]["id"] for r in found if r["record_type"] == "revisit")
 
 
+def test_two_runs_write_the_same_files(spark, scratch):
+    """Ids lie unevenly, and the rows come in another order and partitioning."""
+    rows = [(i**3, f"http://a/{i % 50}", f"page {i % 700} " * 20) for i in range(1500)]
+    archives = []
+    for parts in (3, 7):
+        pages = spark.createDataFrame(rows[::1 if parts == 3 else -1], "page_id long, url string, html string").repartition(parts)
+        folder = f"{scratch}/{uuid.uuid4()}"
+        assert warc.write(pages, f"file:{folder}", file_bytes=5000).count() >= 8
+        archives.append({os.path.basename(x): open(x, "rb").read() for x in glob.glob(f"{folder}/*.warc.gz")})
+    assert archives[0] == archives[1]
+
+
 def test_small_payloads_and_empty_table(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     assert {r["record_type"] for r in warc.read(warc.write(pages, f"file://{scratch}/{uuid.uuid4()}", revisit_bytes=3)).collect()} == {"response"}
