@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 
 from hirelake.llm import mixing
 
@@ -28,6 +30,19 @@ def test_every_row_is_taken_and_the_scarcest_source_repeats_as_often_as_allowed(
         assert abs(web * blocks / tokens["web"] - 1) < 0.35
 
 
+def test_blocks_hold_their_budget_in_order(spark):
+    draw = random.Random(8)
+    rows = [(i, draw.choice("aab"), "w " * draw.randint(1, 60)) for i in range(6000)] + [(-1, "a", "the same row")] * 3000
+    found = [r["mix"] for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5), block_tokens=20_000).collect()]
+    sums = Counter()
+    for x in found:
+        sums[x["block"]] += x["tokens"]
+    assert len(sums) >= 8 and sorted(sums) == list(range(len(sums)))
+    assert all(abs(sums[k] - 20_000) < 1000 for k in range(len(sums) - 1)) and sums[len(sums) - 1] < 21_000
+    assert [x["block"] for x in sorted(found, key=lambda x: x["place"])] == sorted(x["block"] for x in found)
+    assert len({x["place"] for x in found}) == len(found)
+
+
 def test_budget_and_entropy(spark):
     rows = mixing.mix(corpus(spark), entropy=0.9, repeats=1e9, budget=4000).collect()
     weights = {r["source"]: r["mix"]["weight"] for r in rows if r["mix"]["weight"]}
