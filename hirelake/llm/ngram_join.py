@@ -99,13 +99,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     apart = joined.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low < high").select("gram")
     joined = stored(joined.join(apart, "gram"))
     left, right = (joined.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "hub", "before"))) for side in "ab")
-    # Hubs meet first, so that texts around the same one are never paired here.
-    both = [joined.select("gram", F.col("hub").alias(f"hub_{side}")).distinct() for side in "ab"]
-    meeting = both[0].join(both[1], "gram").where("hub_a < hub_b")
     # From a common n-gram on, both sets must still have as many members as the pair needs in common.
-    bound = f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
     # Two sets that also have the n-gram before in common have met there.
-    product = meeting.join(left, ["gram", "hub_a"]).join(right, ["gram", "hub_b"]).where(f"coalesce(before_a != before_b, true) and {bound}")
+    bound = f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b) and coalesce(before_a != before_b, true)"
+    # Hubs meet first, each with the widest bounds of the texts around it, so that texts around the same one are never paired here.
+    widest = joined.withColumn("before", F.coalesce("before", F.lit(0).cast("long"))).groupBy("gram", "hub").agg(
+        F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("n"), F.expr("if(min(before) = max(before) and min(before) != 0, min(before), null)").alias("before"))
+    widest = widest.select("gram", "hub", "n", (F.col("n") - F.col("left")).alias("at"), "before")
+    both = [widest.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("hub", "n", "at", "before"))) for side in "ab"]
+    meeting = both[0].join(both[1], "gram").where(f"hub_a < hub_b and {bound}").select("gram", "hub_a", "hub_b")
+    product = meeting.join(left, ["gram", "hub_a"]).join(right, ["gram", "hub_b"]).where(bound)
     pairs = stored(possible(product.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), percent))
     near = near.unionByName(_compared(docs, pairs, words).where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b"))
 
