@@ -1,4 +1,4 @@
-"""Typed reads of landed tables, schema checks and the versioned table store."""
+"""Typed reads of landed tables, schema checks and stored tables."""
 
 from hirelake.sources.tables import Landing, read_table, table_path
 
