@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import SCHEMAS, WAREHOUSE_TABLES
@@ -14,10 +18,8 @@ from hirelake.sources.tables import table_path
 
 RESULT_SCHEMA = ("table_name string, column_name string, declared_type string, "
                  "found_type string, status string")
-
-
-#: Part files whose schemas are read at the same time, each by a task on the executors.
-READS_AT_ONCE = 32
+#: Where Spark's writer puts a table's own schema in a footer.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 class SchemaMismatch(Exception):
@@ -28,15 +30,42 @@ def stored_schemas(spark: SparkSession, tables_dir: str, name: str) -> list[Stru
     """The different schemas stored in the table's part files; none if it is absent."""
     path = table_path(tables_dir, name)
     try:
-        files = [unquote(f) for f in spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()]
+        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
         if len(files) < 2:
             return [spark.read.parquet(path).schema]
     except AnalysisException:
         return []
     read = spark.read.option("basePath", path)
-    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
-        found = pool.map(lambda f: read.parquet(f).schema, files)
-        return list({schema.simpleString(): schema for schema in found}.values())
+    found = (read.parquet(unquote(f)).schema for f in one_of_each_footer(spark, files))
+    return list({schema.simpleString(): schema for schema in found}.values())
+
+
+def one_of_each_footer(spark: SparkSession, files: list[str]) -> list[str]:
+    """One part file for each different list of columns in the files' footers.
+
+    One job reads all footers. In a store that Arrow can't open, every file stands for itself.
+    """
+    try:
+        FileSystem.from_uri(files[0])
+    except (pa.ArrowException, OSError):
+        return files
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    footers = listed.mapInArrow(_footers, "file string, footer string")
+    return [r["file"] for r in footers.groupBy("footer").agg(F.min("file").alias("file")).collect()]
+
+
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file with the names and types of its columns, as its footer states them."""
+    for batch in batches:
+        footers = []
+        for uri in batch.column("file").to_pylist():
+            store, path = FileSystem.from_uri(uri)
+            with store.open_input_file(path) as file:
+                footer = pq.read_metadata(file)
+            columns = [footer.schema.column(i) for i in range(footer.num_columns)]
+            types = [(c.path, c.physical_type, str(c.logical_type), c.converted_type, c.length) for c in columns]
+            footers.append(str((types, (footer.metadata or {}).get(SPARK_SCHEMA))))
+        yield pa.RecordBatch.from_pydict({"file": batch.column("file"), "footer": pa.array(footers, pa.string())})
 
 
 def column_status(want: str | None, types: set[str | None]) -> tuple[str | None, str]:

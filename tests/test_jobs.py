@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.jobs import changes as change_jobs
 from hirelake.jobs import intake as intake_jobs
 from hirelake.jobs import warehouse
-from hirelake.sources.schema_check import SchemaMismatch, require_declared_schemas, schema_report
+from hirelake.sources.schema_check import SchemaMismatch, one_of_each_footer, require_declared_schemas, schema_report
 from hirelake import queries
 from hirelake.plans.models import Models
 from hirelake.schemas import SCHEMAS
@@ -103,6 +103,20 @@ def test_schema_check_reports_mismatch_and_unexpected_columns(spark, scratch):
         require_declared_schemas(spark, folder, ["raw_candidates"])
 
 
+def test_schema_check_reads_all_footers_in_one_job(spark, scratch):
+    table = tempfile.mkdtemp(prefix="landed files-", dir=scratch) + "/raw_candidates.parquet"
+    spark.range(0, 40, 1, 20).selectExpr("id candidate_id", "'a' full_name").write.parquet(table)
+    odd = spark.range(1).selectExpr("cast(id as int) candidate_id", "'a b' full_name", "'Referral' source")
+    odd.coalesce(1).write.mode("append").parquet(table)
+    files = spark.read.parquet(table).inputFiles()
+    assert len(files) == 21
+    assert len(one_of_each_footer(spark, files)) == 2
+    assert one_of_each_footer(spark, ["elsewhere://a/1", "elsewhere://a/2"]) == ["elsewhere://a/1", "elsewhere://a/2"]
+    rows = {r[1]: (r[3], r[4]) for r in schema_report(spark, table.rsplit("/", 1)[0], ["raw_candidates"])}
+    assert rows == {"candidate_id": ("int", "mismatch"), "full_name": ("string", "ok"),
+                    "source": (None, "missing"), "profile_created_date": (None, "missing")}
+
+
 INTAKE = [  # made-up sign-ups for the test
     (100, TS(2025, 1, 2, 9), "Ana Lima", "LinkedIn", "2020-01-01"),
     (101, TS(2025, 1, 1, 9), "Ben Ortiz", "Referral", " 2021-02-03 "),
