@@ -14,6 +14,7 @@ import re
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,14 @@ _MARKS, _STOP = re.compile("[\u0300-\u036f]"), re.compile(r"(?<=[A-Za-zÀ-ÖØ-
 POOL_TOKENS, WORDS = 1 << 19, 300_000
 
 
+class _Numbers(dict):
+    """Numbers words from 0 on, in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordTokenizer:
     """Ids of whole texts. Where a tokenizer takes words one by one, each distinct word is tokenized once."""
 
@@ -39,7 +48,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(WORDS + 1, np.int64)
         ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
@@ -47,9 +56,10 @@ class WordTokenizer:
         split = [i for x in ("some", "words", ",", "über", "", "all", ".", "end", ".") for i in ids(x)]
         self.by_word = ids("Some words, über  ALL.\nEnd.") == split and len(set(split)) > 6
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], number: int) -> None:
+        """Keeps the ids of words that are numbered from ``number`` on."""
         for start in range(0, len(words), 5000):
-            some, first = words[start : start + 5000], len(self.known)
+            some, first = words[start : start + 5000], number + start
             found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ends = self.ends[first] + np.cumsum([len(x) for x in found])
             if first + len(some) >= len(self.ends):
@@ -58,16 +68,16 @@ class WordTokenizer:
                 self.ids = np.concatenate([self.ids, np.zeros(int(ends[-1]), np.uint32)])
             self.ids[self.ends[first] : ends[-1]] = [i for x in found for i in x]
             self.ends[first + 1 : first + 1 + len(some)] = ends
-            self.known.update(zip(some, range(first, first + len(some)), strict=True))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [_plain(x).replace("\n", " ").split(" ") for x in texts]
         words = [w for x in split for w in x]
-        if new := list(dict.fromkeys(w for w in words if w not in self.known)):
-            self._learn(new)
+        before = len(self.known)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self.known), len(self.known) - before))
+        self._learn(new[::-1], before)
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.ends[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
