@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from hirelake.sources.tables import table_path
 
 RESULT_SCHEMA = ("table_name string, column_name string, declared_type string, "
                  "found_type string, status string")
+#: Part files whose schemas Spark reads at the same time.
+READS_AT_ONCE = 32
 #: Where Spark's writer puts a table's own schema in a footer.
 SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
@@ -36,8 +39,9 @@ def stored_schemas(spark: SparkSession, tables_dir: str, name: str) -> list[Stru
     except AnalysisException:
         return []
     read = spark.read.option("basePath", path)
-    found = (read.parquet(unquote(f)).schema for f in one_of_each_footer(spark, files))
-    return list({schema.simpleString(): schema for schema in found}.values())
+    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+        found = pool.map(lambda f: read.parquet(unquote(f)).schema, one_of_each_footer(spark, files))
+        return list({schema.simpleString(): schema for schema in found}.values())
 
 
 def one_of_each_footer(spark: SparkSession, files: list[str]) -> list[str]:
