@@ -3,13 +3,16 @@
 All rules are laid end to end in a row of bits, over as many 64-bit words as
 they need. Each character of a URL moves all of them one place on at once
 (Shift-And); a ``*`` keeps its place while characters pass. Many URLs go through
-together, one array operation a character.
+together, one array operation a character. General rules see URLs in their
+canonical form, so that no other spelling of a URL gets past them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -33,8 +36,17 @@ class Rule:
         return self.host + self.path
 
 
-#: Kinds of hosts that training text leaves out unless a rule allows them.
-UNWANTED = tuple(Rule(f"*{word}*", "", "block") for word in ("adult", "casino", "porn", "xxx", "torrent", "warez"))
+def rules_of(text: str) -> tuple[Rule, ...]:
+    """Rules written one a line: verdict, host and, if any, path. ``#`` starts a comment line."""
+    lines = (x.split() for x in text.splitlines() if x.strip() and not x.lstrip().startswith("#"))
+    found = tuple(Rule(host, "".join(path), verdict) for verdict, host, *path in lines)
+    if wrong := {r.verdict for r in found} - {"allow", "block"}:
+        raise ValueError(f"a rule's verdict is allow or block, not {', '.join(sorted(wrong))}")
+    return found
+
+
+#: Sites and paths that training text leaves out.
+UNWANTED = rules_of((files("hirelake.llm") / "site_rules.txt").read_text(encoding="utf-8"))
 
 
 def parts(url: str | None) -> tuple[str, str]:
@@ -48,6 +60,22 @@ def parts(url: str | None) -> tuple[str, str]:
     return host.encode().lower().decode(), slash + path
 
 
+def canonical(host: str, path: str) -> tuple[str, str]:
+    """The host without user name, default port and closing dot; the path without ``.``, ``..`` and empty steps; both with percent codes decoded."""
+    host = unquote(host.rpartition("@")[2]).encode().lower().decode()
+    host = host.removesuffix(":80").removesuffix(":443").rstrip(".")
+    path = unquote(path)
+    if "//" in path or "/." in path:
+        steps: list[str] = []
+        for step in path.split("/"):
+            if step == "..":
+                steps[-1:] = []
+            elif step not in ("", "."):
+                steps.append(step)
+        path = "/" + "/".join(steps) + ("/" if steps and path.endswith(("/", "/.", "/..")) else "")
+    return host, path
+
+
 class Automaton:
     """Tells for each URL which rules fit."""
 
@@ -96,22 +124,33 @@ class Automaton:
 def judged(url: str | Column, rules: Sequence[Rule], others: Sequence[Rule] = UNWANTED) -> Column:
     """A struct for each URL: host, path, rule and verdict.
 
-    ``rule`` names the longest of ``rules`` that fits, the first of equal ones, and
-    gives the verdict. Without one, the longest of ``others`` does, and a URL
-    that none fits is allowed. A null URL has an empty host and path.
+    ``rule`` names the longest of ``rules`` that fits host and path as they are
+    given back, the first of equal ones, and gives the verdict. Without one, the
+    longest of ``others`` that fits the canonical URL does, and a URL that none fits
+    is allowed. A null URL has an empty host and path.
     """
-    every = sorted(rules, key=lambda r: -len(r.name)) + sorted(others, key=lambda r: -len(r.name))
+    longest_first = lambda some: sorted(some, key=lambda r: -len(r.name))
+    rules, others = longest_first(rules), longest_first(others)
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = Automaton(every)
+        named, general = Automaton(rules), Automaton(others)
         for urls in batches:
             found = [parts(x) for x in urls]
-            fits = automaton.fits(found)
-            first = [every[k] if some else None for k, some in zip(fits.argmax(1) if every else fits[:, 0:0].sum(1), fits.any(1), strict=True)]
+            by_name = _first(named.fits(found), rules)
+            left = [k for k, rule in enumerate(by_name) if rule is None]
+            verdicts = [r.verdict if r else "allow" for r in by_name]
+            for k, rule in zip(left, _first(general.fits([canonical(*found[k]) for k in left]), others), strict=True):
+                verdicts[k] = rule.verdict if rule else "allow"
             yield pd.DataFrame({
                 "host": [h for h, _ in found], "path": [p for _, p in found],
-                "rule": pd.Series([r.name if r in rules else None for r in first], dtype=object),
-                "verdict": [r.verdict if r else "allow" for r in first]})
+                "rule": pd.Series([r.name if r else None for r in by_name], dtype=object), "verdict": verdicts})
 
     return judge(url)
+
+
+def _first(fits: np.ndarray, rules: Sequence[Rule]) -> list[Rule | None]:
+    """The first rule that fits, for each row."""
+    if not rules:
+        return [None] * len(fits)
+    return [rules[k] if some else None for k, some in zip(fits.argmax(1), fits.any(1), strict=True)]
