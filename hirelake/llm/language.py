@@ -15,10 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm import text_bytes
+from hirelake.llm.tables import lowest
 
 #: Bytes of a document that are parsed in one go; a phrase also ends with its stretch.
 STRETCH = 256
@@ -74,7 +75,7 @@ def train(rows: DataFrame, text: str = "text", language: str = "lang", pieces: i
     """
     rows = rows.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).where("language is not null and length(trim(text)) > 0")
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    ranked = rows.select("language", "draw").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw"))).where(F.col("rank") <= 2 * pieces)
+    ranked = lowest(rows.select("language", "draw").distinct(), "language", 2 * pieces)
     place = F.pmod(F.shiftright("draw", 8), F.greatest(F.lit(1), F.length("text") - piece_chars)).cast("int") + 1
     drawn = rows.join(F.broadcast(ranked), ["language", "draw"]).select("language", "rank", F.substring("text", place, F.lit(piece_chars)).alias("piece"))
     samples: dict[str, dict[str, None]] = {}

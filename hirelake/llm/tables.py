@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.session import checkpoint_root
@@ -34,3 +34,15 @@ def stored(df: DataFrame) -> DataFrame:
 def bounded(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored side of a join: broadcast if it was counted to hold at most ``rows`` rows, else left to a shuffle."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def lowest(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` rows of each key with the lowest ``draw``, a 64-bit hash, and their ``rank`` from 1 on.
+
+    Only about twice as many are ranked: those below a bound set from the number of
+    the key's rows. So no task gets all rows of a common key.
+    """
+    rows = stored(rows)
+    sizes = bounded(stored(rows.groupBy(key).agg(F.count("*").alias("rows_of_key"))))
+    near = rows.join(sizes, key).where((F.col("draw") / 2.0**64 + 0.5) * F.col("rows_of_key") <= 2 * count + 100).drop("rows_of_key")
+    return near.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("draw"))).where(F.col("rank") <= count)

@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import text_bytes
+from hirelake.llm.tables import lowest
 
 #: Words in a window, and from one window to the next.
 WINDOW, STRIDE = 32, 16
@@ -85,8 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     Without texts of both labels, every text gets a score of 0.
     """
     chosen = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
-    draw = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    chosen = chosen.withColumn("draw", draw).where(F.col("draw") <= rows).drop("draw")
+    chosen = lowest(chosen.distinct().withColumn("draw", F.xxhash64("id")), "toxic", rows).select("id", "toxic")
     place = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - chars + 1)).cast("int") + 1
     piece = F.substring(F.col(text), place, F.lit(chars)).alias("piece")
     pieces = docs.select(F.col(id_column).alias("id"), piece).where("piece is not null")
