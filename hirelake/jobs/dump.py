@@ -26,7 +26,9 @@ def read_dump(spark: SparkSession, path: str, name: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.split("value", "\t", -1).alias("parts"))
     rows = lines.select("line", F.size("parts").alias("count"), *(_plain(F.get("parts", F.lit(k))).alias(f.name) for k, f in enumerate(fields)))
     failed = [F.when((F.col("count") <= k) | unfit(f) | F.lit(k == len(fields) - 1) & (F.col("count") > len(fields)), F.lit(f.name)) for k, f in enumerate(fields)]
-    return rows.withColumn("failed_columns", F.array_compact(F.array(*failed))).drop("count")
+    rows = rows.withColumn("failed_columns", F.array_compact(F.array(*failed))).drop("count")
+    # Filters on the result stay behind ``inline``. Moved before it, they would take each line apart again for every check.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def _plain(text: Column) -> Column:
@@ -34,7 +36,7 @@ def _plain(text: Column) -> Column:
     # Between two doubled backslashes, every other backslash begins a sign of its own.
     parts = F.transform(F.split(text, r"\\\\", -1), lambda x: F.replace(F.replace(F.replace(
         x, F.lit(r"\t"), F.lit("\t")), F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r")))
-    return F.when(text != r"\N", F.array_join(parts, "\\"))
+    return F.when(text == r"\N", None).when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
 
 
 def dump_load(store: StoredTables, dumps: dict[str, str]) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import tempfile
 
 from hirelake import queries
-from hirelake.jobs.dump import dump_load
+from hirelake.jobs.dump import dump_load, read_dump
 from hirelake.jobs.releases import staging_value_repair
 from hirelake.plans.process import undecided_share_by_age
 from hirelake.plans.release import GROUP, anonymous_rows
@@ -38,6 +40,18 @@ def test_dump_lines(spark, scratch):
     assert {r.line for r in store.read("set_aside", "raw_candidates").collect()} == set(lines[2:])
 
 
+def _plan(df):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def test_a_filter_takes_no_line_apart_again(spark, scratch):
+    path = f"{tempfile.mkdtemp(prefix='dump-', dir=scratch)}/people"
+    spark.createDataFrame([("1\tAna\tReferral\t2024-01-02",)], "value string").write.text(path)
+    assert _plan(read_dump(spark, path, "raw_candidates").where("size(failed_columns) = 0")).count("split(value") == 1
+
+
 def test_misspelt_values_are_repaired_before_repeats_are_removed(spark, scratch):
     people = [(1, "A", "Référral", D(2024, 1, 1)), (2, "B", "linked-in ", D(2024, 1, 1)), (3, "C", "Agency", D(2024, 1, 1)), (4, "D", None, D(2024, 1, 1))]
     held = [(1, 7, D(2024, 2, 1), "Passed"), (2, 7, D(2024, 2, 1), "PASSED"), (3, 7, D(2024, 2, 1), "no show"), (4, 7, D(2024, 2, 2), "Passed - pending")]
