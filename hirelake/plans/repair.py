@@ -34,12 +34,21 @@ def value_repairs(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+#: Most misspelt values that are sent to every task.
+BROADCAST_VALUES = 1_000_000
+
+
 def repaired(tables: dict[str, DataFrame], repairs: DataFrame) -> dict[str, DataFrame]:
-    """The tables with each misspelt value replaced by the accepted one it is like."""
+    """The tables with each misspelt value replaced by the accepted one it is like.
+
+    ``repairs`` should be stored: it is counted first. The tables aren't shuffled by
+    these columns, as nearly all their rows share a few values.
+    """
+    few = repairs.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES
     out = dict(tables)
     for table, column in ACCEPTED_VALUES:
         mine = repairs.where((F.col("relation_name") == table) & F.col("standard_value").isNotNull())
         mine = mine.select(F.col("value").alias(column), F.col("standard_value").alias("_standard"))
-        rows = tables[table].join(mine, column, "left").withColumn(column, F.coalesce("_standard", column))
+        rows = tables[table].join(F.broadcast(mine) if few else mine, column, "left").withColumn(column, F.coalesce("_standard", column))
         out[table] = rows.select(*tables[table].columns)
     return out

@@ -12,6 +12,7 @@ from hirelake.jobs.dump import dump_load, read_dump
 from hirelake.jobs.releases import staging_value_repair
 from hirelake.plans.process import undecided_share_by_age
 from hirelake.plans.release import GROUP, anonymous_rows
+from hirelake.plans.repair import repaired, value_repairs
 from hirelake.sources.stored import StoredTables
 from tests import sample
 from tests.landed import land
@@ -52,6 +53,17 @@ def test_a_filter_takes_no_line_apart_again(spark, scratch):
     assert _plan(read_dump(spark, path, "raw_candidates").where("size(failed_columns) = 0")).count("split(value") == 1
 
 
+def test_repair_shuffles_no_table_by_its_few_values(spark, data_root):
+    raw = {n: queries._models(spark, f"{data_root}/sf0.001")[n] for n in ("raw_candidates", "raw_applications", "raw_interviews")}
+    repairs = value_repairs(raw).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the values were many
+    try:
+        assert all("Exchange hashpartitioning" not in _plan(df) for df in repaired(raw, repairs).values())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_misspelt_values_are_repaired_before_repeats_are_removed(spark, scratch):
     people = [(1, "A", "Référral", D(2024, 1, 1)), (2, "B", "linked-in ", D(2024, 1, 1)), (3, "C", "Agency", D(2024, 1, 1)), (4, "D", None, D(2024, 1, 1))]
     held = [(1, 7, D(2024, 2, 1), "Passed"), (2, 7, D(2024, 2, 1), "PASSED"), (3, 7, D(2024, 2, 1), "no show"), (4, 7, D(2024, 2, 2), "Passed - pending")]
