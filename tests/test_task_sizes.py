@@ -8,7 +8,7 @@ from hirelake import queries
 from hirelake.session import TASK_BYTES
 
 
-@pytest.mark.parametrize("name", ["relationship_violations", "interview_dedup_audit"])
+@pytest.mark.parametrize("name", ["relationship_violations", "interview_dedup_audit", "unique_key_violations"])
 def test_tasks_are_bounded(spark, data_root, name):
     fresh, own = spark.newSession(), spark.newSession()
     getattr(queries, name)(fresh, f"{data_root}/sf0.001")
