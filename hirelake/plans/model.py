@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.dedup import keep_first
 from hirelake.plans.mart import with_hire_flag
 from hirelake.plans.reports import application_interview_summary
+from hirelake.session import checkpoint_root
 
 CATEGORICAL = ["role_level", "source"]
 NUMERIC = ["log_salary", "passed", "no_show", "other_outcome"]
@@ -72,7 +73,9 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def hire_outcome_model(mart: DataFrame, stg_applications: DataFrame,
                        stg_interviews: DataFrame) -> DataFrame:
     """Scores for open applications from a model trained on decided ones."""
-    features = application_features(mart, stg_applications, stg_interviews)
+    checkpoint_root(mart.sparkSession)
+    # Stored, since each stage of the training and the scoring read them.
+    features = application_features(mart, stg_applications, stg_interviews).checkpoint()
     model = train(features)
     return score(model, features.where(F.col("decision_date").isNull()))
 

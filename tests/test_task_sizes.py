@@ -1,7 +1,10 @@
-"""Queries over landed tables bound what one task reads, unless the session has sizes of its own."""
+"""Queries over landed tables bound what one task reads, unless the session has sizes of its own. A model's features are built once."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from hirelake import queries
@@ -17,3 +20,9 @@ def test_tasks_are_bounded(spark, data_root, name):
         own.conf.set(k, "1m")
     getattr(queries, name)(own, f"{data_root}/sf0.001")
     assert {own.conf.get(k) for k in TASK_BYTES} == {"1m"}
+
+
+def test_model_scores_stored_features(spark, data_root):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        queries.hire_outcome_model(spark, f"{data_root}/sf0.001").explain()
+    assert "ExistingRDD" in plan.getvalue() and "FileScan" not in plan.getvalue()
