@@ -29,7 +29,7 @@ STEP_TOKENS = 1 << 17
 # Only after letters that no normalisation takes apart: a mark split from its letter would make other tokens.
 _MARKS, _STOP = re.compile("[\u0300-\u036f]"), re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])[.,](?=[ \n]|\Z)")
 #: Tokens that wait for a window at most before they are packed, and distinct words that a worker remembers.
-POOL_TOKENS, WORDS = 1 << 19, 1_000_000
+POOL_TOKENS, WORDS = 1 << 19, 500_000
 
 
 class _Numbers(dict):

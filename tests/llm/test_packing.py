@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -46,6 +47,16 @@ def test_ids_are_the_tokenizers_own():
     assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_known_words_stay_small():
+    """A worker that knows as many words as it may keeps them in less than 80 MB."""
+    words = packing.WordTokenizer(PATH)
+    tracemalloc.start()
+    words([" ".join(f"word{i}" for i in range(start, start + 1000)) for start in range(0, 20_000, 1000)])
+    size = tracemalloc.get_traced_memory()[0] / len(words.known)
+    tracemalloc.stop()
+    assert len(words.known) == 20_000 and size * packing.WORDS < 80e6
+
+
 def test_a_tokenizer_that_minds_case_gets_whole_texts(tmp_path):
     other = Tokenizer(models.WordLevel({"Ab": 0, "ab": 1, ".": 2, "?": 3}, "?"))
     other.pre_tokenizer = pre_tokenizers.Whitespace()
