@@ -8,7 +8,7 @@ import io
 import pytest
 
 from hirelake import queries
-from hirelake.session import TASK_BYTES
+from hirelake.session import FIRST_PARTITIONS, TASK_BYTES
 
 
 @pytest.mark.parametrize("name", ["relationship_violations", "interview_dedup_audit", "unique_key_violations"])
@@ -22,6 +22,21 @@ def test_tasks_are_bounded(spark, data_root, name):
     assert {own.conf.get(k) for k in TASK_BYTES} == {"1m"}
 
 
+@pytest.mark.parametrize("name", ["interview_dedup_audit"])
+def test_groupings_begin_with_many_partitions(spark, data_root, name):
+    """However few partitions the session's shuffles have."""
+    fresh, own = spark.newSession(), spark.newSession()
+    fresh.conf.set("spark.sql.shuffle.partitions", "2")
+    plan = getattr(queries, name)(fresh, f"{data_root}/sf0.001")
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        plan.explain()
+    assert ", 400), ENSURE_REQUIREMENTS" in shown.getvalue() and ", 2), ENSURE_REQUIREMENTS" not in shown.getvalue()
+    for k in FIRST_PARTITIONS:
+        own.conf.set(k, "3")
+    getattr(queries, name)(own, f"{data_root}/sf0.001")
+    assert {own.conf.get(k) for k in FIRST_PARTITIONS} == {"3"}
+
+
 def test_model_scores_stored_features(spark, data_root):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         queries.hire_outcome_model(spark, f"{data_root}/sf0.001").explain()
