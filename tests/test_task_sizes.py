@@ -22,7 +22,7 @@ def test_tasks_are_bounded(spark, data_root, name):
     assert {own.conf.get(k) for k in TASK_BYTES} == {"1m"}
 
 
-@pytest.mark.parametrize("name", ["interview_dedup_audit"])
+@pytest.mark.parametrize("name", ["interview_dedup_audit", "unique_key_violations"])
 def test_groupings_begin_with_many_partitions(spark, data_root, name):
     """However few partitions the session's shuffles have."""
     fresh, own = spark.newSession(), spark.newSession()
