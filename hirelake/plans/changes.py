@@ -37,6 +37,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, "app_id", ORDER, ["op", *CHANGE_IMAGE_COLUMNS])
 
 
+def before_and_after(applications: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The applications that the feed names, as they were landed and as the feed leaves them."""
+    named = applications.join(changes.select("app_id").distinct(), "app_id", "left_semi").select(*APPLICATION_COLUMNS)
+    return named, latest_changes(changes).where(F.col("op") != "delete").select(*APPLICATION_COLUMNS)
+
+
 def merge_changes(applications: DataFrame, changes: DataFrame) -> DataFrame:
     """Applications after the feed: the latest change per app wins; deletes remove it.
 
@@ -110,6 +116,7 @@ def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     either = [F.bool_or(s).alias(s) for s in sides]
     mark = lambda df, b: df.select(*MART_COLUMNS, F.lit(b).alias("_before"), F.lit(not b).alias("_after"))
     rows = mark(before, True).unionByName(mark(after, False)).groupBy(*MART_COLUMNS).agg(*either)
+    rows = rows.repartition(*MART_COLUMNS)  # so that no task builds the marts and compares them, too
     apps = (rows.groupBy("app_id").agg(*either, F.bool_or(F.col("_before") != F.col("_after")).alias("_differs"))
             .where("_differs"))
     compared = MART_COLUMNS[1:]

@@ -342,8 +342,15 @@ def _merged_models(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
 
 
 def mart_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the change feed adds to, removes from and alters in the hiring mart."""
-    return changes.mart_change_report(_models(spark, tables_dir)[MART], _merged_models(spark, tables_dir)[MART])
+    """What the change feed adds to, removes from and alters in the hiring mart.
+
+    Both marts are built for the applications that the feed names; the others are the same in both.
+    """
+    before, after = _models(spark, tables_dir), _models(spark, tables_dir)
+    landed, merged = changes.before_and_after(before["raw_applications"], before["application_changes"])
+    before.replace("stg_applications", landed)
+    after.replace("stg_applications", merged)
+    return changes.mart_change_report(before[MART], after[MART])
 
 
 def monthly_active_after_changes(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

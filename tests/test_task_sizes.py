@@ -8,6 +8,8 @@ import io
 import pytest
 
 from hirelake import queries
+from hirelake.plans.changes import before_and_after
+from hirelake.plans.models import Models
 from hirelake.session import FIRST_PARTITIONS, TASK_BYTES
 
 
@@ -37,6 +39,18 @@ def test_groupings_begin_with_many_partitions(spark, data_root, name):
     assert {own.conf.get(k) for k in FIRST_PARTITIONS} == {"3"}
 
 
+def test_only_changed_applications_are_compared(spark, data_root):
+    """Applications that the feed doesn't name leave before the mart is built."""
+    landed = Models(spark, f"{data_root}/sf0.001")
+    feed = landed["application_changes"].limit(5).persist()
+    before, after = before_and_after(landed["raw_applications"], feed)
+    named = {r.app_id for r in feed.collect()}
+    assert {r.app_id for r in before.unionByName(after).collect()} <= named
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        queries.mart_change_report(spark, f"{data_root}/sf0.001").explain()
+    assert "LeftAnti" not in shown.getvalue()
+
+
 def test_model_scores_stored_features(spark, data_root):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         queries.hire_outcome_model(spark, f"{data_root}/sf0.001").explain()
